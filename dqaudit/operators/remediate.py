@@ -123,12 +123,10 @@ def _converts(field: Column, value: Column) -> Column:
     return ~fails
 
 
-def judge_answers(prod: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split applicable answers into accepted cells and rejected answers.
-
-    Returns ``(accepted, rejected)``: ``accepted`` has one row per ``(prod_id, field)``
-    with the converted value as text; ``rejected`` is the answer rows with ``reason``.
-    """
+def answer_candidates(prod: DataFrame, responses: DataFrame) -> DataFrame:
+    """Applicable answers matched to their target records, converted, with ``reason``
+    set for those rejected whatever else is answered (unknown record or field, bad
+    value). One row per answer and target record."""
     applicable = responses.filter((_status() == "corrected") & F.col("corrected_value").isNotNull())
     targets = prod.select(
         "prod_id", F.col("employee_id").alias("_t_emp"), F.col("id_num").alias("_t_id")
@@ -140,17 +138,29 @@ def judge_answers(prod: DataFrame, responses: DataFrame) -> tuple[DataFrame, Dat
     ).drop("_t_emp", "_t_id")
     field = F.col("affected_field")
     known_field = field.isin(*PROFILE_COLUMNS)
-    judged = matched.withColumn(
+    return matched.withColumn(
         "reason",
         F.when(F.col("prod_id").isNull(), F.lit(REJECT_UNKNOWN_RECORD))
         .when(~known_field, F.lit(REJECT_UNKNOWN_FIELD))
         .when(~_converts(field, F.col("corrected_value")), F.lit(REJECT_BAD_VALUE)),
     ).withColumn("value", _converted(field, F.col("corrected_value")))
+
+
+def distinct_values(value: Column) -> Column:
+    """Number of distinct converted values (NULL counted as a value) in a group."""
+    return F.count_distinct(F.coalesce(F.concat(F.lit("v:"), value), F.lit("null")))
+
+
+def judge_answers(prod: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split applicable answers into accepted cells and rejected answers.
+
+    Returns ``(accepted, rejected)``: ``accepted`` has one row per ``(prod_id, field)``
+    with the converted value as text; ``rejected`` is the answer rows with ``reason``.
+    """
+    judged = answer_candidates(prod, responses)
     candidates = judged.filter(F.col("reason").isNull())
     # A record and column answered with different converted values: every such answer is rejected.
-    spread = candidates.groupBy("prod_id", "affected_field").agg(
-        F.count_distinct(F.coalesce(F.concat(F.lit("v:"), F.col("value")), F.lit("null"))).alias("_values")
-    )
+    spread = candidates.groupBy("prod_id", "affected_field").agg(distinct_values(F.col("value")).alias("_values"))
     candidates = candidates.join(spread, ["prod_id", "affected_field"]).withColumn(
         "reason", F.when(F.col("_values") > 1, F.lit(REJECT_CONFLICT))
     )
@@ -174,20 +184,26 @@ def _typed(column: str, text: Column) -> Column:
     return text
 
 
-def apply_accepted(prod: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Production with accepted cells replaced; ``prod_id`` and other cells unchanged."""
-    wide = accepted.groupBy("prod_id").agg(
+def corrected_cells(accepted: DataFrame, by: list[str]) -> DataFrame:
+    """Accepted cells folded to one row per ``by`` key: ``_has_<col>`` and ``_new_<col>``."""
+    return accepted.groupBy(*by).agg(
         *[F.max(F.when(F.col("affected_field") == c, F.lit(True))).alias(f"_has_{c}") for c in PROFILE_COLUMNS],
         *[F.max(F.when(F.col("affected_field") == c, F.col("value"))).alias(f"_new_{c}") for c in PROFILE_COLUMNS],
     )
-    joined = prod.join(wide, "prod_id", "left")
-    return joined.select(
-        "prod_id",
-        *[
-            F.when(F.col(f"_has_{c}"), _typed(c, F.col(f"_new_{c}"))).otherwise(F.col(c)).alias(c)
-            for c in PROFILE_COLUMNS
-        ],
-    )
+
+
+def replaced_columns() -> list[Column]:
+    """Each profile column with its corrected cell, when there is one."""
+    return [
+        F.when(F.col(f"_has_{c}"), _typed(c, F.col(f"_new_{c}"))).otherwise(F.col(c)).alias(c)
+        for c in PROFILE_COLUMNS
+    ]
+
+
+def apply_accepted(prod: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Production with accepted cells replaced; ``prod_id`` and other cells unchanged."""
+    joined = prod.join(corrected_cells(accepted, ["prod_id"]), "prod_id", "left")
+    return joined.select("prod_id", *replaced_columns())
 
 
 def apply_corrections(prod: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:

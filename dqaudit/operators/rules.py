@@ -228,3 +228,28 @@ def rule_log(features: DataFrame, rule_id: str, run_time) -> DataFrame:
     return features.filter(rule.fails()).select(
         "prod_id", entry.alias("_e")
     ).select("prod_id", "_e.*", as_timestamp(run_time).alias("logged_at"))
+
+
+# Rules that compare a record with the others, by the key whose repeats they count.
+DUPLICATE_RULE_KEYS = {"VR001": "id_num", "VR002": "employee_id", "VR013": "email"}
+ROW_RULES = tuple(r for r in RULES if r.rule_id not in DUPLICATE_RULE_KEYS)
+
+
+def with_row_features(df: DataFrame) -> DataFrame:
+    """``df`` plus the derived inputs of the row-level rules (no repeat counts)."""
+    return df.withColumns(
+        {
+            "birth_year": F.year("dob"),
+            "age_start": completed_years("dob", "start_date"),
+            "start_day": F.dayofmonth("start_date"),
+            "supposed_thp": pay_band("thp"),
+        }
+    )
+
+
+def row_rule_failures() -> Column:
+    """How many row-level rules a record fails (over :func:`with_row_features` columns)."""
+    total = F.lit(0)
+    for rule in ROW_RULES:
+        total = total + F.when(rule.fails(), 1).otherwise(0)
+    return total

@@ -8,13 +8,10 @@ is. Production and the log are stored once per run, since every report reads the
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqaudit.operators import remediate, reports
-from dqaudit.operators.extracts import utc_month
 from dqaudit.operators.numbering import number_rows
 from dqaudit.operators.production import clean_records, production_order
 from dqaudit.operators.rules import exception_log, rule_features
@@ -78,40 +75,3 @@ def remediation_run(
     corrected = store(corrected, f"{output_dir}/production_corrected")
     second = store(remediate.revalidate(corrected, run_time), f"{output_dir}/exception_log_revalidated")
     return corrected, rejected, second
-
-
-def _percent(part: int, whole: int) -> Decimal | None:
-    if whole == 0:
-        return None
-    return (Decimal(part) * 100 / Decimal(whole)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
-
-
-def answer_rounds(responses: DataFrame) -> list[str]:
-    """Calendar months (UTC) with at least one answer, in order."""
-    tz = responses.sparkSession.conf.get("spark.sql.session.timeZone")
-    months = responses.select(utc_month(F.col("responded_at"), tz).alias("m")).distinct()
-    return sorted(r[0] for r in months.collect() if r[0] is not None)
-
-
-def replay_rounds(prod: DataFrame, responses: DataFrame, run_time, work_dir: str) -> DataFrame:
-    """Quality after each month of answers: every answer up to that month's end is
-    applied to the original production table and the whole table revalidated.
-
-    One distributed revalidation per answer month; the month list is a calendar,
-    bounded by the answers' time span, not by the data volume.
-    """
-    spark = prod.sparkSession
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    answered = responses.withColumn("_month", utc_month(F.col("responded_at"), tz))
-    results = []
-    for month in answer_rounds(responses):
-        corrected, _ = remediate.apply_corrections(prod, answered.filter(F.col("_month") <= month).drop("_month"))
-        corrected = store(corrected, f"{work_dir}/round={month}")
-        log = remediate.revalidate(corrected, run_time)
-        flagged, flags = log.groupBy("prod_id").agg(F.count(F.lit(1)).alias("_flags")).agg(
-            F.count(F.lit(1)), F.coalesce(F.sum("_flags"), F.lit(0))
-        ).first()
-        records = corrected.count()
-        results.append((month, flagged, flags, _percent(records - flagged, records)))
-    schema = "round_month string, records_with_issues bigint, total_issue_flags bigint, pass_rate decimal(5,2)"
-    return spark.createDataFrame(results, schema)

@@ -17,7 +17,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqaudit.operators import approx, checks, clean, dedup, extracts, profile, reconcile, remediate, reports, rules
+from dqaudit.operators import (
+    approx,
+    checks,
+    clean,
+    dedup,
+    extracts,
+    profile,
+    reconcile,
+    remediate,
+    reports,
+    rounds,
+    rules,
+)
 from dqaudit.plans import audit
 from dqaudit.sources.storage import new_run_dir, store
 from dqaudit.sources.tables import (
@@ -385,16 +397,9 @@ def owner_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correct_and_revalidate_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_dir, _, prod = _production(spark, data_dir, "rounds")
-    return audit.replay_rounds(prod, _responses(spark, data_dir), RUN_TIME, run_dir)
+    return rounds.replay_rounds(_prod(spark, data_dir, "rounds"), _responses(spark, data_dir))
 
 
 def merge_monthly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every monthly extract in month order into a fresh production store."""
-    store_dir = new_run_dir(spark, "merged")
-    rows = read_extracts(spark, data_dir)
-    months = sorted(r[0] for r in rows.select("extract_month").distinct().collect())
-    for month in months:
-        extracts.merge_extract(spark, rows, month, store_dir)
-    return extracts.merged_production(spark, store_dir)
-
+    return extracts.merge_extracts(spark, read_extracts(spark, data_dir), new_run_dir(spark, "merged"))
