@@ -59,7 +59,6 @@ def load_raw_csv(
         spark.read.schema(schema)
         .option("header", True)
         .option("nullValue", null_value)
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
@@ -88,7 +87,6 @@ def export_csv(
         writer.mode("overwrite")
         .option("header", True)
         .option("nullValue", null_value)
-        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
