@@ -16,6 +16,7 @@ from dqaudit.functions.measures import byte_length, completed_years, embedded, p
 from dqaudit.operators.dedup import group_count
 from dqaudit.operators.rules import (
     EMPLOYEE_ID_LENGTH,
+    stored_repeated_keys,
     ID_NUM_LENGTH,
     RULE_IDS,
     START_AGE_MAX,
@@ -128,18 +129,15 @@ def _both(a: str, b: str) -> Column:
 
 def _standalone_conditions(prod: DataFrame) -> DataFrame:
     """``(prod_id, rule_id)`` for every record meeting each rule's definition,
-    derived from production alone (repeat counts by window-free aggregation)."""
-    spark = prod.sparkSession
+    derived from production alone (repeat counts by one aggregate over the keys)."""
     flags: list[DataFrame] = []
+    dups, small = stored_repeated_keys(prod)
     for key, rule_id in DUPLICATE_KEY_RULES:
-        repeated = (
-            prod.filter(F.col(key).isNotNull())
-            .groupBy(ci(key).alias("_k"))
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > 1)
-        )
+        part = dups.filter(F.col("kind") == key).select("_key")
+        if small:
+            part = F.broadcast(part)
         flags.append(
-            prod.join(repeated, ci(prod[key]) == repeated["_k"], "left_semi").select(
+            prod.join(part, prod[key] == part["_key"], "left_semi").select(
                 "prod_id", F.lit(rule_id).alias("rule_id")
             )
         )

@@ -6,12 +6,13 @@ fails (a NULL predicate yields nothing) and the array is expanded with ``inline`
 That is one scan and one ``Generate``, instead of sixteen filtered scans glued
 together with ``union``.
 
-Repeat counts of ``id_num``, ``employee_id`` and ``email`` are aggregated per key
-(map-side partial aggregation keeps a shared mailbox held by a large share of the
-records cheap), only repeated keys are kept, and they are joined back. Unmatched
-keys count 1 and NULL keys 0. The join is left to adaptive execution: it becomes a
-broadcast when the repeated-key table is measured small at run time, and a
-skew-split sort-merge join otherwise.
+Repeat counts of ``id_num``, ``employee_id`` and ``email`` are aggregated in one
+pass over the three keys (map-side partial aggregation keeps a shared mailbox held
+by a large share of the records cheap); only repeated values are kept, stored, and
+joined back. Unmatched keys count 1 and NULL keys 0. When the stored table is
+measured small it is broadcast, so the sixteen rules run in a single stage over one
+scan of production; otherwise the joins shuffle, and adaptive execution splits a key
+held by a large share of the records.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqaudit.functions.collation import ci
@@ -166,21 +167,50 @@ def rule_catalog(spark) -> DataFrame:
     )
 
 
-def repeated_keys(prod: DataFrame, key: str) -> DataFrame:
-    """Values of ``key`` (compared ignoring case and accents) held by two or more records:
-    ``_key`` (collated) and ``_repeats``."""
+# Largest repeated-key table broadcast to every task, in bytes of key text; above it
+# the keys are joined with a shuffle (sort-merge, split by adaptive execution when
+# one key holds a large share of the records).
+BROADCAST_KEY_BYTES = 64 * 1024 * 1024
+
+
+def repeated_keys(prod: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Spellings of key values held by two or more records, for several keys in one
+    pass: ``kind`` (the key column), ``_key`` (an exact spelling) and ``_repeats`` (records
+    whose value equals it ignoring case and accents).
+
+    Records are first counted per exact spelling with a hash aggregate (partial
+    counts map-side, so a shared mailbox collapses before the shuffle); the class
+    total is then a window over the distinct spellings of each class. Keeping exact
+    spellings lets production join this table on plain binary equality, which Spark
+    can broadcast; collated keys would force a sort-merge join.
+    """
+    keys = keys or [k for k, _ in REPEAT_KEYS]
+    stacked = prod.select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in keys])).alias("_s")
+    ).select("_s.kind", "_s.value")
+    spellings = stacked.filter(F.col("value").isNotNull()).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_n"))
+    per_class = Window.partitionBy("kind", ci("value"))
     return (
-        prod.filter(F.col(key).isNotNull())
-        .groupBy(ci(key).alias("_key"))
-        .agg(F.count(F.lit(1)).alias("_repeats"))
+        spellings.withColumn("_repeats", F.sum("_n").over(per_class))
         .filter(F.col("_repeats") > 1)
+        .select("kind", F.col("value").alias("_key"), "_repeats")
     )
 
 
-def with_repeat_count(prod: DataFrame, key: str, name: str) -> DataFrame:
-    """``prod`` plus ``name``: records sharing its ``key`` (0 for NULL)."""
-    dups = repeated_keys(prod, key)
-    joined = prod.join(dups, ci(prod[key]) == dups["_key"], "left")
+def stored_repeated_keys(prod: DataFrame, keys: list[str] | None = None) -> tuple[DataFrame, bool]:
+    """:func:`repeated_keys`, checkpointed to the shared folder, and whether it is small
+    enough to broadcast (measured, not estimated)."""
+    dups = repeated_keys(prod, keys).checkpoint(eager=True)
+    size = dups.agg(F.coalesce(F.sum(F.octet_length("_key") + 24), F.lit(0))).first()[0]
+    return dups, size <= BROADCAST_KEY_BYTES
+
+
+def join_repeat_count(prod: DataFrame, dups: DataFrame, small: bool, key: str, name: str) -> DataFrame:
+    """``prod`` plus ``name``: records sharing its ``key`` (1 when unique, 0 for NULL)."""
+    part = dups.filter(F.col("kind") == key).select("_key", "_repeats")
+    if small:
+        part = F.broadcast(part)
+    joined = prod.join(part, prod[key] == part["_key"], "left")
     return joined.withColumn(
         name,
         F.when(F.col(key).isNull(), F.lit(0).cast("long")).otherwise(
@@ -191,9 +221,10 @@ def with_repeat_count(prod: DataFrame, key: str, name: str) -> DataFrame:
 
 def rule_features(prod: DataFrame) -> DataFrame:
     """Every production record with the inputs the rules test."""
+    dups, small = stored_repeated_keys(prod)
     out = prod
     for key, name in REPEAT_KEYS:
-        out = with_repeat_count(out, key, name)
+        out = join_repeat_count(out, dups, small, key, name)
     return out.select(
         *PRODUCTION_COLUMNS,
         "id_count",
