@@ -1,0 +1 @@
+SELECT DISTINCT raw_branch_id AS raw_value, branch_id AS clean_value FROM originals_cleaned

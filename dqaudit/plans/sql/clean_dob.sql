@@ -1,0 +1 @@
+SELECT DISTINCT raw_dob AS raw_value, dob AS clean_value FROM originals_cleaned

@@ -1,0 +1 @@
+SELECT DISTINCT raw_email AS raw_value, email AS clean_value FROM originals_cleaned

@@ -1,0 +1 @@
+SELECT DISTINCT raw_gender AS raw_value, gender AS clean_value FROM originals_cleaned

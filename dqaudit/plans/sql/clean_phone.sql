@@ -1,0 +1 @@
+SELECT DISTINCT raw_phone_number AS raw_value, phone_number AS clean_value FROM originals_cleaned

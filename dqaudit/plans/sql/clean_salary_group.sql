@@ -1,0 +1 @@
+SELECT DISTINCT raw_group_sal AS raw_value, group_sal AS clean_value FROM originals_cleaned

@@ -1,0 +1 @@
+SELECT DISTINCT raw_start_date AS raw_value, start_date AS clean_value FROM originals_cleaned

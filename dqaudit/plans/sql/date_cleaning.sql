@@ -1,0 +1,22 @@
+CASE
+    WHEN regexp_matches(trim(@c), '^[0-1][0-9]-(1[3-9]|2[0-9]|3[0-1])-[0-9]{4}') THEN coalesce(
+        CASE WHEN regexp_matches(trim(@c), '^[0-9]{2}-[0-9]{2}-[0-9]{4}$') THEN strftime(try_cast(
+            substr(trim(@c), 7, 4) || '-' || substr(trim(@c), 1, 2) || '-' || substr(trim(@c), 4, 2) AS DATE), '%Y-%m-%d') END,
+        trim(@c))
+    WHEN regexp_matches(trim(@c), '(?s)^.{2}-.{2}-.{4}$') THEN coalesce(
+        CASE WHEN regexp_matches(trim(@c), '^[0-9]{2}-[0-9]{2}-[0-9]{4}$') THEN strftime(try_cast(
+            substr(trim(@c), 7, 4) || '-' || substr(trim(@c), 4, 2) || '-' || substr(trim(@c), 1, 2) AS DATE), '%Y-%m-%d') END,
+        trim(@c))
+    WHEN regexp_matches(trim(@c), '(?s)^.{2}/.*/') THEN coalesce(
+        CASE WHEN regexp_matches(trim(@c), '^[0-9]{2}/[0-9]{1,2}/[0-9]{4}$') THEN strftime(try_cast(
+            regexp_extract(trim(@c), '^([0-9]{2})/([0-9]{1,2})/([0-9]{4})$', 3) || '-'
+            || regexp_extract(trim(@c), '^([0-9]{2})/([0-9]{1,2})/([0-9]{4})$', 2) || '-'
+            || regexp_extract(trim(@c), '^([0-9]{2})/([0-9]{1,2})/([0-9]{4})$', 1) AS DATE), '%Y-%m-%d') END,
+        trim(@c))
+    WHEN regexp_matches(trim(@c), '(?s)^.{4}/.*/') THEN coalesce(
+        CASE WHEN regexp_matches(trim(@c), '^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$') THEN strftime(try_cast(
+            replace(trim(@c), '/', '-') AS DATE), '%Y-%m-%d') END,
+        trim(@c))
+    @month_name
+    ELSE trim(@c)
+END

@@ -1,0 +1,9 @@
+WHEN regexp_matches(trim(@c), '^[a-zA-Z]{3} [0-9]{2}, [0-9]{4}') THEN coalesce(
+        CASE WHEN regexp_matches(trim(@c), '^[a-zA-Z]{3} [0-9]{2}, [0-9]{4}$')
+              AND list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'],
+                                lower(substr(trim(@c), 1, 3))) IS NOT NULL
+        THEN strftime(try_cast(
+            substr(trim(@c), 9, 4) || '-'
+            || list_position(['jan', 'feb', 'mar', 'apr', 'may', 'jun', 'jul', 'aug', 'sep', 'oct', 'nov', 'dec'],
+                             lower(substr(trim(@c), 1, 3))) || '-' || substr(trim(@c), 5, 2) AS DATE), '%Y-%m-%d') END,
+        trim(@c))

@@ -1,0 +1,5 @@
+SELECT raw_branch_id AS branch_id, branch_id AS new_branch, raw_dob AS dob, dob AS new_dob,
+       raw_phone_number AS phone_number, phone_number AS new_phone, CAST(strlen(phone_number) AS INTEGER) AS digits,
+       raw_start_date AS start_date, start_date AS new_sdate, raw_gender AS gender, gender AS new_gender,
+       raw_group_sal AS group_sal, group_sal AS new_group, raw_email AS email, email AS new_email
+FROM originals_cleaned

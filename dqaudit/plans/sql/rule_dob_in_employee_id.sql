@@ -1,0 +1 @@
+SELECT * FROM log WHERE rule_id = 'VR006'
