@@ -56,17 +56,25 @@ def load_extracts(
     return spark.read.schema(EXTRACT_SCHEMA).parquet(staging_dir)
 
 
-def _summary_batch(staging_dir: str, summary_dir: str, work_dir: str, run_time):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{staging_dir}/batch_id={batch_id}")
-        rows = spark.read.parquet(staging_dir).select(*PROFILE_COLUMNS)
-        run_dir = f"{work_dir}/batch_id={batch_id}"
-        prod = audit.build_production_table(rows, run_dir)
-        log = audit.build_exception_log(prod, run_time)
-        reports.issue_summary(log).write.mode("overwrite").parquet(summary_dir)
+def _rebuild(batch: DataFrame, batch_id: int, work_dir: str, run_time, keep_log: bool) -> str:
+    """Append a micro-batch to the staging table and rebuild production, the log and
+    the issue summary from the whole table into the batch's own folder; then point
+    ``latest`` at it. Earlier folders stay intact for readers still using them."""
+    spark = batch.sparkSession
+    staging_dir = f"{work_dir}/staging"
+    batch.write.mode("overwrite").parquet(f"{staging_dir}/batch_id={batch_id}")
+    rows = spark.read.parquet(staging_dir).select(*PROFILE_COLUMNS)
+    run_dir = f"{work_dir}/runs/batch_id={batch_id}"
+    prod = audit.build_production_table(rows, run_dir)
+    log = audit.build_exception_log(prod, run_time, run_dir if keep_log else None)
+    reports.issue_summary(log).write.mode("overwrite").parquet(f"{run_dir}/issue_summary")
+    store(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{work_dir}/latest")
+    return run_dir
+
 
-    return handle
+def _latest_run(spark: SparkSession, work_dir: str) -> str:
+    latest = spark.read.parquet(f"{work_dir}/latest").first()[0]
+    return f"{work_dir}/runs/batch_id={latest}"
 
 
 def maintain_issue_summary(
@@ -77,15 +85,16 @@ def maintain_issue_summary(
     run_time,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep ``work_dir/issue_summary`` current with everything landed; return it."""
-    staging_dir = f"{work_dir}/staging"
-    summary_dir = f"{work_dir}/issue_summary"
-    stream = read_landing(spark, landing_dir, files_per_batch)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        _summary_batch(staging_dir, summary_dir, f"{work_dir}/runs", run_time)
+    """Keep the issue summary current with everything landed; return the latest one."""
+    (
+        read_landing(spark, landing_dir, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(lambda batch, batch_id: _rebuild(batch, batch_id, work_dir, run_time, keep_log=False))
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
     )
-    writer.trigger(availableNow=True).start().awaitTermination()
-    return spark.read.parquet(summary_dir).select(
+    return spark.read.parquet(f"{_latest_run(spark, work_dir)}/issue_summary").select(
         "rule_id", "error_type", "issue_category", "severity", "total_records"
     ).orderBy(F.desc("total_records"), "rule_id", "error_type")
 
@@ -103,24 +112,12 @@ def maintain_exception_log(
     Each micro-batch rebuilds production and the log from the whole staging table
     into a folder named by its batch id, so readers always see a complete log.
     """
-    staging_dir = f"{work_dir}/staging"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{staging_dir}/batch_id={batch_id}")
-        rows = s.read.parquet(staging_dir).select(*PROFILE_COLUMNS)
-        run_dir = f"{work_dir}/runs/batch_id={batch_id}"
-        prod = audit.build_production_table(rows, run_dir)
-        audit.build_exception_log(prod, run_time, run_dir)
-        store(s.createDataFrame([(batch_id,)], "batch_id long"), f"{work_dir}/latest")
-
     (
         read_landing(spark, landing_dir, files_per_batch)
         .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(handle)
+        .foreachBatch(lambda batch, batch_id: _rebuild(batch, batch_id, work_dir, run_time, keep_log=True))
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
-    latest = spark.read.parquet(f"{work_dir}/latest").first()[0]
-    return spark.read.parquet(f"{work_dir}/runs/batch_id={latest}/exception_log")
+    return spark.read.parquet(f"{_latest_run(spark, work_dir)}/exception_log")
