@@ -175,25 +175,28 @@ def _standalone_conditions(prod: DataFrame) -> DataFrame:
 
 
 def reconcile_rules(prod: DataFrame, log: DataFrame) -> DataFrame:
-    """Rule by rule: records meeting the rule's definition versus its log rows."""
-    expected = _standalone_conditions(prod).distinct()
-    logged = log.select("prod_id", "rule_id")
-    missing = expected.join(logged, ["prod_id", "rule_id"], "left_anti").groupBy("rule_id").agg(
-        F.count(F.lit(1)).alias("missing")
+    """Rule by rule: records meeting the rule's definition versus its log rows.
+
+    Expected and logged flags meet in one full outer join on ``(prod_id, rule_id)``
+    and one aggregate per rule counts both sides and the differences.
+    """
+    expected = _standalone_conditions(prod).distinct().withColumn("_e", F.lit(True))
+    logged = log.select("prod_id", "rule_id").withColumn("_l", F.lit(True))
+    both = expected.join(logged, ["prod_id", "rule_id"], "full")
+    counts = both.groupBy("rule_id").agg(
+        F.count_if(F.col("_e").isNotNull()).alias("expected"),
+        F.count_if(F.col("_l").isNotNull()).alias("logged"),
+        F.count_if(F.col("_e").isNotNull() & F.col("_l").isNull()).alias("missing"),
+        F.count_if(F.col("_l").isNotNull() & F.col("_e").isNull()).alias("extra"),
     )
-    extra = logged.join(expected, ["prod_id", "rule_id"], "left_anti").groupBy("rule_id").agg(
-        F.count(F.lit(1)).alias("extra")
-    )
-    expected_n = expected.groupBy("rule_id").agg(F.count(F.lit(1)).alias("expected"))
-    logged_n = logged.groupBy("rule_id").agg(F.count(F.lit(1)).alias("logged"))
     rules = prod.sparkSession.createDataFrame([(r,) for r in RULE_IDS], "rule_id string")
-    out = rules
-    for part in (expected_n, logged_n, missing, extra):
-        out = out.join(part, "rule_id", "left")
-    counts = ["expected", "logged", "missing", "extra"]
-    return out.select(
-        "rule_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts]
-    ).withColumn("ok", (F.col("missing") == 0) & (F.col("extra") == 0)).orderBy("rule_id")
+    cols = ["expected", "logged", "missing", "extra"]
+    return (
+        rules.join(counts, "rule_id", "left")
+        .select("rule_id", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
+        .withColumn("ok", (F.col("missing") == 0) & (F.col("extra") == 0))
+        .orderBy("rule_id")
+    )
 
 
 def verify_cross_field(prod: DataFrame, log: DataFrame) -> DataFrame:
