@@ -67,9 +67,9 @@ def approx_top_emails(prod: DataFrame, share: float = SHARED_MAILBOX_SHARE) -> D
         .agg(F.min("email").alias("email"), F.count("email").alias("est_records"))
         .filter(F.col("email").isNotNull())
     )
-    total = prod.agg(F.count(F.lit(1)).alias("_n"))
+    total = prod.count()
     return (
-        classes.join(F.broadcast(total), F.col("est_records") >= F.col("_n") * F.lit(share))
+        classes.filter(F.col("est_records") >= F.lit(total * share))
         .select("email", "est_records")
         .orderBy(F.desc("est_records"), "email")
     )
