@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqaudit.functions.collation import ci
 from dqaudit.functions.measures import byte_length, completed_years, embedded, pay_band
 from dqaudit.operators.dedup import group_count
 from dqaudit.operators.rules import (
@@ -61,13 +60,12 @@ def reconcile_duplicates(prod: DataFrame, log: DataFrame) -> DataFrame:
             )
         ).alias("_s"),
     ).select("prod_id", "_s.*").filter(F.col("value").isNotNull())
-    repeated = (
-        stacked.groupBy("key", ci("value").alias("_k"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-    )
+    dups, small = stored_repeated_keys(prod, [k for k, _ in DUPLICATE_KEY_RULES])
+    repeated = dups.select(F.col("kind").alias("key"), "_key")
+    if small:
+        repeated = F.broadcast(repeated)
     members = stacked.join(
-        repeated, (stacked["key"] == repeated["key"]) & (ci(stacked["value"]) == repeated["_k"]), "left_semi"
+        repeated, (stacked["key"] == repeated["key"]) & (stacked["value"] == repeated["_key"]), "left_semi"
     )
     logged = log.select("prod_id", "rule_id").distinct().withColumn("_logged", F.lit(True))
     checked = members.join(logged, ["prod_id", "rule_id"], "left")

@@ -19,6 +19,9 @@ from dqaudit.schema import DATE_COLUMNS, INTEGER_COLUMNS, PRODUCTION_COLUMNS, PR
 
 UNASSIGNED_OWNER = "Unassigned"
 
+# Largest owner catalogue broadcast to every task; the catalogue holds one row per rule.
+MAX_BROADCAST_OWNERS = 100_000
+
 # Answer statuses, as written by the owners (compared trimmed and ignoring case).
 REVIEW_STATUSES = ("Pending", "Confirmed", "Corrected", "Rejected")
 
@@ -41,12 +44,14 @@ def owners(rule_owner: DataFrame) -> DataFrame:
 def with_owner(df: DataFrame, rule_owner: DataFrame, rule_column: Column | None = None) -> DataFrame:
     """``df`` plus ``responsible_owner`` of its rule (``Unassigned`` when the rule has none).
 
-    The owner table has one row per rule (a catalogue, not data-sized), so it is
-    broadcast.
+    The owner table has one row per rule (a catalogue, not data-sized); it is
+    broadcast once its row count is checked.
     """
     key = rule_column if rule_column is not None else F.col("rule_id")
     o = owners(rule_owner).withColumnRenamed("rule_id", "_owner_rule")
-    joined = df.drop("responsible_owner").withColumn("_rule_key", key).join(F.broadcast(o), F.col("_rule_key") == F.col("_owner_rule"), "left")
+    if rule_owner.count() <= MAX_BROADCAST_OWNERS:
+        o = F.broadcast(o)
+    joined = df.drop("responsible_owner").withColumn("_rule_key", key).join(o, F.col("_rule_key") == F.col("_owner_rule"), "left")
     return joined.withColumn(
         "responsible_owner", F.coalesce(F.col("responsible_owner"), F.lit(UNASSIGNED_OWNER))
     ).drop("_rule_key", "_owner_rule")
