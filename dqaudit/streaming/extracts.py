@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqaudit.operators import reports
+from dqaudit.operators.production import clean_records
+from dqaudit.operators.rules import exception_log, rule_features
 from dqaudit.plans import audit
-from dqaudit.schema import EXTRACT_SCHEMA, PROFILE_COLUMNS
+from dqaudit.schema import EXTRACT_SCHEMA, PRODUCTION_COLUMNS, PROFILE_COLUMNS
 from dqaudit.sources.storage import store
 
 
@@ -57,16 +59,26 @@ def load_extracts(
 
 
 def _rebuild(batch: DataFrame, batch_id: int, work_dir: str, run_time, keep_log: bool) -> str:
-    """Append a micro-batch to the staging table and rebuild production, the log and
-    the issue summary from the whole table into the batch's own folder; then point
-    ``latest`` at it. Earlier folders stay intact for readers still using them."""
+    """Append a micro-batch to the staging table and rebuild the issue summary (and,
+    with ``keep_log``, production and the log) from the whole table into the batch's
+    own folder; then point ``latest`` at it. Earlier folders stay intact for readers
+    still using them.
+
+    The summary alone needs no record numbers, so without ``keep_log`` the flags are
+    counted on the deduplicated, typed records directly: no sort and no stored
+    production table per batch.
+    """
     spark = batch.sparkSession
     staging_dir = f"{work_dir}/staging"
     batch.write.mode("overwrite").parquet(f"{staging_dir}/batch_id={batch_id}")
     rows = spark.read.parquet(staging_dir).select(*PROFILE_COLUMNS)
     run_dir = f"{work_dir}/runs/batch_id={batch_id}"
-    prod = audit.build_production_table(rows, run_dir)
-    log = audit.build_exception_log(prod, run_time, run_dir if keep_log else None)
+    if keep_log:
+        prod = audit.build_production_table(rows, run_dir)
+        log = audit.build_exception_log(prod, run_time, run_dir)
+    else:
+        records = clean_records(rows).withColumn("prod_id", F.monotonically_increasing_id())
+        log = exception_log(rule_features(records.select(*PRODUCTION_COLUMNS)), run_time)
     reports.issue_summary(log).write.mode("overwrite").parquet(f"{run_dir}/issue_summary")
     store(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{work_dir}/latest")
     return run_dir
