@@ -19,13 +19,19 @@ from dqaudit.sources.storage import store
 from dqaudit.sources.tables import export_csv
 
 
-def build_production_table(raw: DataFrame, out_dir: str) -> DataFrame:
+def build_production_table(raw: DataFrame, out_dir: str, store_table: bool = True) -> DataFrame:
     """Store the production table under ``out_dir/production`` and return it.
 
     ``prod_id`` numbers the records 1..N without gaps in :func:`production_order`.
     Once written it never changes: corrections and later extracts keep it.
+
+    With ``store_table=False`` the result is read from the stored sorted records and
+    their per-partition offsets (already materialized, so ids are fixed), which saves
+    rewriting the table when a job only reads it.
     """
     numbered = number_rows(clean_records(raw), production_order(), f"{out_dir}/_production_sorted")
+    if not store_table:
+        return numbered
     return store(numbered, f"{out_dir}/production")
 
 

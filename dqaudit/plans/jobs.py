@@ -47,10 +47,12 @@ RUN_TIME = "2025-01-01 00:00:00"
 # ---------------------------------------------------------------- shared steps
 
 
-def _production(spark: SparkSession, data_dir: str, label: str) -> tuple[str, DataFrame, DataFrame]:
+def _production(
+    spark: SparkSession, data_dir: str, label: str, store_table: bool = False
+) -> tuple[str, DataFrame, DataFrame]:
     run_dir = new_run_dir(spark, label)
     raw = read_raw(spark, data_dir)
-    return run_dir, raw, audit.build_production_table(raw, run_dir)
+    return run_dir, raw, audit.build_production_table(raw, run_dir, store_table)
 
 
 def _prod(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
@@ -88,7 +90,7 @@ def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_production_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prod(spark, data_dir, "production")
+    return _production(spark, data_dir, "production", store_table=True)[2]
 
 
 def build_exception_log(spark: SparkSession, data_dir: str) -> DataFrame:
