@@ -50,6 +50,8 @@ RUN_TIME = "2025-01-01 00:00:00"
 def _production(
     spark: SparkSession, data_dir: str, label: str, store_table: bool = False
 ) -> tuple[str, DataFrame, DataFrame]:
+    """A fresh run folder, the raw rows and production. Jobs that read production
+    several times ask for it stored; single-pass jobs read the numbered sorted rows."""
     run_dir = new_run_dir(spark, label)
     raw = read_raw(spark, data_dir)
     return run_dir, raw, audit.build_production_table(raw, run_dir, store_table)
@@ -348,7 +350,7 @@ def remediation_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correction_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correction requests, also exported as CSV per responsible team."""
-    run_dir, _, prod = _production(spark, data_dir, "correction-request")
+    run_dir, _, prod = _production(spark, data_dir, "correction-request", store_table=True)
     log = audit.build_exception_log(prod, RUN_TIME, run_dir)
     requests = store(
         remediate.correction_request(prod, log, _owners(spark, data_dir)), f"{run_dir}/correction_requests"
@@ -358,14 +360,14 @@ def correction_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _remediation(spark: SparkSession, data_dir: str, label: str):
-    run_dir, _, prod = _production(spark, data_dir, label)
+    run_dir, _, prod = _production(spark, data_dir, label, store_table=True)
     log = audit.build_exception_log(prod, RUN_TIME, run_dir)
     corrected, rejected, second = audit.remediation_run(prod, _responses(spark, data_dir), RUN_TIME, run_dir)
     return prod, log, corrected, rejected, second
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    run_dir, _, prod = _production(spark, data_dir, "apply-corrections")
+    run_dir, _, prod = _production(spark, data_dir, "apply-corrections", store_table=True)
     corrected, rejected = remediate.apply_corrections(prod, _responses(spark, data_dir))
     store(rejected, f"{run_dir}/rejected_answers")
     return store(corrected, f"{run_dir}/production_corrected")
@@ -399,7 +401,8 @@ def owner_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correct_and_revalidate_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rounds.replay_rounds(_prod(spark, data_dir, "rounds"), _responses(spark, data_dir))
+    prod = _production(spark, data_dir, "rounds", store_table=True)[2]
+    return rounds.replay_rounds(prod, _responses(spark, data_dir))
 
 
 def merge_monthly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

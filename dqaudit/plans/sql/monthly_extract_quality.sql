@@ -1,5 +1,6 @@
-SELECT extract_month, sum(n) AS raw_rows, sum(n - 1) AS surplus_rows, sum(late) AS late_rows,
-       sum(me) AS missing_email, sum(mb) AS missing_branch, sum(mp) AS missing_phone
+SELECT extract_month, CAST(sum(n) AS BIGINT) AS raw_rows, CAST(sum(n - 1) AS BIGINT) AS surplus_rows,
+       CAST(sum(late) AS BIGINT) AS late_rows, CAST(sum(me) AS BIGINT) AS missing_email,
+       CAST(sum(mb) AS BIGINT) AS missing_branch, CAST(sum(mp) AS BIGINT) AS missing_phone
 FROM (
     SELECT extract_month, count(*) AS n,
            count(*) FILTER (WHERE strftime(loaded_at, '%Y-%m') > extract_month) AS late,
