@@ -8,6 +8,8 @@ is. Production and the log are stored once per run, since every report reads the
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from dqaudit.operators import remediate, reports
 from dqaudit.operators.numbering import number_rows
 from dqaudit.operators.production import clean_records, production_order
 from dqaudit.operators.rules import exception_log, rule_features
+from dqaudit.schema import EXTRACT_SCHEMA, PROFILE_COLUMNS
 from dqaudit.sources.storage import store
-from dqaudit.sources.tables import export_csv
+from dqaudit.sources.tables import export_csv, load_raw_csv
 
 
 def build_production_table(raw: DataFrame, out_dir: str, store_table: bool = True) -> DataFrame:
@@ -69,6 +72,20 @@ def run_audit(spark: SparkSession, raw: DataFrame, output_dir: str, run_time) ->
     return summary
 
 
+def run_audit_at(
+    spark: SparkSession, input_path: str, output_dir: str, run_time=None, input_format: str = "parquet"
+) -> DataFrame:
+    """The whole audit from an input location (a Parquet table or a CSV extract with a
+    header) into ``output_dir``. ``run_time`` defaults to now, in whole seconds."""
+    if input_format == "csv":
+        raw = load_raw_csv(spark, input_path)
+    else:
+        raw = spark.read.schema(EXTRACT_SCHEMA).parquet(input_path).select(*PROFILE_COLUMNS)
+    if run_time is None:
+        run_time = datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+    return run_audit(spark, raw, output_dir, run_time)
+
+
 def remediation_run(
     prod: DataFrame, responses: DataFrame, run_time, output_dir: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

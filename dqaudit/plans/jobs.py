@@ -34,11 +34,13 @@ from dqaudit.plans import audit
 from dqaudit.sources.storage import new_run_dir, store
 from dqaudit.sources.tables import (
     CORRECTION_RESPONSE,
+    EMPLOYEE_PROFILE,
     RULE_OWNER,
     export_csv,
     read_extracts,
     read_raw,
     read_table,
+    table_path,
 )
 
 RUN_TIME = "2025-01-01 00:00:00"
@@ -104,7 +106,8 @@ def rule_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.run_audit(spark, read_raw(spark, data_dir), new_run_dir(spark, "full-run"), RUN_TIME)
+    """The whole audit into a fresh output location; returns the validation summary."""
+    return audit.run_audit_at(spark, table_path(data_dir, EMPLOYEE_PROFILE), new_run_dir(spark, "full-run"), RUN_TIME)
 
 
 # ---------------------------------------------------------------- cleaning
