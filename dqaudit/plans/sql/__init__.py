@@ -1,9 +1,10 @@
 """Reference SQL (DuckDB dialect) stating what the audit jobs return.
 
-Each ``<job>.sql`` file is the final ``SELECT`` of one job over the common table
-expressions in ``audit_tables.sql`` (raw, marked, stg, cleaned, typed, prod, features,
-log), which read the delivered tables ``employee_profile``, ``correction_response`` and
-``rule_owner``. :func:`reference_sql` assembles a runnable statement; the tests run
+Each ``<job>.sql`` file is the final ``SELECT`` of one job over common table
+expressions: ``audit_tables.sql`` (raw, marked, stg, cleaned, typed, prod),
+``rule_tables.sql`` (features, flags, log) and, for remediation,
+``remediation_tables.sql`` (answers applied: corrected, then its log2). They read the
+delivered tables ``employee_profile``, ``correction_response`` and ``rule_owner``. :func:`reference_sql` assembles a runnable statement; the tests run
 it with DuckDB and compare it with the Spark job.
 """
 
@@ -12,7 +13,16 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PARTS = {"audit_tables", "cleaning_columns", "date_cleaning", "month_name_cleaning"}
+_PARTS = {
+    "audit_tables",
+    "cleaning_columns",
+    "date_cleaning",
+    "month_name_cleaning",
+    "production_order",
+    "remediation_tables",
+    "rule_tables",
+    "typed_dates",
+}
 
 
 def _read(name: str) -> str:
@@ -24,23 +34,42 @@ def _date_cleaning(column: str, with_month_name: bool) -> str:
     return _read("date_cleaning").replace("@month_name", month).replace("@c", column)
 
 
-def common_tables(originals: str = "stg") -> str:
-    """The audit's common table expressions, without the leading ``WITH``.
-
-    ``originals_cleaned`` holds the rows of ``originals`` (``raw`` or ``stg``) with their
-    delivered values (``raw_<column>``) beside the cleaned ones."""
-    columns = (
+def _fill(text: str) -> str:
+    cleaning = (
         _read("cleaning_columns")
         .replace("{dob_clean}", _date_cleaning("dob", False))
         .replace("{start_clean}", _date_cleaning("start_date", True))
     )
-    return _read("audit_tables").replace("{cleaning_columns}", columns).replace("@source", originals)
+    return (
+        text.replace("{cleaning_columns}", cleaning)
+        .replace("{typed_dates}", _read("typed_dates").strip())
+        .replace("{production_order}", _read("production_order").strip())
+    )
+
+
+def _rules_over(prod: str, suffix: str) -> str:
+    return _read("rule_tables").replace("@prod", prod).replace("@s", suffix)
+
+
+def common_tables(originals: str = "stg", remediation: bool = False) -> str:
+    """The audit's common table expressions, without the leading ``WITH``.
+
+    ``originals_cleaned`` holds the rows of ``originals`` (``raw`` or ``stg``) with their
+    delivered values (``raw_<column>``) beside the cleaned ones. With ``remediation``,
+    ``corrected`` (answers applied to ``prod``) and its revalidated ``log2`` follow."""
+    parts = [_read("audit_tables").replace("@source", originals), _rules_over("prod", "")]
+    if remediation:
+        parts += [_read("remediation_tables").replace("@prod", "prod"), _rules_over("corrected", "2")]
+    return _fill(",\n".join(p.strip().rstrip(",") for p in parts))
 
 
 def reference_names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _PARTS)
 
 
+# Jobs that read the corrected table and its second log.
+_REMEDIATION = {"apply_corrections", "revalidate", "remediation_cycle", "quality_gate", "publish_validated_dataset"}
+
 # Jobs whose originals are every raw row rather than the deduplicated records.
 _OVER_RAW = {"clean_branch", "clean_dob", "clean_phone", "clean_start_date", "clean_gender", "clean_salary_group", "clean_email"}
 
@@ -48,7 +77,7 @@ _OVER_RAW = {"clean_branch", "clean_dob", "clean_phone", "clean_start_date", "cl
 def reference_sql(name: str) -> str:
     """A full DuckDB statement for job ``name``."""
     originals = "raw" if name in _OVER_RAW else "stg"
-    return "WITH " + common_tables(originals) + "\n" + _read(name)
+    return "WITH " + common_tables(originals, name in _REMEDIATION) + "\n" + _fill(_read(name))
 
 
 def reference_queries() -> dict[str, str]:

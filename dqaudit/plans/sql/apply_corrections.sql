@@ -1,0 +1 @@
+SELECT * FROM corrected ORDER BY prod_id

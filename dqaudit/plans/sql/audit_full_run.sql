@@ -9,7 +9,5 @@ SELECT metric, value FROM (
     UNION ALL SELECT 4, 'records_with_issues', CAST((SELECT count(DISTINCT prod_id) FROM log) AS VARCHAR)
     UNION ALL SELECT 5, 'records_passed_validation', CAST((SELECT count(*) FROM prod) - (SELECT count(DISTINCT prod_id) FROM log) AS VARCHAR)
     UNION ALL SELECT 6, 'total_issue_flags', CAST((SELECT count(*) FROM log) AS VARCHAR)
-    UNION ALL SELECT 7, 'validation_pass_rate', CAST(CAST(round(
-        ((SELECT count(*) FROM prod) - (SELECT count(DISTINCT prod_id) FROM log)) * 100.0 / nullif((SELECT count(*) FROM prod), 0), 2)
-        AS DECIMAL(5, 2)) AS VARCHAR) || '%'
+    UNION ALL SELECT 7, 'validation_pass_rate', CAST(CAST(CAST((((SELECT count(*) FROM prod) - (SELECT count(DISTINCT prod_id) FROM log)) * 20000 + ((SELECT count(*) FROM prod))) // (2 * nullif((SELECT count(*) FROM prod), 0)) AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(5, 2)) AS VARCHAR) || '%'
 ) ORDER BY o

@@ -29,54 +29,12 @@ originals_cleaned AS (
     FROM @source
 ),
 typed AS (
-    SELECT * REPLACE (
-        CASE WHEN regexp_matches(dob, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') THEN try_cast(dob AS DATE) END AS dob,
-        CASE WHEN regexp_matches(start_date, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') THEN try_cast(start_date AS DATE) END AS start_date)
+    {typed_dates}
     FROM cleaned
 ),
 prod AS (
     SELECT CAST(row_number() OVER (ORDER BY
-        lower(strip_accents(employee_id)) NULLS FIRST, lower(strip_accents(id_num)) NULLS FIRST,
-        lower(strip_accents(name)) NULLS FIRST, dob NULLS FIRST, start_date NULLS FIRST,
-        lower(strip_accents(email)) NULLS FIRST, lower(strip_accents(last_update)) NULLS FIRST,
-        lower(strip_accents(branch_id)) NULLS FIRST, lower(strip_accents(phone_number)) NULLS FIRST, age NULLS FIRST,
-        lower(strip_accents(gender)) NULLS FIRST, lower(strip_accents(group_sal)) NULLS FIRST, thp NULLS FIRST,
-        employee_id NULLS FIRST, id_num NULLS FIRST, name NULLS FIRST, email NULLS FIRST, last_update NULLS FIRST,
-        branch_id NULLS FIRST, phone_number NULLS FIRST, gender NULLS FIRST, group_sal NULLS FIRST) AS BIGINT) AS prod_id,
+        {production_order}) AS BIGINT) AS prod_id,
         *
     FROM typed
-),
-features AS (
-    SELECT *,
-        CAST(CASE WHEN id_num IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY lower(strip_accents(id_num))) END AS BIGINT) AS id_count,
-        CAST(CASE WHEN employee_id IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY lower(strip_accents(employee_id))) END AS BIGINT) AS emp_id_count,
-        CAST(year(dob) AS INTEGER) AS birth_year,
-        CAST(trunc(((year(start_date) * 10000 + month(start_date) * 100 + day(start_date))
-                  - (year(dob) * 10000 + month(dob) * 100 + day(dob))) / 10000.0) AS INTEGER) AS age_start,
-        CAST(day(start_date) AS INTEGER) AS start_day,
-        CASE WHEN thp < 8000000 THEN 'under' WHEN thp <= 9000000 THEN '1' WHEN thp <= 10000000 THEN '2'
-             WHEN thp <= 11000000 THEN '3' WHEN thp <= 12000000 THEN '4' WHEN thp > 12000000 THEN 'over' END AS supposed_thp,
-        CAST(CASE WHEN email IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY lower(strip_accents(email))) END AS BIGINT) AS email_count
-    FROM prod
-),
-flags AS (
-    SELECT prod_id, 'VR001' AS rule_id, 'DUPLICATE_RECORD' AS issue_category, 'Duplicate_ID' AS error_type, 'id_num' AS affected_field, 'HIGH' AS severity, 'Review duplicated ID number against the source system' AS recommended_action FROM features WHERE id_count > 1
-    UNION ALL SELECT prod_id, 'VR002', 'DUPLICATE_RECORD', 'Duplicate_Employee_ID', 'employee_id', 'HIGH', 'Review duplicated employee ID against HR or master employee records' FROM features WHERE emp_id_count > 1
-    UNION ALL SELECT prod_id, 'VR003', 'FORMAT_ERROR', 'Invalid_ID_Length', 'id_num', 'HIGH', 'Review ID number length. Expected 16 digits' FROM features WHERE id_num IS NOT NULL AND strlen(id_num) <> 16
-    UNION ALL SELECT prod_id, 'VR004', 'FORMAT_ERROR', 'Invalid_Employee_ID_Length', 'employee_id', 'HIGH', 'Review employee ID length. Expected 18 digits' FROM features WHERE employee_id IS NOT NULL AND strlen(employee_id) <> 18
-    UNION ALL SELECT prod_id, 'VR005', 'CROSS_FIELD_MISMATCH', 'DOB_Mismatch_in_ID', 'id_num, dob', 'HIGH', 'Compare DOB column with the DOB embedded inside the ID number' FROM features WHERE id_num IS NOT NULL AND dob IS NOT NULL AND substr(id_num, 5, 8) <> strftime(dob, '%Y%m%d')
-    UNION ALL SELECT prod_id, 'VR006', 'CROSS_FIELD_MISMATCH', 'DOB_Mismatch_in_Employee_ID', 'employee_id, dob', 'HIGH', 'Compare DOB column with the DOB embedded inside the employee ID' FROM features WHERE employee_id IS NOT NULL AND dob IS NOT NULL AND substr(employee_id, 1, 8) <> strftime(dob, '%Y%m%d')
-    UNION ALL SELECT prod_id, 'VR007', 'CROSS_FIELD_MISMATCH', 'Start_Date_Mismatch_in_Employee_ID', 'employee_id, start_date', 'MEDIUM', 'Compare start_date column with the start date embedded inside the employee ID' FROM features WHERE employee_id IS NOT NULL AND start_date IS NOT NULL AND substr(employee_id, 9, 6) <> strftime(start_date, '%Y%m')
-    UNION ALL SELECT prod_id, 'VR008', 'BUSINESS_RULE_EXCEPTION', CASE WHEN age_start < 18 THEN 'Start_Age_Under_18' ELSE 'Start_Age_Over_45' END, 'start_date, dob', 'HIGH', 'Review whether the employee start age is valid based on policy' FROM features WHERE dob IS NOT NULL AND start_date IS NOT NULL AND (age_start < 18 OR age_start > 45)
-    UNION ALL SELECT prod_id, 'VR009', 'BUSINESS_RULE_EXCEPTION', 'Start_Date_Not_First_Day', 'start_date, employee_id', 'LOW', 'Confirm whether start_date should always begin on the first day of the month' FROM features WHERE start_date IS NOT NULL AND start_day > 1
-    UNION ALL SELECT prod_id, 'VR010', 'SALARY_VALIDATION', 'Mismatched_Group_Salary_and_THP', 'thp, group_sal', 'MEDIUM', 'Review whether group_sal matches the expected THP salary range' FROM features WHERE thp IS NOT NULL AND group_sal IS NOT NULL AND supposed_thp NOT IN ('over', 'under') AND group_sal <> supposed_thp
-    UNION ALL SELECT prod_id, 'VR011', 'SALARY_VALIDATION', 'THP_Under', 'thp, group_sal', 'MEDIUM', 'Review whether THP value is below the expected salary range' FROM features WHERE supposed_thp = 'under'
-    UNION ALL SELECT prod_id, 'VR012', 'SALARY_VALIDATION', 'THP_Over', 'thp, group_sal', 'MEDIUM', 'Review whether THP value is above the expected salary range' FROM features WHERE supposed_thp = 'over'
-    UNION ALL SELECT prod_id, 'VR013', 'DUPLICATE_RECORD', 'Duplicate_Email', 'email', 'MEDIUM', 'Review whether the email is shared, duplicated, or assigned to the wrong employee' FROM features WHERE email_count > 1
-    UNION ALL SELECT prod_id, 'VR014', 'MISSING_DATA', 'Missing_Email', 'email', 'LOW', 'Request or complete the missing employee email value' FROM features WHERE email IS NULL
-    UNION ALL SELECT prod_id, 'VR015', 'MISSING_DATA', 'Missing_Branch_ID', 'branch_id', 'MEDIUM', 'Review source record and assign the correct branch ID' FROM features WHERE branch_id IS NULL
-    UNION ALL SELECT prod_id, 'VR016', 'MISSING_DATA', 'Missing_Phone_Number', 'phone_number', 'LOW', 'Request or complete the missing phone number' FROM features WHERE phone_number IS NULL
-),
-log AS (
-    SELECT *, TIMESTAMP '2025-01-01 00:00:00' AS logged_at FROM flags
 )

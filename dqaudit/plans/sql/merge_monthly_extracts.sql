@@ -1,0 +1,22 @@
+, firsts AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY lower(strip_accents(id_num)), lower(strip_accents(employee_id)), lower(strip_accents(name)),
+                         lower(strip_accents(branch_id)), lower(strip_accents(dob)), lower(strip_accents(phone_number)), age,
+                         lower(strip_accents(start_date)), lower(strip_accents(gender)), lower(strip_accents(group_sal)), thp,
+                         lower(strip_accents(email)), lower(strip_accents(last_update))
+            ORDER BY extract_month, id_num, employee_id, name, branch_id, dob, phone_number, age, start_date, gender,
+                     group_sal, thp, email, last_update) AS rn
+        FROM employee_profile)
+    WHERE rn = 1
+),
+firsts_cleaned AS (
+    SELECT extract_month, {cleaning_columns} FROM firsts
+),
+firsts_typed AS (
+    {typed_dates}
+    FROM firsts_cleaned
+)
+SELECT CAST(row_number() OVER (ORDER BY extract_month, {production_order}) AS BIGINT) AS prod_id,
+       id_num, employee_id, name, branch_id, dob, phone_number, age, start_date, gender, group_sal, thp, email, last_update
+FROM firsts_typed

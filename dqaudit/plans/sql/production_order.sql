@@ -1,0 +1,7 @@
+        lower(strip_accents(employee_id)) NULLS FIRST, lower(strip_accents(id_num)) NULLS FIRST,
+        lower(strip_accents(name)) NULLS FIRST, dob NULLS FIRST, start_date NULLS FIRST,
+        lower(strip_accents(email)) NULLS FIRST, lower(strip_accents(last_update)) NULLS FIRST,
+        lower(strip_accents(branch_id)) NULLS FIRST, lower(strip_accents(phone_number)) NULLS FIRST, age NULLS FIRST,
+        lower(strip_accents(gender)) NULLS FIRST, lower(strip_accents(group_sal)) NULLS FIRST, thp NULLS FIRST,
+        employee_id NULLS FIRST, id_num NULLS FIRST, name NULLS FIRST, email NULLS FIRST, last_update NULLS FIRST,
+        branch_id NULLS FIRST, phone_number NULLS FIRST, gender NULLS FIRST, group_sal NULLS FIRST

@@ -1,0 +1,75 @@
+-- Owners' answers applied to production @prod: cleaned or typed per column, matched on
+-- (employee_id, id_num), conflicting values for one record and column dropped.
+answers AS (
+    SELECT response_id, employee_id AS a_employee_id, id_num AS a_id_num, affected_field AS field,
+           corrected_value AS v
+    FROM correction_response
+    WHERE lower(trim(review_status)) = 'corrected' AND corrected_value IS NOT NULL
+),
+answer_cleaned AS (
+    SELECT response_id, a_employee_id, a_id_num, field, v, {cleaning_columns}
+    FROM (SELECT *, v AS id_num, v AS employee_id, v AS name, v AS branch_id, v AS dob, v AS phone_number, CAST(NULL AS INTEGER) AS age, v AS start_date, v AS gender, v AS group_sal, CAST(NULL AS INTEGER) AS thp, v AS email, v AS last_update FROM answers)
+),
+answer_values AS (
+    SELECT response_id, a_employee_id, a_id_num, field,
+        CASE field
+            WHEN 'id_num' THEN v
+            WHEN 'employee_id' THEN v
+            WHEN 'name' THEN v
+            WHEN 'branch_id' THEN branch_id
+            WHEN 'dob' THEN CASE WHEN regexp_matches(v, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') THEN strftime(try_cast(v AS DATE), '%Y-%m-%d') END
+            WHEN 'phone_number' THEN phone_number
+            WHEN 'age' THEN CAST(try_cast(v AS INTEGER) AS VARCHAR)
+            WHEN 'start_date' THEN CASE WHEN regexp_matches(v, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') THEN strftime(try_cast(v AS DATE), '%Y-%m-%d') END
+            WHEN 'gender' THEN gender
+            WHEN 'group_sal' THEN group_sal
+            WHEN 'thp' THEN CAST(try_cast(v AS INTEGER) AS VARCHAR)
+            WHEN 'email' THEN email
+            WHEN 'last_update' THEN v
+        END AS value,
+        field IN ('age', 'thp', 'dob', 'start_date') AS typed_field
+    FROM answer_cleaned
+),
+answer_targets AS (
+    SELECT a.*, p.prod_id
+    FROM answer_values AS a JOIN @prod AS p ON a.a_employee_id = p.employee_id AND a.a_id_num = p.id_num
+    WHERE a.field IN ('id_num', 'employee_id', 'name', 'branch_id', 'dob', 'phone_number', 'age', 'start_date', 'gender', 'group_sal', 'thp', 'email', 'last_update') AND NOT (a.typed_field AND a.value IS NULL)
+),
+accepted AS (
+    SELECT prod_id, field, min(value) AS value FROM answer_targets GROUP BY prod_id, field
+    HAVING count(DISTINCT coalesce('v:' || value, 'null')) = 1
+),
+cells AS (
+    SELECT prod_id,
+        bool_or(field = 'id_num') AS has_id_num, max(value) FILTER (WHERE field = 'id_num') AS new_id_num,
+        bool_or(field = 'employee_id') AS has_employee_id, max(value) FILTER (WHERE field = 'employee_id') AS new_employee_id,
+        bool_or(field = 'name') AS has_name, max(value) FILTER (WHERE field = 'name') AS new_name,
+        bool_or(field = 'branch_id') AS has_branch_id, max(value) FILTER (WHERE field = 'branch_id') AS new_branch_id,
+        bool_or(field = 'dob') AS has_dob, max(value) FILTER (WHERE field = 'dob') AS new_dob,
+        bool_or(field = 'phone_number') AS has_phone_number, max(value) FILTER (WHERE field = 'phone_number') AS new_phone_number,
+        bool_or(field = 'age') AS has_age, max(value) FILTER (WHERE field = 'age') AS new_age,
+        bool_or(field = 'start_date') AS has_start_date, max(value) FILTER (WHERE field = 'start_date') AS new_start_date,
+        bool_or(field = 'gender') AS has_gender, max(value) FILTER (WHERE field = 'gender') AS new_gender,
+        bool_or(field = 'group_sal') AS has_group_sal, max(value) FILTER (WHERE field = 'group_sal') AS new_group_sal,
+        bool_or(field = 'thp') AS has_thp, max(value) FILTER (WHERE field = 'thp') AS new_thp,
+        bool_or(field = 'email') AS has_email, max(value) FILTER (WHERE field = 'email') AS new_email,
+        bool_or(field = 'last_update') AS has_last_update, max(value) FILTER (WHERE field = 'last_update') AS new_last_update
+    FROM accepted GROUP BY prod_id
+),
+corrected AS (
+    SELECT p.prod_id,
+        CASE WHEN c.has_id_num THEN c.new_id_num ELSE p.id_num END AS id_num,
+        CASE WHEN c.has_employee_id THEN c.new_employee_id ELSE p.employee_id END AS employee_id,
+        CASE WHEN c.has_name THEN c.new_name ELSE p.name END AS name,
+        CASE WHEN c.has_branch_id THEN c.new_branch_id ELSE p.branch_id END AS branch_id,
+        CASE WHEN c.has_dob THEN CAST(c.new_dob AS DATE) ELSE p.dob END AS dob,
+        CASE WHEN c.has_phone_number THEN c.new_phone_number ELSE p.phone_number END AS phone_number,
+        CASE WHEN c.has_age THEN CAST(c.new_age AS INTEGER) ELSE p.age END AS age,
+        CASE WHEN c.has_start_date THEN CAST(c.new_start_date AS DATE) ELSE p.start_date END AS start_date,
+        CASE WHEN c.has_gender THEN c.new_gender ELSE p.gender END AS gender,
+        CASE WHEN c.has_group_sal THEN c.new_group_sal ELSE p.group_sal END AS group_sal,
+        CASE WHEN c.has_thp THEN CAST(c.new_thp AS INTEGER) ELSE p.thp END AS thp,
+        CASE WHEN c.has_email THEN c.new_email ELSE p.email END AS email,
+        CASE WHEN c.has_last_update THEN c.new_last_update ELSE p.last_update END AS last_update
+    FROM @prod AS p LEFT JOIN cells AS c ON p.prod_id = c.prod_id
+)
