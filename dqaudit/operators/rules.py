@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from dqaudit.functions.collation import ci
 from dqaudit.functions.measures import byte_length, completed_years, embedded, pay_band
 from dqaudit.schema import LOG_COLUMNS, PRODUCTION_COLUMNS
+from dqaudit.sources.storage import shared_dir
 
 # Keys whose repeats the duplicate rules count, with the feature column they fill.
 REPEAT_KEYS = (("id_num", "id_count"), ("employee_id", "emp_id_count"), ("email", "email_count"))
@@ -200,6 +201,7 @@ def repeated_keys(prod: DataFrame, keys: list[str] | None = None) -> DataFrame:
 def stored_repeated_keys(prod: DataFrame, keys: list[str] | None = None) -> tuple[DataFrame, bool]:
     """:func:`repeated_keys`, checkpointed to the shared folder, and whether it is small
     enough to broadcast (measured, not estimated)."""
+    shared_dir(prod.sparkSession)
     dups = repeated_keys(prod, keys).checkpoint(eager=True)
     size = dups.agg(F.coalesce(F.sum(F.octet_length("_key") + 24), F.lit(0))).first()[0]
     return dups, size <= BROADCAST_KEY_BYTES
