@@ -44,11 +44,12 @@ def _fill(text: str) -> str:
         text.replace("{cleaning_columns}", cleaning)
         .replace("{typed_dates}", _read("typed_dates").strip())
         .replace("{production_order}", _read("production_order").strip())
+        .replace("{rules_by_round}", _rules_over("round_corrected", "_r", "round,").strip())
     )
 
 
-def _rules_over(prod: str, suffix: str) -> str:
-    return _read("rule_tables").replace("@prod", prod).replace("@s", suffix)
+def _rules_over(prod: str, suffix: str, by: str = "") -> str:
+    return _read("rule_tables").replace("@prod", prod).replace("@s", suffix).replace("@by", by)
 
 
 def common_tables(originals: str = "stg", remediation: bool = False) -> str:
@@ -68,7 +69,14 @@ def reference_names() -> list[str]:
 
 
 # Jobs that read the corrected table and its second log.
-_REMEDIATION = {"apply_corrections", "revalidate", "remediation_cycle", "quality_gate", "publish_validated_dataset"}
+_REMEDIATION = {
+    "apply_corrections",
+    "revalidate",
+    "remediation_cycle",
+    "quality_gate",
+    "publish_validated_dataset",
+    "correct_and_revalidate_rounds",
+}
 
 # Jobs whose originals are every raw row rather than the deduplicated records.
 _OVER_RAW = {"clean_branch", "clean_dob", "clean_phone", "clean_start_date", "clean_gender", "clean_salary_group", "clean_email"}

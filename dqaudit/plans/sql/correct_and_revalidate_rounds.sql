@@ -1,0 +1,58 @@
+, answer_months AS (
+    SELECT response_id, strftime(responded_at, '%Y-%m') AS month FROM correction_response
+),
+rounds AS (
+    SELECT DISTINCT month AS round FROM answer_months WHERE month IS NOT NULL
+),
+round_targets AS (
+    SELECT r.round, t.prod_id, t.field, t.value
+    FROM answer_targets AS t JOIN answer_months AS m ON t.response_id = m.response_id JOIN rounds AS r ON m.month <= r.round
+),
+round_accepted AS (
+    SELECT round, prod_id, field, min(value) AS value FROM round_targets GROUP BY round, prod_id, field
+    HAVING count(DISTINCT coalesce('v:' || value, 'null')) = 1
+),
+round_cells AS (
+    SELECT round, prod_id,
+        bool_or(field = 'id_num') AS has_id_num, max(value) FILTER (WHERE field = 'id_num') AS new_id_num,
+        bool_or(field = 'employee_id') AS has_employee_id, max(value) FILTER (WHERE field = 'employee_id') AS new_employee_id,
+        bool_or(field = 'name') AS has_name, max(value) FILTER (WHERE field = 'name') AS new_name,
+        bool_or(field = 'branch_id') AS has_branch_id, max(value) FILTER (WHERE field = 'branch_id') AS new_branch_id,
+        bool_or(field = 'dob') AS has_dob, max(value) FILTER (WHERE field = 'dob') AS new_dob,
+        bool_or(field = 'phone_number') AS has_phone_number, max(value) FILTER (WHERE field = 'phone_number') AS new_phone_number,
+        bool_or(field = 'age') AS has_age, max(value) FILTER (WHERE field = 'age') AS new_age,
+        bool_or(field = 'start_date') AS has_start_date, max(value) FILTER (WHERE field = 'start_date') AS new_start_date,
+        bool_or(field = 'gender') AS has_gender, max(value) FILTER (WHERE field = 'gender') AS new_gender,
+        bool_or(field = 'group_sal') AS has_group_sal, max(value) FILTER (WHERE field = 'group_sal') AS new_group_sal,
+        bool_or(field = 'thp') AS has_thp, max(value) FILTER (WHERE field = 'thp') AS new_thp,
+        bool_or(field = 'email') AS has_email, max(value) FILTER (WHERE field = 'email') AS new_email,
+        bool_or(field = 'last_update') AS has_last_update, max(value) FILTER (WHERE field = 'last_update') AS new_last_update
+    FROM round_accepted GROUP BY round, prod_id
+),
+round_corrected AS (
+    SELECT r.round, p.prod_id,
+        CASE WHEN c.has_id_num THEN c.new_id_num ELSE p.id_num END AS id_num,
+        CASE WHEN c.has_employee_id THEN c.new_employee_id ELSE p.employee_id END AS employee_id,
+        CASE WHEN c.has_name THEN c.new_name ELSE p.name END AS name,
+        CASE WHEN c.has_branch_id THEN c.new_branch_id ELSE p.branch_id END AS branch_id,
+        CASE WHEN c.has_dob THEN CAST(c.new_dob AS DATE) ELSE p.dob END AS dob,
+        CASE WHEN c.has_phone_number THEN c.new_phone_number ELSE p.phone_number END AS phone_number,
+        CASE WHEN c.has_age THEN CAST(c.new_age AS INTEGER) ELSE p.age END AS age,
+        CASE WHEN c.has_start_date THEN CAST(c.new_start_date AS DATE) ELSE p.start_date END AS start_date,
+        CASE WHEN c.has_gender THEN c.new_gender ELSE p.gender END AS gender,
+        CASE WHEN c.has_group_sal THEN c.new_group_sal ELSE p.group_sal END AS group_sal,
+        CASE WHEN c.has_thp THEN CAST(c.new_thp AS INTEGER) ELSE p.thp END AS thp,
+        CASE WHEN c.has_email THEN c.new_email ELSE p.email END AS email,
+        CASE WHEN c.has_last_update THEN c.new_last_update ELSE p.last_update END AS last_update
+    FROM rounds AS r CROSS JOIN prod AS p
+    LEFT JOIN round_cells AS c ON c.round = r.round AND c.prod_id = p.prod_id
+),
+{rules_by_round}
+SELECT r.round AS round_month, coalesce(s.records_with_issues, 0) AS records_with_issues,
+       coalesce(s.total_issue_flags, 0) AS total_issue_flags,
+       CAST(CAST((((SELECT count(*) FROM prod) - coalesce(s.records_with_issues, 0)) * 20000 + (SELECT count(*) FROM prod))
+            // (2 * nullif((SELECT count(*) FROM prod), 0)) AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(5, 2)) AS pass_rate
+FROM rounds AS r
+LEFT JOIN (SELECT round, count(DISTINCT prod_id) AS records_with_issues, count(*) AS total_issue_flags
+           FROM log_r GROUP BY round) AS s ON r.round = s.round
+ORDER BY round_month
