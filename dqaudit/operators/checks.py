@@ -18,18 +18,21 @@ PHONE_MAX_LENGTH = 12
 
 
 def check_id_length(prod: DataFrame) -> DataFrame:
+    """Identity numbers (non-NULL) whose UTF-8 length is not 16, with the length."""
     return prod.filter(F.col("id_num").isNotNull() & (byte_length("id_num") != ID_NUM_LENGTH)).select(
         "id_num", byte_length("id_num").alias("len")
     )
 
 
 def check_employee_id_length(prod: DataFrame) -> DataFrame:
+    """Employee IDs (non-NULL) whose UTF-8 length is not 18, with the length."""
     return prod.filter(
         F.col("employee_id").isNotNull() & (byte_length("employee_id") != EMPLOYEE_ID_LENGTH)
     ).select("employee_id", byte_length("employee_id").alias("len"))
 
 
 def check_dob_in_id(prod: DataFrame) -> DataFrame:
+    """Identity numbers whose characters 5-12 differ from the birth date (yyyyMMdd)."""
     embedded_dob = embedded("id_num", 5, 8)
     return prod.filter(
         F.col("id_num").isNotNull() & F.col("dob").isNotNull() & (embedded_dob != F.date_format("dob", "yyyyMMdd"))
@@ -37,6 +40,7 @@ def check_dob_in_id(prod: DataFrame) -> DataFrame:
 
 
 def check_dob_in_employee_id(prod: DataFrame) -> DataFrame:
+    """Employee IDs whose characters 1-8 differ from the birth date (yyyyMMdd)."""
     embedded_dob = embedded("employee_id", 1, 8)
     return prod.filter(
         F.col("employee_id").isNotNull()
@@ -46,6 +50,7 @@ def check_dob_in_employee_id(prod: DataFrame) -> DataFrame:
 
 
 def check_start_in_employee_id(prod: DataFrame) -> DataFrame:
+    """Employee IDs whose characters 9-14 differ from the start month (yyyyMM)."""
     embedded_start = embedded("employee_id", 9, 6)
     return prod.filter(
         F.col("employee_id").isNotNull()
@@ -55,6 +60,7 @@ def check_start_in_employee_id(prod: DataFrame) -> DataFrame:
 
 
 def check_start_age(prod: DataFrame) -> DataFrame:
+    """Records whose completed years at start are below 18 or above 45."""
     age = completed_years("dob", "start_date")
     return (
         prod.filter(F.col("dob").isNotNull() & F.col("start_date").isNotNull())
@@ -64,6 +70,7 @@ def check_start_age(prod: DataFrame) -> DataFrame:
 
 
 def check_start_day(prod: DataFrame) -> DataFrame:
+    """Start dates after the first day of their month, with the day."""
     return prod.filter(F.col("start_date").isNotNull() & (F.dayofmonth("start_date") > 1)).select(
         "prod_id", "start_date", F.dayofmonth("start_date").alias("start_day")
     )
@@ -79,6 +86,7 @@ def check_salary_band(prod: DataFrame) -> DataFrame:
 
 
 def check_phone_length(prod: DataFrame) -> DataFrame:
+    """Phone numbers (non-NULL) shorter than 10 or longer than 12 bytes, with the length."""
     length = byte_length("phone_number")
     return prod.filter(
         F.col("phone_number").isNotNull() & ~length.between(PHONE_MIN_LENGTH, PHONE_MAX_LENGTH)

@@ -90,18 +90,22 @@ def load_raw_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row numbered within its group of copies, to expose repeated deliveries."""
     return dedup.mark_duplicates(read_raw(spark, data_dir))
 
 
 def build_production_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate, standardize, type and number the raw records; store the production table."""
     return _production(spark, data_dir, "production", store_table=True)[2]
 
 
 def build_exception_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sixteen rules over production in one pass; store one log row per record and failed rule."""
     return _prod_and_log(spark, data_dir, "exception-log")[1]
 
 
 def rule_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every production record with the inputs the rules test: repeat counts, start age, day and pay band."""
     return rules.rule_features(_prod(spark, data_dir, "features"))
 
 
@@ -132,6 +136,7 @@ clean_email = _value_cleaning("email")
 
 
 def preview_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry run of the seven cleaners side by side for every deduplicated record."""
     return clean.preview_cleaning(_deduplicated(spark, data_dir))
 
 
@@ -139,50 +144,62 @@ def preview_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surplus copies among raw rows identical in all profile columns."""
     return dedup.profile_duplicate_rows(read_raw(spark, data_dir))
 
 
 def profile_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows and exact distinct identity numbers and employee IDs."""
     return profile.profile_key_counts(read_raw(spark, data_dir))
 
 
 def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing (NULL or blank) values per profile column of the raw table."""
     return profile.profile_missing(read_raw(spark, data_dir))
 
 
 def profile_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest raw birth date and start date (as text) and pay."""
     return profile.profile_ranges(read_raw(spark, data_dir))
 
 
 def profile_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw spellings of the branch, gender and pay-group codes."""
     return profile.profile_distinct_values(read_raw(spark, data_dir))
 
 
 def profile_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated records per raw gender spelling, most frequent first."""
     return profile.profile_value_counts(_deduplicated(spark, data_dir))
 
 
 def profile_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identity numbers and employee IDs carried by more than one deduplicated record."""
     return profile.profile_duplicate_keys(_deduplicated(spark, data_dir))
 
 
 def profile_bad_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names containing anything other than ASCII letters and spaces."""
     return profile.profile_bad_characters(_deduplicated(spark, data_dir))
 
 
 def profile_blank_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone numbers that are exactly the empty string before cleaning."""
     return profile.profile_blank_values(_deduplicated(spark, data_dir))
 
 
 def profile_value_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned phone number with its byte length."""
     return profile.profile_value_lengths(_deduplicated(spark, data_dir))
 
 
 def profile_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take-home pay outside the 8 to 12 million policy range."""
     return profile.profile_out_of_range(_deduplicated(spark, data_dir))
 
 
 def profile_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of production records."""
     return profile.profile_row_count(_prod(spark, data_dir, "row-count"))
 
 
@@ -192,18 +209,22 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
 
 
 def monthly_extract_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per monthly extract: rows, surplus copies, late arrivals and missing contact fields."""
     return extracts.monthly_extract_quality(read_extracts(spark, data_dir))
 
 
 def approx_profile_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and sketch estimates of distinct identity numbers, employee IDs and emails."""
     return approx.approx_profile_key_counts(read_raw(spark, data_dir))
 
 
 def approx_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate take-home pay quantiles of production, to review the pay bands."""
     return approx.approx_pay_quantiles(_prod(spark, data_dir, "pay-quantiles"))
 
 
 def approx_top_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email addresses held by at least 1% of the records (shared mailboxes), with counts."""
     return approx.approx_top_emails(_prod(spark, data_dir, "top-emails"))
 
 
@@ -265,42 +286,52 @@ rule_missing_phone = _rule("VR016", "rule_missing_phone")
 
 
 def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags per rule and error type, most common first."""
     return reports.issue_summary(_prod_and_log(spark, data_dir, "issue-summary")[1])
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A review sample of at most 100 flags, balanced across rules."""
     return reports.balanced_sample(_prod_and_log(spark, data_dir, "sample")[1])
 
 
 def issues_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags per severity, HIGH first."""
     return reports.issues_by_severity(_prod_and_log(spark, data_dir, "severity")[1])
 
 
 def issues_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags per issue category, most common first."""
     return reports.issues_by_category(_prod_and_log(spark, data_dir, "category")[1])
 
 
 def passed_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Production records split into passed and requiring review."""
     return reports.passed_vs_review(*_prod_and_log(spark, data_dir, "passed-vs-review"))
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagged records to review first, most severe flags first."""
     return reports.review_queue(_prod_and_log(spark, data_dir, "review-queue")[1])
 
 
 def record_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every production record labelled PASSED or REVIEW."""
     return reports.record_status(*_prod_and_log(spark, data_dir, "record-status"))
 
 
 def record_issue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per flagged record: failed rules, flag count and worst severity."""
     return reports.record_issue_profile(_prod_and_log(spark, data_dir, "issue-profile")[1])
 
 
 def duplicate_email_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email addresses shared by several records, with cluster size and extent."""
     return reports.duplicate_email_clusters(_prod(spark, data_dir, "email-clusters"))
 
 
 def branch_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per branch: records, flagged records and pass rate, worst first."""
     return reports.branch_quality_scorecard(*_prod_and_log(spark, data_dir, "branch-scorecard"))
 
 
@@ -308,35 +339,43 @@ def branch_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof that production holds the raw rows minus the removed copies."""
     _, raw, prod = _production(spark, data_dir, "reconcile-counts")
     return reconcile.reconcile_row_counts(raw, prod)
 
 
 def reconcile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof that every repeated identity number, employee ID and email is logged."""
     return reconcile.reconcile_duplicates(*_prod_and_log(spark, data_dir, "reconcile-duplicates"))
 
 
 def verify_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof that standardized columns hold only expected values or NULL."""
     return reconcile.verify_cleaning(_prod(spark, data_dir, "verify-cleaning"))
 
 
 def reconcile_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof, rule by rule, that the log flags exactly the records each rule selects."""
     return reconcile.reconcile_rules(*_prod_and_log(spark, data_dir, "reconcile-rules"))
 
 
 def verify_cross_field(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of every birth-date mismatch in identity numbers, and whether it was logged."""
     return reconcile.verify_cross_field(*_prod_and_log(spark, data_dir, "verify-cross-field"))
 
 
 def verify_salary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pay-band disagreement and whether a salary flag covers it."""
     return reconcile.verify_salary(*_prod_and_log(spark, data_dir, "verify-salary"))
 
 
 def verify_traceability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof that every log row traces to a production record and a catalogued rule."""
     return reconcile.verify_traceability(*_prod_and_log(spark, data_dir, "verify-traceability"))
 
 
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof that a stored issue summary agrees with a fresh count of the log."""
     run_dir, _, prod = _production(spark, data_dir, "reconcile-summary")
     log = audit.build_exception_log(prod, RUN_TIME, run_dir)
     stored = store(reports.issue_summary(log), f"{run_dir}/issue_summary")
@@ -347,6 +386,7 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remediation_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags grouped by error type, field, severity and responsible team."""
     log = _prod_and_log(spark, data_dir, "workload")[1]
     return remediate.remediation_workload(log, _owners(spark, data_dir))
 
@@ -370,6 +410,7 @@ def _remediation(spark: SparkSession, data_dir: str, label: str):
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners' corrections applied without renumbering; rejected answers stored with reasons."""
     run_dir, _, prod = _production(spark, data_dir, "apply-corrections", store_table=True)
     corrected, rejected = remediate.apply_corrections(prod, _responses(spark, data_dir))
     store(rejected, f"{run_dir}/rejected_answers")
@@ -377,20 +418,24 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sixteen rules again over the whole corrected production table."""
     return _remediation(spark, data_dir, "revalidate")[4]
 
 
 def remediation_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule: flags resolved, persisting and introduced by the corrections."""
     _, log, _, _, second = _remediation(spark, data_dir, "remediation-cycle")
     return remediate.compare_runs(log, second)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pass rate after remediation against the 99.00% target."""
     _, _, corrected, _, second = _remediation(spark, data_dir, "quality-gate")
     return remediate.quality_gate(corrected, second)
 
 
 def publish_validated_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected records that fail no rule after revalidation; stored as the reporting dataset."""
     run_dir = new_run_dir(spark, "validated")
     raw = read_raw(spark, data_dir)
     prod = audit.build_production_table(raw, run_dir)
@@ -399,11 +444,13 @@ def publish_validated_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owner_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: flags owned and how its answers stand."""
     log = _prod_and_log(spark, data_dir, "owner-backlog")[1]
     return remediate.owner_backlog(log, _responses(spark, data_dir), _owners(spark, data_dir))
 
 
 def correct_and_revalidate_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality after each month of answers, replaying the correct-and-revalidate loop."""
     prod = _production(spark, data_dir, "rounds", store_table=True)[2]
     return rounds.replay_rounds(prod, _responses(spark, data_dir))
 
