@@ -28,7 +28,13 @@ from pyspark.sql import functions as F
 from dqaudit.functions.collation import ci
 from dqaudit.operators import remediate
 from dqaudit.operators.extracts import utc_month
-from dqaudit.operators.rules import REPEAT_KEYS, row_rule_failures, rule_features, with_row_features
+from dqaudit.operators.rules import (
+    BROADCAST_KEY_BYTES,
+    REPEAT_KEYS,
+    row_rule_failures,
+    rule_features,
+    with_row_features,
+)
 
 _KEYS = [k for k, _ in REPEAT_KEYS]
 
@@ -107,12 +113,10 @@ def replay_rounds(prod: DataFrame, responses: DataFrame) -> DataFrame:
     )
     versions = with_row_features(versions).select("round", "prod_id", *_KEYS, row_rule_failures().alias("n_row"))
 
-    # Repeat counts of the original table, per kind and collated key.
-    counts = (
-        _stack_keys(prod, [])
-        .groupBy("kind", ci("value").alias("k"))
-        .agg(F.count(F.lit(1)).alias("n0"))
-    )
+    # Repeat counts of the original table: records per exact spelling (a hash
+    # aggregate), then per kind and collated key over the distinct spellings.
+    spellings = _stack_keys(prod, []).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_n"))
+    counts = spellings.groupBy("kind", ci("value").alias("k")).agg(F.sum("_n").alias("n0"))
     # Per round, how versions change each key's holders (+1 gained, -1 lost).
     gained = _stack_keys(versions, ["round", "prod_id"]).withColumn("w", F.lit(1))
     lost = _stack_keys(touched.join(prod.select("prod_id", *_KEYS), "prod_id"), ["round", "prod_id"]).withColumn(
@@ -148,10 +152,22 @@ def replay_rounds(prod: DataFrame, responses: DataFrame) -> DataFrame:
         "round", "prod_id", (F.col("n_row") + F.coalesce("dups", F.lit(0))).alias("flags_r")
     )
 
-    # Untouched records holding a flipped key: their repeat flags for that round.
-    base_keys = _stack_keys(base, ["prod_id"]).withColumn("k", ci("value"))
+    # Untouched records holding a flipped key: their repeat flags for that round. The
+    # flipped classes are resolved to the exact spellings present in production (a
+    # join of two aggregated tables), so records are probed on binary equality, which
+    # broadcasts once measured: no record-level shuffle on a collated key, where a
+    # shared mailbox would land in one task.
+    flipped_spellings = (
+        spellings.withColumn("k", ci("value"))
+        .join(flipped, ["kind", "k"])
+        .select("round", "kind", "value", "dup_r")
+        .checkpoint(eager=True)
+    )
+    size = flipped_spellings.agg(F.coalesce(F.sum(F.octet_length("value") + 48), F.lit(0))).first()[0]
+    probe = F.broadcast(flipped_spellings) if size <= BROADCAST_KEY_BYTES else flipped_spellings
+    base_keys = _stack_keys(base, ["prod_id"])
     dirty = (
-        base_keys.join(flipped, ["kind", "k"])
+        base_keys.join(probe, ["kind", "value"])
         .join(touched, ["round", "prod_id"], "left_anti")
         .groupBy("round", "prod_id")
         .agg(*[F.max(F.when(F.col("kind") == k, F.col("dup_r"))).alias(f"f_{k}") for k in _KEYS])
