@@ -113,3 +113,22 @@ def test_empty_input_summary(spark, scratch):
         "records_with_issues": "0", "records_passed_validation": "0", "total_issue_flags": "0",
         "validation_pass_rate": None,
     }
+
+
+def test_shared_mailbox_on_a_third_of_records(spark, scratch):
+    rows = [
+        record(name=f"P{i}", id_num=f"3201199004{i:06d}", employee_id=f"19900425201503{i:04d}",
+               email="HR.Shared@example.org" if i % 3 == 0 else f"p{i}@example.org")
+        for i in range(600)
+    ]
+    rows += [record(name="Q", id_num="3201199004999999", employee_id="199004252015039999", email="hr.shared@EXAMPLE.org ")]
+    prod = build_production_table(raw_rows(spark, rows).repartition(9), scratch)
+    features = rule_features(prod)
+    counts = {r["email"]: r["email_count"] for r in features.select("email", "email_count").distinct().collect()}
+    assert counts["HR.Shared@example.org"] == 201
+    # Cleaning trims the trailing space before counting, so this spelling joins the same class.
+    assert counts["hr.shared@EXAMPLE.org"] == 201
+    log = exception_log(features, RUN)
+    assert log.filter(F.col("rule_id") == "VR013").count() == 201
+    plan = log._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
