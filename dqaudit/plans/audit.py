@@ -20,6 +20,7 @@ from dqaudit.operators.rules import exception_log, rule_features
 from dqaudit.schema import EXTRACT_SCHEMA, PROFILE_COLUMNS
 from dqaudit.sources.storage import store
 from dqaudit.sources.tables import export_csv, load_raw_csv
+from dqaudit.sources.versions import commit, committed, new_attempt
 
 
 def build_production_table(raw: DataFrame, out_dir: str, store_table: bool = True) -> DataFrame:
@@ -51,27 +52,39 @@ VALIDATION_SUMMARY_VIEW = "validation_summary"
 ISSUE_SUMMARY_VIEW = "issue_summary"
 
 
-def run_audit(spark: SparkSession, raw: DataFrame, output_dir: str, run_time) -> DataFrame:
-    """The whole audit into ``output_dir``; returns the validation summary.
+AUDIT_KEY = "audit"
+
 
-    Stores ``production`` and ``exception_log``, publishes the validation and issue
-    summaries as temporary views, and exports the validation summary, issue summary
-    and a balanced exception sample as CSV (with header) under ``reports/``. Every
-    output path is replaced whole, so rerunning into the same location replaces it.
+def run_audit(spark: SparkSession, raw: DataFrame, output_dir: str, run_time) -> DataFrame:
+    """The whole audit into the output location ``output_dir``; returns the validation summary.
+
+    The run writes a new attempt folder under ``output_dir`` holding ``production``,
+    ``exception_log``, ``validation_summary``, ``issue_summary`` and CSV exports of the
+    validation summary, issue summary and a balanced exception sample (with header)
+    under ``reports/``, then commits it: a rerun into the same location replaces the
+    result whole (:func:`latest_audit` names the committed run) while earlier runs stay
+    on disk as audit history. Both summaries are published as temporary views.
     """
-    prod = build_production_table(raw, output_dir)
-    log = build_exception_log(prod, run_time, output_dir)
-    summary = store(reports.validation_summary(raw, prod, log), f"{output_dir}/validation_summary")
-    issues = store(reports.issue_summary(log), f"{output_dir}/issue_summary")
+    run = new_attempt(output_dir, AUDIT_KEY)
+    prod = build_production_table(raw, run)
+    log = build_exception_log(prod, run_time, run)
+    summary = store(reports.validation_summary(raw, prod, log), f"{run}/validation_summary")
+    issues = store(reports.issue_summary(log), f"{run}/issue_summary")
     summary.createOrReplaceTempView(VALIDATION_SUMMARY_VIEW)
     issues.createOrReplaceTempView(ISSUE_SUMMARY_VIEW)
-    export_csv(summary, f"{output_dir}/reports/validation_summary", single_file=True)
+    export_csv(summary, f"{run}/reports/validation_summary", single_file=True)
     export_csv(issues.orderBy(F.desc("total_records"), "rule_id", "error_type"),
-               f"{output_dir}/reports/issue_count_by_error_type", single_file=True)
-    export_csv(reports.balanced_sample(log), f"{output_dir}/reports/exception_log_sample", single_file=True)
+               f"{run}/reports/issue_count_by_error_type", single_file=True)
+    export_csv(reports.balanced_sample(log), f"{run}/reports/exception_log_sample", single_file=True)
+    commit(spark, output_dir, AUDIT_KEY, run)
     return summary
 
 
+def latest_audit(spark: SparkSession, output_dir: str) -> str | None:
+    """Folder of the last committed audit run in ``output_dir``."""
+    return committed(spark, output_dir).get(AUDIT_KEY)
+
+
 def run_audit_at(
     spark: SparkSession, input_path: str, output_dir: str, run_time=None, input_format: str = "parquet"
 ) -> DataFrame:

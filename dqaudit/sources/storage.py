@@ -37,10 +37,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (replacing it whole) and read it back.
+    """Write ``df`` as Parquet at the new path ``path`` and read it back.
 
     Reading back cuts the lineage: later jobs start from the stored files, so a lost
-    executor costs a re-read, not a re-run of the whole plan.
+    executor costs a re-read, not a re-run of the whole plan. An existing path is an
+    error: stored tables are never overwritten (see :mod:`dqaudit.sources.versions`
+    for replacing a result).
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -73,7 +73,8 @@ def export_csv(
     null_value: str = "\\N",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write a report as CSV with a header row, keeping blanks and spaces.
+    """Write a report as CSV with a header row at the new path ``path``, keeping blanks
+    and spaces (NULL is written as ``null_value``).
 
     ``single_file`` gathers the rows into one file; use it only for reports whose
     size is bounded (summaries, samples), never for record-level tables.
@@ -84,7 +85,7 @@ def export_csv(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     (
-        writer.mode("overwrite")
+        writer.mode("errorifexists")
         .option("header", True)
         .option("nullValue", null_value)
         .option("ignoreLeadingWhiteSpace", False)

@@ -8,10 +8,10 @@ the file sink commits each batch's output once, so no row is lost or written twi
 * :func:`load_extracts` appends every landed row to a staging table, late rows
   included (there is no watermark: a row is never too late to be loaded).
 * :func:`maintain_issue_summary` keeps the issue summary current: each micro-batch
-  is appended to the staging table under its batch id (rewriting a batch replaces
-  it, so a replayed batch is not counted twice) and the summary is rebuilt from the
-  whole staging table, so copies that arrive in later extracts are removed exactly
-  as in a batch run and never add flags.
+  is committed to the staging table under its batch id (a replayed batch is not
+  added twice) and the summary is rebuilt from the whole staging table, so copies
+  that arrive in later extracts are removed exactly as in a batch run and never add
+  flags.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from dqaudit.operators.production import clean_records
 from dqaudit.operators.rules import exception_log, rule_features
 from dqaudit.plans import audit
 from dqaudit.schema import EXTRACT_SCHEMA, PRODUCTION_COLUMNS, PROFILE_COLUMNS
-from dqaudit.sources.storage import store
+from dqaudit.sources.versions import commit, committed, new_attempt, write_committed
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -58,35 +58,39 @@ def load_extracts(
     return spark.read.schema(EXTRACT_SCHEMA).parquet(staging_dir)
 
 
-def _rebuild(batch: DataFrame, batch_id: int, work_dir: str, run_time, keep_log: bool) -> str:
-    """Append a micro-batch to the staging table and rebuild the issue summary (and,
-    with ``keep_log``, production and the log) from the whole table into the batch's
-    own folder; then point ``latest`` at it. Earlier folders stay intact for readers
-    still using them.
+def _rebuild(batch: DataFrame, batch_id: int, work_dir: str, run_time, keep_log: bool) -> None:
+    """Add a micro-batch to the staging table and rebuild the issue summary (and, with
+    ``keep_log``, production and the log) from the whole table.
+
+    The batch is written to a fresh attempt folder and committed under its batch id;
+    a replayed batch that was already committed is not added again. The rebuilt
+    results go to a new attempt folder committed as ``latest``, so readers always see
+    a complete result and earlier results stay intact.
 
     The summary alone needs no record numbers, so without ``keep_log`` the flags are
     counted on the deduplicated, typed records directly: no sort and no stored
     production table per batch.
     """
     spark = batch.sparkSession
-    staging_dir = f"{work_dir}/staging"
-    batch.write.mode("overwrite").parquet(f"{staging_dir}/batch_id={batch_id}")
-    rows = spark.read.parquet(staging_dir).select(*PROFILE_COLUMNS)
-    run_dir = f"{work_dir}/runs/batch_id={batch_id}"
+    staging = f"{work_dir}/staging"
+    key = f"batch={batch_id:012d}"
+    if key not in committed(spark, staging, latest=False):
+        write_committed(batch, staging, key)
+    paths = sorted(set(committed(spark, staging, latest=False).values()))
+    rows = spark.read.schema(EXTRACT_SCHEMA).parquet(*paths).select(*PROFILE_COLUMNS)
+    run = new_attempt(work_dir, "results")
     if keep_log:
-        prod = audit.build_production_table(rows, run_dir)
-        log = audit.build_exception_log(prod, run_time, run_dir)
+        prod = audit.build_production_table(rows, run)
+        log = audit.build_exception_log(prod, run_time, run)
     else:
         records = clean_records(rows).withColumn("prod_id", F.monotonically_increasing_id())
         log = exception_log(rule_features(records.select(*PRODUCTION_COLUMNS)), run_time)
-    reports.issue_summary(log).write.mode("overwrite").parquet(f"{run_dir}/issue_summary")
-    store(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{work_dir}/latest")
-    return run_dir
+    reports.issue_summary(log).write.mode("errorifexists").parquet(f"{run}/issue_summary")
+    commit(spark, work_dir, "latest", run)
 
 
 def _latest_run(spark: SparkSession, work_dir: str) -> str:
-    latest = spark.read.parquet(f"{work_dir}/latest").first()[0]
-    return f"{work_dir}/runs/batch_id={latest}"
+    return committed(spark, work_dir)["latest"]
 
 
 def maintain_issue_summary(

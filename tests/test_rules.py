@@ -1,3 +1,5 @@
+import uuid
+
 from pyspark.sql import functions as F
 
 from dqaudit.operators.rules import exception_log, rule_features
@@ -9,7 +11,7 @@ RUN = "2025-01-01 00:00:00"
 
 
 def flags_for(spark, scratch, rows):
-    prod = build_production_table(raw_rows(spark, rows), scratch)
+    prod = build_production_table(raw_rows(spark, rows), f"{scratch}/{uuid.uuid4().hex}")
     log = exception_log(rule_features(prod), RUN)
     out = {}
     for r in log.join(prod.select("prod_id", "name"), "prod_id").collect():

@@ -19,3 +19,42 @@ def test_staging_store_round_trip(spark, tiny_dir, scratch):
     back = store(raw, f"{scratch}/staging")
     assert back.schema == raw.schema
     assert raw.exceptAll(back).count() == 0 and back.exceptAll(raw).count() == 0
+
+
+def test_store_never_overwrites(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    df = spark.range(3)
+    store(df, f"{scratch}/t")
+    with pytest.raises(AnalysisException):
+        store(df, f"{scratch}/t")
+
+
+def test_rerun_into_same_location_replaces_result_and_keeps_history(spark, tiny_dir, scratch):
+    from dqaudit.plans.audit import latest_audit, run_audit_at
+
+    src = f"{tiny_dir}/employee_profile.parquet"
+    first = {r["metric"]: r["value"] for r in run_audit_at(spark, src, f"{scratch}/audit", "2025-01-01 00:00:00").collect()}
+    path1 = latest_audit(spark, f"{scratch}/audit")
+    second = run_audit_at(spark, src, f"{scratch}/audit", "2025-02-01 00:00:00")
+    path2 = latest_audit(spark, f"{scratch}/audit")
+    assert path1 != path2
+    assert {r["metric"]: r["value"] for r in second.collect()} == first
+    log = spark.read.parquet(f"{path2}/exception_log")
+    assert {str(r[0]) for r in log.select("logged_at").distinct().collect()} == {"2025-02-01 00:00:00"}
+    assert spark.read.parquet(f"{path1}/exception_log").count() == log.count()
+    header = spark.read.text(f"{path2}/reports/validation_summary").first()[0]
+    assert header == "metric,value"
+
+
+def test_commit_markers(spark, scratch):
+    from dqaudit.sources.versions import commit, committed
+
+    base = f"{scratch}/versions"
+    assert committed(spark, base) == {}
+    commit(spark, base, "2024-01", "/a")
+    commit(spark, base, ["2024-02", "2024-03"], "/b")
+    commit(spark, base, "2024-01", "/c")
+    assert committed(spark, base, latest=False) == {"2024-01": "/a", "2024-02": "/b", "2024-03": "/b"}
+    assert committed(spark, base)["2024-01"] == "/c"
