@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from dqaudit.functions.collation import ci
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps a 5% error
-# bound at five standard deviations.
-DISTINCT_RSD = 0.01
+# Relative standard deviation asked of the distinct-count sketches. 0.015 gives 8192
+# registers (a standard error of about 1.22%), so a 5% error bound sits at about four
+# standard errors, at half the sketch size (and merge cost) of 1%.
+DISTINCT_RSD = 0.015
 
 # Pay quantiles reviewed against the salary bands.
 PAY_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
