@@ -404,9 +404,8 @@ def correction_request(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _remediation(spark: SparkSession, data_dir: str, label: str):
     run_dir, _, prod = _production(spark, data_dir, label, store_table=True)
-    log = audit.build_exception_log(prod, RUN_TIME, run_dir)
     corrected, rejected, second = audit.remediation_run(prod, _responses(spark, data_dir), RUN_TIME, run_dir)
-    return prod, log, corrected, rejected, second
+    return prod, corrected, rejected, second
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,18 +418,18 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen rules again over the whole corrected production table."""
-    return _remediation(spark, data_dir, "revalidate")[4]
+    return _remediation(spark, data_dir, "revalidate")[3]
 
 
 def remediation_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule: flags resolved, persisting and introduced by the corrections."""
-    _, log, _, _, second = _remediation(spark, data_dir, "remediation-cycle")
-    return remediate.compare_runs(log, second)
+    prod, _, _, second = _remediation(spark, data_dir, "remediation-cycle")
+    return remediate.compare_runs(audit.build_exception_log(prod, RUN_TIME), second)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pass rate after remediation against the 99.00% target."""
-    _, _, corrected, _, second = _remediation(spark, data_dir, "quality-gate")
+    _, corrected, _, second = _remediation(spark, data_dir, "quality-gate")
     return remediate.quality_gate(corrected, second)
 
 
