@@ -9,3 +9,25 @@ from tests.reference import compare
 def test_job_matches_reference_sql(spark, tiny_dir, name):
     got, want = compare(getattr(jobs, name)(spark, tiny_dir), tiny_dir, name)
     assert got == want
+
+
+ODD_ROW_JOBS = [
+    "build_production_table",
+    "build_exception_log",
+    "audit_full_run",
+    "mark_duplicates",
+    "apply_corrections",
+    "correct_and_revalidate_rounds",
+    "merge_monthly_extracts",
+]
+
+
+@pytest.mark.parametrize("name", ODD_ROW_JOBS)
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    got, want = compare(getattr(jobs, name)(spark, odd), odd, name)
+    assert got == want
