@@ -27,18 +27,21 @@ def finalize_types(stg: DataFrame) -> DataFrame:
 
 
 def rejected_dates(stg: DataFrame) -> DataFrame:
-    """Cleaned date values that do not convert (``column``, ``value``, ``records``)."""
+    """Cleaned date values that do not convert (``field``, ``value``, ``records``).
+
+    A cleaned date that is not a real ``yyyy-M-d`` day becomes NULL in production while
+    its record stays; this lists those values so their source can be fixed."""
     stacked = stg.select(
         F.explode(
             F.array(
-                F.struct(F.lit("dob").alias("column"), F.col("dob").alias("value")),
-                F.struct(F.lit("start_date").alias("column"), F.col("start_date").alias("value")),
+                F.struct(F.lit("dob").alias("field"), F.col("dob").alias("value")),
+                F.struct(F.lit("start_date").alias("field"), F.col("start_date").alias("value")),
             )
         ).alias("_d")
     ).select("_d.*")
     return (
         stacked.filter(F.col("value").isNotNull() & cleaners.to_audit_date("value").isNull())
-        .groupBy("column", "value")
+        .groupBy("field", "value")
         .agg(F.count(F.lit(1)).alias("records"))
     )
 

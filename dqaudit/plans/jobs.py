@@ -140,6 +140,12 @@ def preview_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.preview_cleaning(_deduplicated(spark, data_dir))
 
 
+def rejected_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned birth and start dates of the deduplicated records that are not a real
+    day, with how many records carry each value (they become NULL in production)."""
+    return clean.rejected_dates(clean.standardize(_deduplicated(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- profiling
 
 
@@ -416,6 +422,13 @@ def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(corrected, f"{run_dir}/production_corrected")
 
 
+def rejected_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners' answers that cannot be applied, one row per answer and target record,
+    with the reason: unknown record, unknown field, bad value or conflict."""
+    prod = _prod(spark, data_dir, "rejected-answers")
+    return remediate.judge_answers(prod, _responses(spark, data_dir))[1]
+
+
 def revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sixteen rules again over the whole corrected production table."""
     return _remediation(spark, data_dir, "revalidate")[3]

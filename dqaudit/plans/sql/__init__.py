@@ -71,6 +71,7 @@ def reference_names() -> list[str]:
 # Jobs that read the corrected table and its second log.
 _REMEDIATION = {
     "apply_corrections",
+    "rejected_answers",
     "revalidate",
     "remediation_cycle",
     "quality_gate",

@@ -1,0 +1,25 @@
+-- Every applicable answer against each record it targets; answers that match no record
+-- keep one row with a NULL prod_id.
+, answer_judged AS (
+    SELECT a.response_id, p.prod_id, a.field, a.value,
+        CASE
+            WHEN p.prod_id IS NULL THEN 'unknown record'
+            WHEN a.field NOT IN ('id_num', 'employee_id', 'name', 'branch_id', 'dob', 'phone_number', 'age', 'start_date', 'gender', 'group_sal', 'thp', 'email', 'last_update') THEN 'unknown field'
+            WHEN a.typed_field AND a.value IS NULL THEN 'bad value'
+        END AS reason
+    FROM answer_values AS a LEFT JOIN prod AS p ON a.a_employee_id = p.employee_id AND a.a_id_num = p.id_num
+),
+answer_spread AS (
+    SELECT prod_id, field, count(DISTINCT coalesce('v:' || value, 'null')) AS n_values
+    FROM answer_judged WHERE reason IS NULL GROUP BY prod_id, field
+),
+answer_rejected AS (
+    SELECT response_id, prod_id, reason FROM answer_judged WHERE reason IS NOT NULL
+    UNION ALL
+    SELECT j.response_id, j.prod_id, 'conflict' AS reason
+    FROM answer_judged AS j JOIN answer_spread AS s ON j.prod_id = s.prod_id AND j.field = s.field
+    WHERE j.reason IS NULL AND s.n_values > 1
+)
+SELECT r.*, x.prod_id, x.reason
+FROM answer_rejected AS x JOIN correction_response AS r ON r.response_id = x.response_id
+ORDER BY r.response_id, x.prod_id

@@ -1,0 +1,10 @@
+SELECT field, value, count(*) AS records
+FROM (
+    SELECT 'dob' AS field, dob AS value FROM cleaned
+    UNION ALL
+    SELECT 'start_date' AS field, start_date AS value FROM cleaned
+)
+WHERE value IS NOT NULL
+  AND (NOT regexp_matches(value, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') OR try_cast(value AS DATE) IS NULL)
+GROUP BY field, value
+ORDER BY field, value

@@ -17,6 +17,8 @@ ODD_ROW_JOBS = [
     "audit_full_run",
     "mark_duplicates",
     "apply_corrections",
+    "rejected_answers",
+    "rejected_dates",
     "correct_and_revalidate_rounds",
     "merge_monthly_extracts",
 ]
