@@ -70,3 +70,24 @@ def test_cleaners_stay_in_codegen(spark):
     plan = df.select(*[fn("x") for fn in cleaners.CLEANERS.values()])._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_rejected_dates_counts_unconvertible_values_per_record(spark):
+    from dqaudit.operators import clean, dedup
+    from tests.helpers import raw_rows, record
+
+    rows = [
+        record(name="A", dob="05/04/90"),                         # two-digit year: no layout matches
+        record(name="a", dob="05/04/90"),                         # copy of A ignoring case: counted once
+        record(name="B", dob="05/04/90", start_date="31-02-2015"),  # no such day
+        record(name="C", dob="1990/4/25", start_date="Apr 5, 2018"),  # one-digit day with a month name
+        record(name="D", dob=None, start_date=""),                # NULL is not rejected; blank is
+        record(name="E"),                                         # valid dates
+    ]
+    got = clean.rejected_dates(clean.standardize(dedup.remove_duplicates(raw_rows(spark, rows))))
+    assert sorted(map(tuple, got.collect())) == [
+        ("dob", "05/04/90", 2),
+        ("start_date", "", 1),
+        ("start_date", "31-02-2015", 1),
+        ("start_date", "Apr 5, 2018", 1),
+    ]
