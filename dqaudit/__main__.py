@@ -17,7 +17,7 @@ from dqaudit.plans.audit import run_audit_at
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="dqaudit", description="Run the data-quality audit.")
     parser.add_argument("--input", required=True, help="employee extract: a Parquet table or a CSV file/folder")
-    parser.add_argument("--output", required=True, help="output location of this run (replaced whole)")
+    parser.add_argument("--output", required=True, help="output location; each run writes a fresh attempt folder there and marks it current, earlier results stay intact")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--run-time", default=None, help="log stamp, yyyy-MM-dd HH:mm:ss (default: now)")
     args = parser.parse_args(argv)
