@@ -30,7 +30,9 @@ from dqaudit.operators import (
     rounds,
     rules,
 )
+from dqaudit.operators.production import clean_records
 from dqaudit.plans import audit
+from dqaudit.schema import PRODUCTION_COLUMNS
 from dqaudit.sources.storage import new_run_dir, store
 from dqaudit.sources.tables import (
     CORRECTION_RESPONSE,
@@ -68,6 +70,20 @@ def _prod_and_log(spark: SparkSession, data_dir: str, label: str) -> tuple[DataF
     return prod, audit.build_exception_log(prod, RUN_TIME, run_dir)
 
 
+def _unnumbered(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """Records and their exception log for jobs that only count records and flags.
+
+    No flag depends on record numbers, so the records are deduplicated, cleaned and
+    stored once without the global range sort that gap-free ``prod_id`` needs; each
+    record is tagged with a unique (not consecutive) id read off the stored files, so
+    every read of them in the job sees the same tags.
+    """
+    run_dir = new_run_dir(spark, label)
+    records = store(clean_records(read_raw(spark, data_dir)), f"{run_dir}/records")
+    tagged = records.withColumn("prod_id", F.monotonically_increasing_id()).select(*PRODUCTION_COLUMNS)
+    return tagged, rules.exception_log(rules.rule_features(tagged), RUN_TIME)
+
+
 def _deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.remove_duplicates(read_raw(spark, data_dir))
 
@@ -293,7 +309,7 @@ rule_missing_phone = _rule("VR016", "rule_missing_phone")
 
 def issue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags per rule and error type, most common first."""
-    return reports.issue_summary(_prod_and_log(spark, data_dir, "issue-summary")[1])
+    return reports.issue_summary(_unnumbered(spark, data_dir, "issue-summary")[1])
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,17 +319,17 @@ def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issues_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags per severity, HIGH first."""
-    return reports.issues_by_severity(_prod_and_log(spark, data_dir, "severity")[1])
+    return reports.issues_by_severity(_unnumbered(spark, data_dir, "severity")[1])
 
 
 def issues_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags per issue category, most common first."""
-    return reports.issues_by_category(_prod_and_log(spark, data_dir, "category")[1])
+    return reports.issues_by_category(_unnumbered(spark, data_dir, "category")[1])
 
 
 def passed_vs_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production records split into passed and requiring review."""
-    return reports.passed_vs_review(*_prod_and_log(spark, data_dir, "passed-vs-review"))
+    return reports.passed_vs_review(*_unnumbered(spark, data_dir, "passed-vs-review"))
 
 
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,7 +354,7 @@ def duplicate_email_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per branch: records, flagged records and pass rate, worst first."""
-    return reports.branch_quality_scorecard(*_prod_and_log(spark, data_dir, "branch-scorecard"))
+    return reports.branch_quality_scorecard(*_unnumbered(spark, data_dir, "branch-scorecard"))
 
 
 # ---------------------------------------------------------------- reconciliation
