@@ -70,18 +70,23 @@ def _prod_and_log(spark: SparkSession, data_dir: str, label: str) -> tuple[DataF
     return prod, audit.build_exception_log(prod, RUN_TIME, run_dir)
 
 
-def _unnumbered(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
-    """Records and their exception log for jobs that only count records and flags.
+def _records(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """Production records for jobs that never look at record numbers.
 
-    No flag depends on record numbers, so the records are deduplicated, cleaned and
-    stored once without the global range sort that gap-free ``prod_id`` needs; each
-    record is tagged with a unique (not consecutive) id read off the stored files, so
-    every read of them in the job sees the same tags.
+    The records are deduplicated, cleaned and stored once without the global range
+    sort that gap-free ``prod_id`` needs; each record is tagged with a unique (not
+    consecutive) id read off the stored files, so every read in the job sees the same
+    tags.
     """
-    run_dir = new_run_dir(spark, label)
-    records = store(clean_records(read_raw(spark, data_dir)), f"{run_dir}/records")
-    tagged = records.withColumn("prod_id", F.monotonically_increasing_id()).select(*PRODUCTION_COLUMNS)
-    return tagged, rules.exception_log(rules.rule_features(tagged), RUN_TIME)
+    stored = store(clean_records(read_raw(spark, data_dir)), f"{new_run_dir(spark, label)}/records")
+    return stored.withColumn("prod_id", F.monotonically_increasing_id()).select(*PRODUCTION_COLUMNS)
+
+
+def _unnumbered(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`_records` and their exception log, for jobs that only count records and
+    flags (no flag depends on record numbers)."""
+    records = _records(spark, data_dir, label)
+    return records, rules.exception_log(rules.rule_features(records), RUN_TIME)
 
 
 def _deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +227,7 @@ def profile_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of production records."""
-    return profile.profile_row_count(_prod(spark, data_dir, "row-count"))
+    return profile.profile_row_count(clean_records(read_raw(spark, data_dir)))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
@@ -242,12 +247,12 @@ def approx_profile_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate take-home pay quantiles of production, to review the pay bands."""
-    return approx.approx_pay_quantiles(_prod(spark, data_dir, "pay-quantiles"))
+    return approx.approx_pay_quantiles(clean_records(read_raw(spark, data_dir)))
 
 
 def approx_top_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email addresses held by at least 1% of the records (shared mailboxes), with counts."""
-    return approx.approx_top_emails(_prod(spark, data_dir, "top-emails"))
+    return approx.approx_top_emails(_records(spark, data_dir, "top-emails"))
 
 
 # ---------------------------------------------------------------- checks
@@ -409,7 +414,7 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remediation_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flags grouped by error type, field, severity and responsible team."""
-    log = _prod_and_log(spark, data_dir, "workload")[1]
+    log = _unnumbered(spark, data_dir, "workload")[1]
     return remediate.remediation_workload(log, _owners(spark, data_dir))
 
 
@@ -473,7 +478,7 @@ def publish_validated_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def owner_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team: flags owned and how its answers stand."""
-    log = _prod_and_log(spark, data_dir, "owner-backlog")[1]
+    log = _unnumbered(spark, data_dir, "owner-backlog")[1]
     return remediate.owner_backlog(log, _responses(spark, data_dir), _owners(spark, data_dir))
 
 
