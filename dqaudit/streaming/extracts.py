@@ -24,6 +24,7 @@ from dqaudit.operators.production import clean_records
 from dqaudit.operators.rules import exception_log, rule_features
 from dqaudit.plans import audit
 from dqaudit.schema import EXTRACT_SCHEMA, PRODUCTION_COLUMNS, PROFILE_COLUMNS
+from dqaudit.sources.storage import store
 from dqaudit.sources.versions import commit, committed, new_attempt, write_committed
 
 
@@ -69,7 +70,8 @@ def _rebuild(batch: DataFrame, batch_id: int, work_dir: str, run_time, keep_log:
 
     The summary alone needs no record numbers, so without ``keep_log`` the flags are
     counted on the deduplicated, typed records directly: no sort and no stored
-    production table per batch.
+    production table per batch; the records are stored unsorted for the two passes
+    that read them.
     """
     spark = batch.sparkSession
     staging = f"{work_dir}/staging"
@@ -83,7 +85,8 @@ def _rebuild(batch: DataFrame, batch_id: int, work_dir: str, run_time, keep_log:
         prod = audit.build_production_table(rows, run)
         log = audit.build_exception_log(prod, run_time, run)
     else:
-        records = clean_records(rows).withColumn("prod_id", F.monotonically_increasing_id())
+        # Stored once: the repeated-key pass and the rule pass both read the records.
+        records = store(clean_records(rows), f"{run}/records").withColumn("prod_id", F.monotonically_increasing_id())
         log = exception_log(rule_features(records.select(*PRODUCTION_COLUMNS)), run_time)
     reports.issue_summary(log).write.mode("errorifexists").parquet(f"{run}/issue_summary")
     commit(spark, work_dir, "latest", run)
