@@ -1,0 +1,34 @@
+"""Connected components of a link table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dqaudit.sources.storage import new_run_dir, store
+
+
+def components(links: DataFrame) -> DataFrame:
+    """For each id in the link table (``a``, ``b``), the smallest id it is connected to.
+
+    Every round takes the smallest label among an id's neighbours and then follows labels
+    one step, so the rounds grow with the logarithm of the longest chain. Each round is a
+    stored table: a lost executor repeats one round at most. Returns ``id``, ``component``.
+    """
+    folder = new_run_dir(links.sparkSession, "components")
+    both = links.select("a", "b").union(links.select("b", "a")).distinct()
+    both = store(both, f"{folder}/links")
+    labels = store(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), f"{folder}/labels-0")
+    step = 0
+    while True:
+        step += 1
+        heard = both.join(labels, both.b == labels.id).select(F.col("a").alias("id"), "component")
+        lower = labels.unionByName(heard).groupBy("id").agg(F.min("component").alias("component"))
+        target = labels.select(F.col("id").alias("component"), F.col("component").alias("next"))
+        jumped = lower.join(target, "component").select("id", F.least("component", "next").alias("component"))
+        new = store(jumped, f"{folder}/labels-{step}")
+        # Labels only fall, so equal sums mean that none has changed.
+        total = F.sum(F.col("component").cast("decimal(38,0)"))
+        if new.agg(total).first() == labels.agg(total).first():
+            return new
+        labels = new

@@ -10,13 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqaudit.llm import repeats
+from dqaudit.llm import near_duplicates, repeats
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose five-word shingles agree to 85% and name the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(_documents(spark, data_dir), percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of 100 bytes and more that occurred earlier in the corpus."""
     cut = repeats.remove_repeats(_documents(spark, data_dir))

@@ -105,7 +105,8 @@ _TYPES = (pa.int32(), pa.int32(), pa.binary())
 
 
 def _by_document(kind: int, spots: np.ndarray, buckets: int) -> list[tuple]:
-    return [(kind, b, x) for b, x in by_bucket(spots["doc"] % buckets, spots)]
+    """Spots are few beside runs and strings, so an eighth of the buckets holds them."""
+    return [(kind, b, x) for b, x in by_bucket(spots["doc"] % max(8, buckets // 8), spots)]
 
 
 def _sample(buckets: int):
