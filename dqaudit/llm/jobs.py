@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqaudit.llm import near_duplicates, repeats
+from dqaudit.llm import bpe, near_duplicates, packing, quality, repeats, secrets, top_k, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,3 +33,40 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, by inner product, of every hundredth vector."""
+    return top_k.top_k(spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of at most 4,096 tokens."""
+    pieces = packing.pack_documents(_documents(spark, data_dir))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity; a quarter of the labels is held out to judge the scores by."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").filter(~held_out)
+    scores = toxicity.score_toxicity(_documents(spark, data_dir), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def encode_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary, decode it again and give digests of both."""
+    return bpe.id_digests(bpe.decode_documents(bpe.encode_documents(_documents(spark, data_dir))))
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document, evaluate each quality rule once and apply the current policy."""
+    entries = quality.ledger(quality.measure(_documents(spark, data_dir)))
+    return entries.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", (~quality.passes(1)).alias("base_failed"), quality.passes(2).alias("kept"), "failures"
+    )
+
+
+def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find credentials, keys and other secrets in every document."""
+    return secrets.scan_secrets(_documents(spark, data_dir))
