@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqaudit.llm import bpe, near_duplicates, packing, quality, repeats, secrets, top_k, toxicity
+from dqaudit.llm import bpe, main_text, near_duplicates, packing, pii, quality, repeats, secrets, top_k, toxicity
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,16 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find credentials, keys and other secrets in every document."""
     return secrets.scan_secrets(_documents(spark, data_dir))
+
+
+def find_document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find email and IP addresses, card and phone numbers and further identifiers in every document."""
+    found = pii.find_personal_data(_documents(spark, data_dir))
+    both = F.concat_ws(",", F.nullif("base", F.lit("")), F.nullif("further", F.lit("")))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), both.alias("spans"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    found = main_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

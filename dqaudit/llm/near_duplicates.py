@@ -147,11 +147,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     Takes ``doc_id`` and ``text``; further columns are not looked at. Returns per document
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` it is connected
     to, itself included. A text that is NULL, empty or without words has no shingles and
-    stands alone.
+    stands alone. Rows without a ``doc_id`` are left out.
     """
     spark = docs.sparkSession
     folder, buckets = new_run_dir(spark, "near-duplicates"), bucket_count(docs)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
     sketches = store(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_digest binary, signature binary"), f"{folder}/sketches")
     texts = sketches.filter("n_shingles > 0").groupBy("set_digest").agg(F.min(F.struct("doc_id", "signature")).alias("t"))
     texts = store(texts.select("set_digest", "t.doc_id", "t.signature"), f"{folder}/texts")
@@ -173,3 +173,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     named = store(texts.select("set_digest", "doc_id").join(groups, "doc_id", "left").select("set_digest", F.coalesce("component", "doc_id").alias("component")), f"{folder}/groups")
     found = join_small(sketches.select("doc_id", "n_shingles", "set_digest"), named, "set_digest", "left", "set_digest")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The rows without those that are near duplicates of a smaller ``doc_id``; all columns stay."""
+    groups = near_duplicate_groups(docs, percent)
+    surplus = store(groups.filter("doc_id <> component_id").select("doc_id"), new_run_dir(docs.sparkSession, "surplus"))
+    return join_small(docs, surplus, "doc_id", "left_anti").select(*docs.columns)

@@ -8,12 +8,13 @@ at the texts: :func:`ablation` answers from bit counts alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from dqaudit.llm.bytescan import SPACE, SubstringHash, blocks, mix, text_bytes, words
 
@@ -100,10 +101,10 @@ def _counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counts = _counts(*text_bytes(batch.column(1)))
-        yield pa.record_batch([batch.column(0), *(pa.array(c) for c in counts.T.copy())], names=["doc_id", *MEASURES])
+@F.arrow_udf(StructType([StructField(m, LongType()) for m in MEASURES]))
+def _measures(text: pa.Array) -> pa.Array:
+    counts = _counts(*text_bytes(text))
+    return pa.StructArray.from_arrays([pa.array(c) for c in counts.T.copy()], names=list(MEASURES))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -111,8 +112,16 @@ def measure(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text`` and doesn't look at further columns.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.mapInArrow(_measure, "doc_id long, " + ", ".join(f"{m} long" for m in MEASURES))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), _measures("text").alias("m")).select("doc_id", "m.*")
+
+
+def keep_good(docs: DataFrame, version: int) -> DataFrame:
+    """The rows whose text passes a policy, with all their columns as they were."""
+    rules = [F.expr(re.sub(r"\b(n_\w+|word_chars)\b", r"__measures.\1", rule)) for name, rule in RULES if name in POLICIES[version]]
+    measured = docs.withColumn("__measures", _measures("text"))
+    for fails in rules:
+        measured = measured.filter(~fails)
+    return measured.drop("__measures")
 
 
 def ledger(measured: DataFrame) -> DataFrame:

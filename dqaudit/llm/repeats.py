@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from dqaudit.llm.bytescan import SubstringHash, text_bytes
 from dqaudit.llm.exchange import bucket_count, by_bucket, join_small, unpack
@@ -224,10 +225,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text``; NULL and texts under ``LENGTH`` bytes have no repeats.
     Returns ``doc_id`` and ``spans``, pairs of little-endian 64-bit start and end offsets,
-    for the documents that have any. Further columns of ``docs`` are not looked at.
+    for the documents that have any. Further columns of ``docs`` are not looked at. Rows
+    without a ``doc_id`` have no place in the order and take no part.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.octet_length("text") >= LENGTH)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull())
     folder, buckets = new_run_dir(spark, "repeats"), bucket_count(docs)
     per_document = "doc_id long, spans binary, open binary"
     runs = texts.mapInArrow(_sample(buckets), _PACKED).groupBy("bucket").applyInArrow(_compare_runs(buckets), _PACKED)
@@ -279,3 +281,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "doc_id", F.encode("text", "UTF-8").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans")
     )
     return whole.unionByName(cut.mapInArrow(_cut, "doc_id long, kept binary, n_removed long, n_spans long"))
+
+
+@F.arrow_udf(StringType())
+def _keep_text(text: pa.Array, spans: pa.Array) -> pa.Array:
+    kept = []
+    for data, own in zip(text.cast(pa.binary()).to_pylist(), spans.to_pylist()):
+        edges = [0, *np.frombuffer(own, np.int64).tolist(), len(data)]
+        kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])).decode(errors="ignore"))
+    return pa.array(kept, pa.string())
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """The rows with repeated bytes cut out of ``text``; all other columns stay as they are.
+
+    A character that a cut leaves incomplete goes with it. NULL and unique texts don't change.
+    """
+    spans = repeated_spans(docs).withColumnRenamed("spans", "__spans")
+    joined = join_small(docs, spans, "doc_id", "left", "__spans").select(*docs.columns, "__spans")
+    cut = joined.filter("__spans IS NOT NULL").withColumn("text", _keep_text("text", "__spans"))
+    return joined.filter("__spans IS NULL").unionByName(cut).drop("__spans")
