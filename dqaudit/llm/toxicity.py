@@ -61,11 +61,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(terms, pa.string()), pa.array([half] * len(n), pa.int32()), pa.array([label] * len(n), pa.int32()), pa.array(n, pa.int64())], names=["term", "half", "label", "n"])
 
 
-def _lexicons(sample: DataFrame) -> dict[int, dict[str, float]]:
+def _lexicons(sample: DataFrame, folder: str) -> dict[int, dict[str, float]]:
     """The lexicon of each half (0 and 1) and of both (2): terms with their log odds."""
     sizes = {(r.half, r.label): r["count"] for r in sample.groupBy("half", "label").count().collect()}
     counted = sample.select("text", "half", "label").mapInArrow(_count_terms, "term string, half int, label int, n long")
     counts = counted.groupBy("term").agg(*(F.coalesce(F.sum(F.when((F.col("half") == h) & (F.col("label") == x), F.col("n"))), F.lit(0)).alias(f"n{h}{x}") for h in (0, 1) for x in (0, 1)))
+    counts = store(counts.filter(F.col("n01") + F.col("n11") >= _LEAST_SUPPORT), f"{folder}/terms")
     found = {}
     for part, halves in {0: (0,), 1: (1,), 2: (0, 1)}.items():
         toxic, clean = (sum((F.col(f"n{h}{x}") for h in halves), F.lit(0)) for x in (1, 0))
@@ -129,7 +130,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     sizes = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return docs.select("doc_id", F.lit(float(bool(sizes.get(1)))).alias("score"))
-    lexicons = _lexicons(sample)
+    lexicons = _lexicons(sample, folder)
     known = _features(sample, lexicons).join(F.broadcast(sample.select("doc_id", "label")), "doc_id")
     known = store(known.withColumn("calibrates", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(3)) == 0).coalesce(4), f"{folder}/features")
     trees = GBTClassifier(labelCol="label", maxIter=15, maxDepth=3, stepSize=0.3, minInstancesPerNode=5, seed=1).fit(known.filter("NOT calibrates"))
