@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import struct
 
 import numpy as np
 import regex
@@ -13,7 +14,8 @@ import regex
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Split pattern of the lower-case word vocabulary.
 _WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-_REMEMBERED = 400_000
+#: Words in one generation of an encoder's memory; it holds two, some 300 MB at most.
+_REMEMBERED = 800_000
 
 
 def tokenizer_dir(folder: str | None = None) -> str:
@@ -37,34 +39,35 @@ class WordEncoder:
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         # How byte-level models spell the characters U+0000 to U+012F.
         self._spelling = {i: "".join(x for x, _ in level.pre_tokenize_str(chr(i))) for i in range(0x130)}
-        self._words: dict[str, bytes] = {"": b""}
+        self._words: dict[str, bytes] = {}
+        self._before: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
         if (found := self._parts.get(part)) is None:
-            ids = [t.id for t in self._model.tokenize(part.translate(self._spelling))]
-            found = self._parts[part] = np.array(ids, "<u4").tobytes()
+            ids = [t.id for t in self._model.tokenize(part if part.isalpha() and part.isascii() else part.translate(self._spelling))]
+            found = self._parts[part] = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def _word(self, word: str) -> bytes:
         # Beyond U+012F, or where a special token may be written out, the tokenizer's own
         # normalization decides; below, it only turns capitals into small letters.
-        if max(word) < "İ" and "<|" not in word:
+        if max(word, default="") < "İ" and "<|" not in word:
             return b"".join(map(self._part, _WORD_PATTERN.findall(word.lower())))
         return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
         known = self._words
-        if len(known) > _REMEMBERED:
-            known.clear()
-            self._parts.clear()
-            known[""] = b""
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
+            if len(known) > _REMEMBERED:
+                self._before, self._words, self._parts = known, {}, {}
+                known = self._words
+            before = self._before
             for w in set(words).difference(known):
-                known[w] = self._word(w)
+                known[w] = before[w] if w in before else self._word(w)
             return b"".join([known[w] for w in words])
 
 
