@@ -11,24 +11,26 @@ from dqaudit.sources.storage import new_run_dir, store
 def components(links: DataFrame) -> DataFrame:
     """For each id in the link table (``a``, ``b``), the smallest id it is connected to.
 
-    Every round takes the smallest label among an id's neighbours and then follows labels
-    one step, so the rounds grow with the logarithm of the longest chain. Each round is a
-    stored table: a lost executor repeats one round at most. Returns ``id``, ``component``.
+    Every round hangs an id's smaller neighbours, and the id itself, below the smallest of
+    them, so links never multiply and soon form trees; the trees are then flattened by
+    following links two steps at a time. Each round is a stored table: a lost executor
+    repeats one round at most. Returns ``id`` and ``component``.
     """
     folder = new_run_dir(links.sparkSession, "components")
-    both = links.select("a", "b").union(links.select("b", "a")).distinct()
-    both = store(both, f"{folder}/links")
-    labels = store(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("component")), f"{folder}/labels-0")
+    links = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = store(links, f"{folder}/links-0")
     step = 0
+    while links.count() > links.select("a").distinct().count():
+        step += 1
+        met = links.join(links.groupBy("a").agg(F.min("b").alias("low")), "a")
+        below = F.explode(F.when(F.col("b") == F.col("low"), F.array("a")).otherwise(F.array("a", "b"))).alias("a")
+        links = store(met.select(below, F.col("low").alias("b")).distinct(), f"{folder}/links-{step}")
     while True:
         step += 1
-        heard = both.join(labels, both.b == labels.id).select(F.col("a").alias("id"), "component")
-        lower = labels.unionByName(heard).groupBy("id").agg(F.min("component").alias("component"))
-        target = labels.select(F.col("id").alias("component"), F.col("component").alias("next"))
-        jumped = lower.join(target, "component").select("id", F.least("component", "next").alias("component"))
-        new = store(jumped, f"{folder}/labels-{step}")
-        # Labels only fall, so equal sums mean that none has changed.
-        total = F.sum(F.col("component").cast("decimal(38,0)"))
-        if new.agg(total).first() == labels.agg(total).first():
-            return new
-        labels = new
+        above = links.select(F.col("a").alias("b"), F.col("b").alias("top"))
+        flat = links.join(above, "b", "left").select("a", F.coalesce("top", "b").alias("b"), F.col("top").isNotNull().alias("moved"))
+        flat = store(flat, f"{folder}/trees-{step}")
+        if flat.filter("moved").isEmpty():
+            roots = links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
+            return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(roots)
+        links = flat.select("a", "b")
