@@ -53,6 +53,9 @@ class WordEncoder:
         # Beyond U+012F, or where a special token may be written out, the tokenizer's own
         # normalization decides; below, it only turns capitals into small letters.
         if max(word, default="") < "İ" and "<|" not in word:
+            letters = word.rstrip(",.")
+            if letters.isalpha():  # most words, without the pattern
+                return self._part(letters.lower()) + (self._part(word[len(letters) :]) if len(letters) < len(word) else b"")
             return b"".join(map(self._part, _WORD_PATTERN.findall(word.lower())))
         return np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
 
