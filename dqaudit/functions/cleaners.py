@@ -39,7 +39,7 @@ def clean_branch(c: str | Column) -> Column:
     return (
         F.when(x.rlike("[a-zA-Z]"), F.trim(F.right(x, F.lit(2))))
         .when(x == "", F.lit(None).cast("string"))
-        .when(x.rlike("^[0-9]$"), F.concat(F.lit("0"), F.trim(x)))
+        .when(x.rlike(r"^[0-9]\z"), F.concat(F.lit("0"), x))
         .otherwise(F.trim(x))
     )
 
@@ -103,15 +103,15 @@ def _parts(t: Column, pattern: str, year: int, month: int, day: int) -> Column:
 # reading; the value converts only when it really is that layout with a four-digit
 # year and an existing day, otherwise the trimmed text is kept.
 _MONTH_FIRST_GUARD = "^[0-1][0-9]-(1[3-9]|2[0-9]|3[0-1])-[0-9]{4}"
-_MONTH_FIRST = r"^(\d{2})-(\d{2})-(\d{4})$"
-_DAY_FIRST_DASH_GUARD = "(?s)^.{2}-.{2}-.{4}$"
-_DAY_FIRST_DASH = r"^(\d{2})-(\d{2})-(\d{4})$"
+_MONTH_FIRST = r"^(\d{2})-(\d{2})-(\d{4})\z"
+_DAY_FIRST_DASH_GUARD = r"(?s)^.{2}-.{2}-.{4}\z"
+_DAY_FIRST_DASH = r"^(\d{2})-(\d{2})-(\d{4})\z"
 _DAY_FIRST_SLASH_GUARD = "(?s)^.{2}/.*/"
-_DAY_FIRST_SLASH = r"^(\d{2})/(\d{1,2})/(\d{4})$"
+_DAY_FIRST_SLASH = r"^(\d{2})/(\d{1,2})/(\d{4})\z"
 _YEAR_FIRST_SLASH_GUARD = "(?s)^.{4}/.*/"
-_YEAR_FIRST_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})$"
+_YEAR_FIRST_SLASH = r"^(\d{4})/(\d{1,2})/(\d{1,2})\z"
 _MONTH_NAME_GUARD = "^[a-zA-Z]{3} [0-9]{2}, [0-9]{4}"
-_MONTH_NAME = r"^([a-zA-Z]{3}) (\d{2}), (\d{4})$"
+_MONTH_NAME = r"^([a-zA-Z]{3}) (\d{2}), (\d{4})\z"
 
 
 def _month_number(abbreviation: Column) -> Column:
@@ -153,7 +153,7 @@ def clean_start_date(c: str | Column) -> Column:
 def to_audit_date(c: str | Column) -> Column:
     """Cleaned date text to a date: ``yyyy-M-d`` with a four-digit year and a real day, else NULL."""
     x = _col(c)
-    return F.when(x.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(x, "yyyy-M-d"))
+    return F.when(x.rlike(r"^\d{4}-\d{1,2}-\d{1,2}\z"), F.try_to_date(x, "yyyy-M-d"))
 
 
 # Cleaner per standardized column, in table order.

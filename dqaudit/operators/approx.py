@@ -38,9 +38,11 @@ def approx_profile_key_counts(raw: DataFrame) -> DataFrame:
 
 
 def approx_pay_quantiles(prod: DataFrame, quantiles: tuple[float, ...] = PAY_QUANTILES) -> DataFrame:
-    """One row per quantile with a pay value whose rank is within N / accuracy of q * N."""
+    """One row per quantile with a pay value whose rank is within N / accuracy of q * N;
+    the values are NULL when no record states its pay."""
+    none = F.array(*[F.lit(None).cast("int") for _ in quantiles])
     summary = prod.agg(
-        F.percentile_approx("thp", list(quantiles), QUANTILE_ACCURACY).alias("_values")
+        F.coalesce(F.percentile_approx("thp", list(quantiles), QUANTILE_ACCURACY), none).alias("_values")
     )
     return summary.select(
         F.inline(

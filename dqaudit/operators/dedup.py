@@ -9,13 +9,12 @@ step here sends a whole group to one task:
 
 * removal and counting aggregate with a map-side partial aggregate, so a hot group
   leaves each input partition as a single row;
-* numbering every copy splits each group of identical rows by the input partition
-  that read it and adds running offsets, instead of one window over the group.
+* numbering every copy works on counts of identical rows and expands them in blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqaudit.functions.collation import compare_keys
@@ -49,45 +48,38 @@ def group_count(raw: DataFrame, columns: list[str] = PROFILE_COLUMNS) -> DataFra
     return raw.groupBy(*compare_keys(columns)).agg(F.lit(1).alias("_one")).agg(F.count(F.lit(1)).alias("groups"))
 
 
-def _binary_order(columns: list[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in columns]
+#: Copies of one exact row that are written out by one task at a time.
+COPIES_PER_BLOCK = 10_000
 
 
 def mark_duplicates(raw: DataFrame, columns: list[str] = PROFILE_COLUMNS) -> DataFrame:
     """Every row with ``row_num``, its position 1..n within its group of copies.
 
     Positions follow the binary order of the row values; identical rows take
-    consecutive positions in an unspecified order. ``raw`` must be deterministic
-    (a table scan or a projection of one): the input partition a row is read from
-    is part of the numbering.
-
-    Plan: (1) count identical rows per input partition; (2) over those counts,
-    which collapse a hot group to one row per partition and spelling, a window per
-    group gives each (row value, partition) block its starting offset; (3) rows are
-    numbered inside their block, which never exceeds one input partition; (4) the
-    offsets join back on the row value and partition.
+    consecutive positions.
+
+    Identical rows are counted once, with a map-side partial count. A window over a
+    group's distinct spellings, which are few, gives each its first position, and the
+    counts are then expanded into numbered rows. A row with very many copies is expanded
+    in blocks that are dealt out over the tasks.
     """
-    tagged = raw.select(*columns, F.spark_partition_id().alias("_part"))
-    keys = compare_keys(columns)
-    blocks = tagged.groupBy(*columns, "_part").agg(F.count(F.lit(1)).alias("_n"))
-    group_window = (
-        Window.partitionBy(*keys)
-        .orderBy(*_binary_order(columns), F.col("_part"))
+    earlier = (
+        Window.partitionBy(*compare_keys(columns))
+        .orderBy(*[F.col(c).asc_nulls_first() for c in columns])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = blocks.select(
-        *[F.col(c).alias(f"_o_{c}") for c in columns],
-        F.col("_part").alias("_o_part"),
-        F.coalesce(F.sum("_n").over(group_window), F.lit(0)).alias("_start"),
-    )
-    block_window = Window.partitionBy(*columns, "_part").orderBy(F.col(columns[0]))
-    numbered = tagged.withColumn("_local", F.row_number().over(block_window))
-    condition = [numbered[c].eqNullSafe(offsets[f"_o_{c}"]) for c in columns] + [
-        numbered["_part"] == offsets["_o_part"]
-    ]
-    return numbered.join(offsets, condition, "inner").select(
-        *columns, (F.col("_start") + F.col("_local")).cast("int").alias("row_num")
+    spellings = (
+        raw.groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)) + 1)
+        .withColumn("_last", F.col("_first") + F.col("_n") - 1)
     )
+    few = spellings.filter(F.col("_n") <= COPIES_PER_BLOCK)
+    starts = F.explode(F.sequence("_first", "_last", F.lit(COPIES_PER_BLOCK).cast("long"))).alias("_first")
+    many = spellings.filter(F.col("_n") > COPIES_PER_BLOCK).select(*columns, "_last", starts)
+    many = many.withColumn("_last", F.least("_last", F.col("_first") + COPIES_PER_BLOCK - 1)).repartition("_first")
+    blocks = few.select(*columns, "_first", "_last").union(many.select(*columns, "_first", "_last"))
+    return blocks.select(*columns, F.explode(F.sequence(F.col("_first").cast("int"), F.col("_last").cast("int"))).alias("row_num"))
 
 
 def profile_duplicate_rows(raw: DataFrame, columns: list[str] = PROFILE_COLUMNS) -> DataFrame:

@@ -95,7 +95,7 @@ def verify_cleaning(prod: DataFrame) -> DataFrame:
     domains = {
         "gender": F.col("gender").isin(*GENDER_CODES),
         "group_sal": F.col("group_sal").isin(*PAY_GROUP_CODES),
-        "branch_id": F.col("branch_id").rlike("^[0-9]{2}$"),
+        "branch_id": F.col("branch_id").rlike(r"^[0-9]{2}\z"),
         "email": (F.col("email") != "") & (F.col("email") == F.trim(F.col("email"))),
     }
     agg = prod.agg(

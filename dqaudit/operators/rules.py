@@ -280,6 +280,15 @@ def with_row_features(df: DataFrame) -> DataFrame:
     )
 
 
+def features_of(prod: DataFrame, rule_id: str) -> DataFrame:
+    """The inputs of one rule: a repeat count only for a rule that compares records, and
+    then only of its own key."""
+    key = DUPLICATE_RULE_KEYS.get(rule_id)
+    if key is None:
+        return with_row_features(prod)
+    return join_repeat_count(prod, *stored_repeated_keys(prod, [key]), key, dict(REPEAT_KEYS)[key])
+
+
 def row_rule_failures() -> Column:
     """How many row-level rules a record fails (over :func:`with_row_features` columns)."""
     total = F.lit(0)

@@ -14,7 +14,7 @@ stamp as a parameter for scheduled runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dqaudit.operators import (
@@ -30,7 +30,7 @@ from dqaudit.operators import (
     rounds,
     rules,
 )
-from dqaudit.operators.production import clean_records
+from dqaudit.operators.production import clean_records, production_order
 from dqaudit.plans import audit
 from dqaudit.schema import PRODUCTION_COLUMNS
 from dqaudit.sources.storage import new_run_dir, store
@@ -74,12 +74,11 @@ def _records(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     """Production records for jobs that never look at record numbers.
 
     The records are deduplicated, cleaned and stored once without the global range
-    sort that gap-free ``prod_id`` needs; each record is tagged with a unique (not
-    consecutive) id read off the stored files, so every read in the job sees the same
-    tags.
+    sort that gap-free ``prod_id`` needs; each is tagged with a unique (not consecutive)
+    id that is stored with it, so every read in the job sees the same tags.
     """
-    stored = store(clean_records(read_raw(spark, data_dir)), f"{new_run_dir(spark, label)}/records")
-    return stored.withColumn("prod_id", F.monotonically_increasing_id()).select(*PRODUCTION_COLUMNS)
+    tagged = clean_records(read_raw(spark, data_dir)).withColumn("prod_id", F.monotonically_increasing_id())
+    return store(tagged.select(*PRODUCTION_COLUMNS), f"{new_run_dir(spark, label)}/records")
 
 
 def _unnumbered(spark: SparkSession, data_dir: str, label: str) -> tuple[DataFrame, DataFrame]:
@@ -232,7 +231,10 @@ def profile_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` production records in ``prod_id`` order (a top-n report)."""
-    return _prod(spark, data_dir, "preview").filter(F.col("prod_id") <= n).orderBy("prod_id")
+    first = clean_records(read_raw(spark, data_dir)).orderBy(*production_order()).limit(n)
+    # n rows at most, so one task can number them.
+    numbered = first.withColumn("prod_id", F.row_number().over(Window.orderBy(*production_order())).cast("long"))
+    return numbered.select(*PRODUCTION_COLUMNS).orderBy("prod_id")
 
 
 def monthly_extract_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,9 +260,13 @@ def approx_top_emails(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- checks
 
 
-def _check(fn):
+def _check(fn, numbered: bool = False):
+    """A check over production, or over the unnumbered records if it doesn't return ``prod_id``."""
+
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(_prod(spark, data_dir, fn.__name__.replace("_", "-")))
+        if numbered:
+            return fn(_prod(spark, data_dir, fn.__name__.replace("_", "-")))
+        return fn(clean_records(read_raw(spark, data_dir)))
 
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
@@ -272,8 +278,8 @@ check_dob_in_id = _check(checks.check_dob_in_id)
 check_employee_id_length = _check(checks.check_employee_id_length)
 check_dob_in_employee_id = _check(checks.check_dob_in_employee_id)
 check_start_in_employee_id = _check(checks.check_start_in_employee_id)
-check_start_age = _check(checks.check_start_age)
-check_start_day = _check(checks.check_start_day)
+check_start_age = _check(checks.check_start_age, numbered=True)
+check_start_day = _check(checks.check_start_day, numbered=True)
 check_salary_band = _check(checks.check_salary_band)
 check_phone_length = _check(checks.check_phone_length)
 
@@ -284,7 +290,7 @@ check_phone_length = _check(checks.check_phone_length)
 def _rule(rule_id: str, name: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         prod = _prod(spark, data_dir, name.replace("_", "-"))
-        return rules.rule_log(rules.rule_features(prod), rule_id, RUN_TIME)
+        return rules.rule_log(rules.features_of(prod, rule_id), rule_id, RUN_TIME)
 
     job.__name__ = name
     job.__doc__ = f"The log rows of rule {rule_id} ({rules.RULES_BY_ID[rule_id].error_type})."
@@ -378,7 +384,7 @@ def reconcile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def verify_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proof that standardized columns hold only expected values or NULL."""
-    return reconcile.verify_cleaning(_prod(spark, data_dir, "verify-cleaning"))
+    return reconcile.verify_cleaning(clean_records(read_raw(spark, data_dir)))
 
 
 def reconcile_rules(spark: SparkSession, data_dir: str) -> DataFrame:

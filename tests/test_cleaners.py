@@ -91,3 +91,9 @@ def test_rejected_dates_counts_unconvertible_values_per_record(spark):
         ("start_date", "31-02-2015", 1),
         ("start_date", "Apr 5, 2018", 1),
     ]
+
+
+def test_a_line_break_is_part_of_the_value(spark):
+    assert clean_values(spark, cleaners.clean_branch, ["7\n"]) == ["7\n"]
+    for clean in (cleaners.clean_dob, cleaners.clean_start_date):
+        assert clean_values(spark, clean, ["12-05-1990\n", "12/05/1990\n", "1990/5/12\n"]) == ["12-05-1990\n", "12/05/1990\n", "1990/5/12\n"]

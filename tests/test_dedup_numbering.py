@@ -2,9 +2,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dqaudit.functions.collation import compare_keys
+from dqaudit.operators import dedup
 from dqaudit.operators.dedup import mark_duplicates, profile_duplicate_rows, remove_duplicates, surplus_rows
 from dqaudit.operators.numbering import number_rows
 from dqaudit.operators.production import clean_records, production_order
+from dqaudit.plans import jobs
 from dqaudit.schema import PROFILE_COLUMNS
 from dqaudit.sources.tables import read_raw
 from tests.helpers import raw_rows, record
@@ -30,6 +32,31 @@ def test_mark_duplicates_hot_group_spread_over_partitions(spark):
     assert profile_duplicate_rows(raw).count() == 299
 
 
+def test_mark_duplicates_expands_many_copies_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "COPIES_PER_BLOCK", 7)
+    marked = mark_duplicates(raw_rows(spark, [record(name="ANA")] * 3 + [record(name="Ana")] * 40))
+    assert sorted(r.row_num for r in marked.collect()) == list(range(1, 44))
+    assert {r.row_num for r in marked.filter("name = 'ANA'").collect()} == {1, 2, 3}
+
+
+def test_mark_duplicates_reads_the_table_for_counts_only(spark, tiny_dir):
+    plan = mark_duplicates(read_raw(spark, tiny_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "SPARK_PARTITION_ID" not in plan
+
+
+def test_record_tags_do_not_depend_on_how_files_are_split(spark, tiny_dir):
+    records = jobs._records(spark, tiny_dir, "tags")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    first = {tuple(r[1:]): r[0] for r in records.collect()}
+    try:
+        spark.conf.set(key, "20k")
+        again = spark.read.parquet(*records.inputFiles()).select(*records.columns)
+        assert {tuple(r[1:]): r[0] for r in again.collect()} == first
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_case_variants_are_copies_and_smallest_survives(spark):
     rows = [record(name="ana putri"), record(name="Ana Putri"), record(name="ÁNA PUTRI"), record(name="Ana  Putri")]
     raw = raw_rows(spark, rows)
@@ -62,5 +89,6 @@ def test_numbering_plan_has_no_single_partition_exchange(spark, tiny_dir, scratc
     records = clean_records(read_raw(spark, tiny_dir))
     numbered = number_rows(records, production_order(), f"{scratch}/plan")
     plan = numbered._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan or "BroadcastExchange" in plan
+    # The offsets, one row per partition, are the only thing ordered in one task.
+    assert plan.count("Exchange SinglePartition") <= 1
     assert "PythonUDF" not in plan

@@ -5,6 +5,7 @@ from dqaudit.operators import approx, extracts
 from dqaudit.plans.audit import build_production_table
 from dqaudit.schema import PRODUCTION_COLUMNS, PROFILE_COLUMNS
 from dqaudit.sources.tables import read_extracts, read_raw
+from tests.helpers import production_rows, raw_rows, record
 
 
 def rows(df):
@@ -57,3 +58,33 @@ def test_estimates_within_tolerance(spark, tiny_dir, scratch):
             assert abs(top[r["e"]] - r["n"]) <= 0.005 * total
         if r["n"] < 0.005 * total:
             assert r["e"] not in top
+
+
+def delivery(spark, month, people):
+    landed = F.lit(f"{month}-02 00:00:00").cast("timestamp")
+    return raw_rows(spark, [record(**p) for p in people]).withColumns({"extract_month": F.lit(month), "loaded_at": landed})
+
+
+def test_a_month_of_known_records_is_merged_and_changes_nothing(spark, scratch):
+    january = delivery(spark, "2025-01", [{"name": "Ana"}, {"name": "Budi"}])
+    both = january.unionByName(delivery(spark, "2025-02", [{"name": "ANA"}]))
+    first = rows(extracts.merge_extracts(spark, both, scratch))
+    assert extracts.merged_months(spark, scratch) == ["2025-01", "2025-02"]
+    assert rows(extracts.merge_extracts(spark, both, scratch)) == first
+    # The same one month at a time, and then a month with a new record.
+    known = delivery(spark, "2025-03", [{"name": "Budi"}])
+    assert extracts.merge_extract(spark, known, "2025-03", scratch)
+    assert rows(extracts.merged_production(spark, scratch)) == first
+    later = extracts.merge_extracts(spark, delivery(spark, "2025-04", [{"name": "Citra"}]), scratch)
+    assert sorted(r.prod_id for r in later.collect()) == [1, 2, 3]
+
+
+def test_an_empty_extract_merges_to_an_empty_table(spark, scratch):
+    empty = delivery(spark, "2025-01", [{}]).limit(0)
+    merged = extracts.merge_extracts(spark, empty, scratch)
+    assert merged.columns == PRODUCTION_COLUMNS and merged.count() == 0
+
+
+def test_pay_quantiles_without_any_pay(spark):
+    found = approx.approx_pay_quantiles(production_rows(spark, []))
+    assert [r.thp for r in found.collect()] == [None] * len(approx.PAY_QUANTILES)

@@ -1,5 +1,6 @@
 import pytest
 
+from dqaudit.operators import rules
 from dqaudit.operators.rules import exception_log, rule_features
 from dqaudit.plans import jobs
 from dqaudit.plans.audit import build_production_table
@@ -39,3 +40,11 @@ def test_scans_read_only_needed_columns(spark, tiny_dir):
     plan = profile_missing(read_raw(spark, tiny_dir))._jdf.queryExecution().executedPlan().toString()
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "last_update" not in read_schema and "employee_id" not in read_schema and "loaded_at" not in read_schema
+
+
+def test_row_rules_count_no_repeats_and_checks_sort_nothing(spark, tiny_dir):
+    prod = jobs._prod(spark, tiny_dir, "plan-test")
+    plan = rules.rule_log(rules.features_of(prod, "VR016"), "VR016", jobs.RUN_TIME)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_repeats" not in plan
+    for job in (jobs.check_phone_length, jobs.check_id_length, jobs.verify_cleaning):
+        assert "Sort [" not in job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
