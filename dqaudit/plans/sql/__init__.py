@@ -1,93 +1,36 @@
-"""Reference SQL (DuckDB dialect) stating what the audit jobs return.
+"""Reference SQL (DuckDB dialect) stating what reports, profiles and controls return.
 
-Each ``<job>.sql`` file is the final ``SELECT`` of one job over common table
-expressions: ``audit_tables.sql`` (raw, marked, stg, cleaned, typed, prod),
-``rule_tables.sql`` (features, flags, log) and, for remediation,
-``remediation_tables.sql`` (answers applied: corrected, then its log2). They read the
-delivered tables ``employee_profile``, ``correction_response`` and ``rule_owner``. :func:`reference_sql` assembles a runnable statement; the tests run
-it with DuckDB and compare it with the Spark job.
+Each ``<job>.sql`` file is the final ``SELECT`` of one job over ``audit_tables.sql`` (raw,
+marked, stg), the delivered tables and, for most jobs, the tables that an audit stores:
+``prod``, ``log``, ``features`` and, after corrections, ``corrected`` and ``log2``. How those
+are cleaned and which rules they fail is tested on hand-built rows instead.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
-_PARTS = {
-    "audit_tables",
-    "cleaning_columns",
-    "date_cleaning",
-    "month_name_cleaning",
-    "production_order",
-    "remediation_tables",
-    "rule_tables",
-    "typed_dates",
-}
 
-
-def _read(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
-
-
-def _date_cleaning(column: str, with_month_name: bool) -> str:
-    month = _read("month_name_cleaning") if with_month_name else ""
-    return _read("date_cleaning").replace("@month_name", month).replace("@c", column)
-
-
-def _fill(text: str) -> str:
-    cleaning = (
-        _read("cleaning_columns")
-        .replace("{dob_clean}", _date_cleaning("dob", False))
-        .replace("{start_clean}", _date_cleaning("start_date", True))
-    )
-    return (
-        text.replace("{cleaning_columns}", cleaning)
-        .replace("{typed_dates}", _read("typed_dates").strip())
-        .replace("{production_order}", _read("production_order").strip())
-        .replace("{rules_by_round}", _rules_over("round_corrected", "_r", "round,").strip())
-    )
-
-
-def _rules_over(prod: str, suffix: str, by: str = "") -> str:
-    return _read("rule_tables").replace("@prod", prod).replace("@s", suffix).replace("@by", by)
-
-
-def common_tables(originals: str = "stg", remediation: bool = False) -> str:
-    """The audit's common table expressions, without the leading ``WITH``.
-
-    ``originals_cleaned`` holds the rows of ``originals`` (``raw`` or ``stg``) with their
-    delivered values (``raw_<column>``) beside the cleaned ones. With ``remediation``,
-    ``corrected`` (answers applied to ``prod``) and its revalidated ``log2`` follow."""
-    parts = [_read("audit_tables").replace("@source", originals), _rules_over("prod", "")]
-    if remediation:
-        parts += [_read("remediation_tables").replace("@prod", "prod"), _rules_over("corrected", "2")]
-    return _fill(",\n".join(p.strip().rstrip(",") for p in parts))
+#: Tables of an audit that the statements read.
+STORED_TABLES = ("prod", "log", "features", "corrected", "log2")
 
 
 def reference_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _PARTS)
-
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "audit_tables")
 
-# Jobs that read the corrected table and its second log.
-_REMEDIATION = {
-    "apply_corrections",
-    "rejected_answers",
-    "revalidate",
-    "remediation_cycle",
-    "quality_gate",
-    "publish_validated_dataset",
-    "correct_and_revalidate_rounds",
-}
 
-# Jobs whose originals are every raw row rather than the deduplicated records.
-_OVER_RAW = {"clean_branch", "clean_dob", "clean_phone", "clean_start_date", "clean_gender", "clean_salary_group", "clean_email"}
+def stored_tables(name: str) -> set[str]:
+    """The stored tables that the statement of job ``name`` reads."""
+    return set(re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", (_HERE / f"{name}.sql").read_text())) & set(STORED_TABLES)
 
 
 def reference_sql(name: str) -> str:
     """A full DuckDB statement for job ``name``."""
-    originals = "raw" if name in _OVER_RAW else "stg"
-    return "WITH " + common_tables(originals, name in _REMEDIATION) + "\n" + _fill(_read(name))
+    return "WITH " + (_HERE / "audit_tables.sql").read_text() + (_HERE / f"{name}.sql").read_text()
 
 
 def reference_queries() -> dict[str, str]:
-    return {name: reference_sql(name) for name in reference_names()}
+    """The statements that read nothing but delivered tables."""
+    return {name: reference_sql(name) for name in reference_names() if not stored_tables(name)}

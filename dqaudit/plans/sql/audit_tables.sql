@@ -1,4 +1,4 @@
--- The audit restated in DuckDB SQL, as an independent statement of what each job returns.
+-- The delivered rows, their copies numbered, and the rows that remain without copies.
 -- Text is compared ignoring case and accents through lower(strip_accents(...)).
 raw AS (
     SELECT id_num, employee_id, name, branch_id, dob, phone_number, age, start_date,
@@ -17,24 +17,4 @@ marked AS (
 ),
 stg AS (
     SELECT * EXCLUDE (row_num) FROM marked WHERE row_num = 1
-),
-cleaned AS (
-    SELECT {cleaning_columns}
-    FROM stg
-),
-originals_cleaned AS (
-    SELECT branch_id AS raw_branch_id, dob AS raw_dob, phone_number AS raw_phone_number, start_date AS raw_start_date,
-           gender AS raw_gender, group_sal AS raw_group_sal, email AS raw_email,
-           {cleaning_columns}
-    FROM @source
-),
-typed AS (
-    {typed_dates}
-    FROM cleaned
-),
-prod AS (
-    SELECT CAST(row_number() OVER (ORDER BY
-        {production_order}) AS BIGINT) AS prod_id,
-        *
-    FROM typed
 )

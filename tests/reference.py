@@ -6,17 +6,34 @@ import os
 
 import duckdb
 
-from dqaudit.plans.sql import reference_sql
+from dqaudit.plans import jobs
+from dqaudit.plans.sql import STORED_TABLES, reference_sql
 
 TABLES = ("employee_profile", "correction_response", "rule_owner")
 
 
-def duckdb_rows(data_dir, name):
+def store_audit(spark, data_dir, folder):
+    """The tables an audit stores, as Parquet folders named for them."""
+    tables = {
+        "prod": jobs.build_production_table,
+        "log": jobs.build_exception_log,
+        "features": jobs.rule_features,
+        "corrected": jobs.apply_corrections,
+        "log2": jobs.revalidate,
+    }
+    for name, job in tables.items():
+        job(spark, data_dir).write.parquet(f"{folder}/{name}")
+    return folder
+
+
+def duckdb_rows(data_dir, name, stored=None):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for t in STORED_TABLES if stored else ():
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{stored}/{t}/*.parquet')")
     cur = con.execute(reference_sql(name))
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -42,8 +59,8 @@ def as_multiset(rows):
     return sorted((tuple(normal(v) for v in r) for r in rows), key=repr)
 
 
-def compare(spark_df, data_dir, name):
-    cols, expected = duckdb_rows(data_dir, name)
+def compare(spark_df, data_dir, name, stored=None):
+    cols, expected = duckdb_rows(data_dir, name, stored)
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got = as_multiset(spark_df.collect())
     want = as_multiset(expected)

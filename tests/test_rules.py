@@ -2,6 +2,8 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from dqaudit.operators import rules
+from dqaudit.operators.production import clean_records
 from dqaudit.operators.rules import exception_log, rule_features
 from dqaudit.plans.audit import build_production_table
 from dqaudit.operators.reports import validation_summary
@@ -134,3 +136,30 @@ def test_shared_mailbox_on_a_third_of_records(spark, scratch):
     assert log.filter(F.col("rule_id") == "VR013").count() == 201
     plan = log._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" not in plan
+
+
+# What one failing record per rule leaves in the log, with the change that makes it fail.
+EXPECTED_FLAGS = [
+    ({"id_num": "32011990042500011"}, "VR003", "FORMAT_ERROR", "Invalid_ID_Length", "id_num", "HIGH"),
+    ({"employee_id": "1990042520150300011"}, "VR004", "FORMAT_ERROR", "Invalid_Employee_ID_Length", "employee_id", "HIGH"),
+    ({"id_num": "3201199104250001"}, "VR005", "CROSS_FIELD_MISMATCH", "DOB_Mismatch_in_ID", "id_num, dob", "HIGH"),
+    ({"employee_id": "199104252015030001"}, "VR006", "CROSS_FIELD_MISMATCH", "DOB_Mismatch_in_Employee_ID", "employee_id, dob", "HIGH"),
+    ({"employee_id": "199004252015040001"}, "VR007", "CROSS_FIELD_MISMATCH", "Start_Date_Mismatch_in_Employee_ID", "employee_id, start_date", "MEDIUM"),
+    ({"start_date": "2007-03-01", "employee_id": "199004252007030001"}, "VR008", "BUSINESS_RULE_EXCEPTION", "Start_Age_Under_18", "start_date, dob", "HIGH"),
+    ({"start_date": "2036-05-01", "employee_id": "199004252036050001"}, "VR008", "BUSINESS_RULE_EXCEPTION", "Start_Age_Over_45", "start_date, dob", "HIGH"),
+    ({"start_date": "2015-03-02"}, "VR009", "BUSINESS_RULE_EXCEPTION", "Start_Date_Not_First_Day", "start_date, employee_id", "LOW"),
+    ({"group_sal": "3"}, "VR010", "SALARY_VALIDATION", "Mismatched_Group_Salary_and_THP", "thp, group_sal", "MEDIUM"),
+    ({"thp": 7999999}, "VR011", "SALARY_VALIDATION", "THP_Under", "thp, group_sal", "MEDIUM"),
+    ({"thp": 12000001}, "VR012", "SALARY_VALIDATION", "THP_Over", "thp, group_sal", "MEDIUM"),
+    ({"email": ""}, "VR014", "MISSING_DATA", "Missing_Email", "email", "LOW"),
+    ({"branch_id": ""}, "VR015", "MISSING_DATA", "Missing_Branch_ID", "branch_id", "MEDIUM"),
+    ({"phone_number": ""}, "VR016", "MISSING_DATA", "Missing_Phone_Number", "phone_number", "LOW"),
+]
+
+
+def test_each_row_rule_logs_exactly_its_own_entry(spark):
+    people = [record(name=f"Person {i:02}", email=f"p{i}@example.org") | change for i, (change, *_) in enumerate(EXPECTED_FLAGS)]
+    records = clean_records(raw_rows(spark, people)).withColumn("prod_id", F.substring("name", 8, 2).cast("long"))
+    log = rules.exception_log(rules.with_row_features(records), "2025-01-01 00:00:00", rules.ROW_RULES)
+    found = sorted(tuple(r)[:6] for r in log.collect())
+    assert found == [(i, rule, category, error, field, severity) for i, (_, rule, category, error, field, severity) in enumerate(EXPECTED_FLAGS)]
