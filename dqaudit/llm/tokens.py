@@ -14,8 +14,8 @@ import regex
 BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Split pattern of the lower-case word vocabulary.
 _WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-#: Words in one generation of an encoder's memory; it holds two, some 300 MB at most.
-_REMEMBERED = 800_000
+#: Words in one generation of an encoder's memory; it holds two, some 150 MB at most.
+_REMEMBERED = 300_000
 
 
 def tokenizer_dir(folder: str | None = None) -> str:
