@@ -14,11 +14,11 @@ step here sends a whole group to one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqaudit.functions.collation import compare_keys
-from dqaudit.schema import PROFILE_COLUMNS
+from dqaudit.schema import INTEGER_COLUMNS, PROFILE_COLUMNS
 
 
 def remove_duplicates(raw: DataFrame, columns: list[str] = PROFILE_COLUMNS) -> DataFrame:
@@ -30,6 +30,47 @@ def remove_duplicates(raw: DataFrame, columns: list[str] = PROFILE_COLUMNS) -> D
     )
 
 
+#: Largest table of integer pairs that is sent to every executor.
+MAX_BROADCAST_PAIRS = 2_000_000
+
+
+def possible_copies(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``earlier`` rows that can be copies of one of ``rows``: those that agree in the
+    integer columns. Integers can be hashed, unlike text compared ignoring case, so the
+    earlier rows are scanned once and only the few that remain need comparing in full."""
+    numbers = sorted(INTEGER_COLUMNS)
+    wanted = rows.select(*[F.col(c).alias(f"_{c}") for c in numbers]).distinct()
+    if wanted.count() <= MAX_BROADCAST_PAIRS:
+        wanted = F.broadcast(wanted)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in numbers]
+    return earlier.join(wanted, same, "left_semi")
+
+
+#: Largest set of key values that is sent to every executor.
+MAX_BROADCAST_BYTES = 64 << 20
+
+
+def _plain(value: str) -> Column:
+    """A value in small letters if it is printable ASCII, where letter case is all that
+    comparison ignores; otherwise NULL."""
+    return F.when(F.col(value).rlike(r"^[\x20-\x7E]*\z"), F.lower(value))
+
+
+def possible_equals(earlier: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``earlier`` rows whose ``value`` can equal a touched one of the same ``kind``.
+
+    Plain ASCII values are looked up by hash. Others can equal any spelling, so earlier ones
+    always stay, and one among the touched values keeps all rows."""
+    wanted = touched.select("kind", _plain("value").alias("_plain")).distinct()
+    if not wanted.filter("_plain IS NULL").isEmpty():
+        return earlier
+    size = wanted.agg(F.sum(F.octet_length("_plain") + 24)).first()[0] or 0
+    wanted = F.broadcast(wanted) if size <= MAX_BROADCAST_BYTES else wanted
+    columns, known = earlier.columns, earlier.withColumn("_plain", _plain("value"))
+    same = known.join(wanted, ["kind", "_plain"], "left_semi")
+    return same.select(*columns).unionByName(known.filter("_plain IS NULL").select(*columns))
+
+
 def surplus_rows(raw: DataFrame, columns: list[str], by: list[str] | None = None) -> DataFrame:
     """Rows beyond the first in each group of copies (sum of group size minus one).
 

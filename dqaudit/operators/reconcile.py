@@ -8,20 +8,24 @@ definitions), then compare with anti/semi joins on ``(prod_id, rule_id)``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dqaudit.functions.collation import ci
 from dqaudit.functions.measures import byte_length, completed_years, embedded, pay_band
 from dqaudit.operators.dedup import group_count
 from dqaudit.operators.rules import (
+    BROADCAST_KEY_BYTES,
     EMPLOYEE_ID_LENGTH,
-    stored_repeated_keys,
     ID_NUM_LENGTH,
     RULE_IDS,
     START_AGE_MAX,
     START_AGE_MIN,
 )
 from dqaudit.schema import PROFILE_COLUMNS
+from dqaudit.sources.storage import shared_dir
 
 
 def _fold(parts: DataFrame, names: list[str]) -> DataFrame:
@@ -47,6 +51,23 @@ def reconcile_row_counts(raw: DataFrame, prod: DataFrame) -> DataFrame:
 DUPLICATE_KEY_RULES = (("id_num", "VR001"), ("employee_id", "VR002"), ("email", "VR013"))
 
 
+def _repeated_values(prod: DataFrame) -> tuple[DataFrame, bool]:
+    """Values held by two or more records, in every spelling that occurs, and whether they
+    are few enough to broadcast.
+
+    Holders are counted per value ignoring case and accents, apart from how the log counts
+    them, so a fault there shows up in the controls.
+    """
+    shared_dir(prod.sparkSession)
+    keys = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("_key")) for k, _ in DUPLICATE_KEY_RULES])
+    held = prod.select(F.inline(keys)).filter("_key IS NOT NULL")
+    shared = held.groupBy("kind", ci("_key").alias("_same")).agg(F.count("*").alias("_n")).filter("_n > 1")
+    spellings = held.distinct().withColumn("_same", ci("_key")).join(shared, ["kind", "_same"], "left_semi")
+    spellings = spellings.select("kind", "_key").checkpoint()
+    size = spellings.agg(F.sum(F.octet_length("_key") + 24)).first()[0] or 0
+    return spellings, size <= BROADCAST_KEY_BYTES
+
+
 def reconcile_duplicates(prod: DataFrame, log: DataFrame) -> DataFrame:
     """For each key: records sharing a non-NULL value, and how many of them lack the rule's flag."""
     stacked = prod.select(
@@ -60,7 +81,7 @@ def reconcile_duplicates(prod: DataFrame, log: DataFrame) -> DataFrame:
             )
         ).alias("_s"),
     ).select("prod_id", "_s.*").filter(F.col("value").isNotNull())
-    dups, small = stored_repeated_keys(prod, [k for k, _ in DUPLICATE_KEY_RULES])
+    dups, small = _repeated_values(prod)
     repeated = dups.select(F.col("kind").alias("key"), "_key")
     if small:
         repeated = F.broadcast(repeated)
@@ -127,9 +148,9 @@ def _both(a: str, b: str) -> Column:
 
 def _standalone_conditions(prod: DataFrame) -> DataFrame:
     """``(prod_id, rule_id)`` for every record meeting each rule's definition,
-    derived from production alone (repeat counts by one aggregate over the keys)."""
+    derived from production alone (repeats counted by :func:`_repeated_values`)."""
     flags: list[DataFrame] = []
-    dups, small = stored_repeated_keys(prod)
+    dups, small = _repeated_values(prod)
     for key, rule_id in DUPLICATE_KEY_RULES:
         part = dups.filter(F.col("kind") == key).select("_key")
         if small:
@@ -264,3 +285,19 @@ def reconcile_summary(log: DataFrame, report: DataFrame) -> DataFrame:
         )
         .withColumn("ok", F.col("total_issues") == F.col("reported"))
     )
+
+
+def failed_controls(raw: DataFrame, prod: DataFrame, log: DataFrame, issue_summary: DataFrame) -> DataFrame:
+    """All eight controls over one run: per ``control``, how many of its rows are not ok (``failed``)."""
+    controls = {
+        "reconcile_row_counts": reconcile_row_counts(raw, prod),
+        "reconcile_duplicates": reconcile_duplicates(prod, log),
+        "verify_cleaning": verify_cleaning(prod),
+        "reconcile_rules": reconcile_rules(prod, log),
+        "verify_cross_field": verify_cross_field(prod, log),
+        "verify_salary": verify_salary(prod, log),
+        "verify_traceability": verify_traceability(prod, log),
+        "reconcile_summary": reconcile_summary(log, issue_summary),
+    }
+    parts = [rows.agg(F.count_if(~F.col("ok")).alias("failed")).select(F.lit(name).alias("control"), "failed") for name, rows in controls.items()]
+    return reduce(DataFrame.unionByName, parts)

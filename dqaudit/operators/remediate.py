@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from dqaudit.functions import cleaners
 from dqaudit.operators.reports import percent
-from dqaudit.operators.rules import exception_log, rule_features
+from dqaudit.operators.rules import BROADCAST_KEY_BYTES, exception_log, rule_features
 from dqaudit.schema import DATE_COLUMNS, INTEGER_COLUMNS, PRODUCTION_COLUMNS, PROFILE_COLUMNS
+from dqaudit.sources.storage import shared_dir
 
 UNASSIGNED_OWNER = "Unassigned"
 
@@ -37,12 +38,13 @@ def _status(c: str = "review_status") -> Column:
 
 
 def owners(rule_owner: DataFrame) -> DataFrame:
-    """``rule_id`` -> trimmed ``responsible_owner``."""
-    return rule_owner.select("rule_id", F.trim("responsible_owner").alias("responsible_owner"))
+    """``rule_id`` -> trimmed ``responsible_owner`` and ``due_days``."""
+    return rule_owner.select("rule_id", F.trim("responsible_owner").alias("responsible_owner"), "due_days")
 
 
 def with_owner(df: DataFrame, rule_owner: DataFrame, rule_column: Column | None = None) -> DataFrame:
-    """``df`` plus ``responsible_owner`` of its rule (``Unassigned`` when the rule has none).
+    """``df`` plus ``responsible_owner`` of its rule (``Unassigned`` when the rule has none)
+    and the ``due_days`` the owner has to answer.
 
     The owner table has one row per rule (a catalogue, not data-sized); it is
     broadcast once its row count is checked.
@@ -131,9 +133,17 @@ def _converts(field: Column, value: Column) -> Column:
 def answer_candidates(prod: DataFrame, responses: DataFrame) -> DataFrame:
     """Applicable answers matched to their target records, converted, with ``reason``
     set for those rejected whatever else is answered (unknown record or field, bad
-    value). One row per answer and target record."""
+    value). One row per answer and target record.
+
+    Production is first reduced to the records that are answered at all. Their keys are
+    broadcast when measured small, so production itself is scanned but not shuffled."""
     applicable = responses.filter((_status() == "corrected") & F.col("corrected_value").isNotNull())
-    targets = prod.select(
+    record = ["employee_id", "id_num"]
+    answered = applicable.select(*record).dropna().distinct()
+    size = answered.agg(F.sum(F.octet_length("employee_id") + F.octet_length("id_num") + 48)).first()[0] or 0
+    if size <= BROADCAST_KEY_BYTES:
+        answered = F.broadcast(answered)
+    targets = prod.select("prod_id", *record).join(answered, record, "left_semi").select(
         "prod_id", F.col("employee_id").alias("_t_emp"), F.col("id_num").alias("_t_id")
     )
     matched = applicable.join(
@@ -161,8 +171,10 @@ def judge_answers(prod: DataFrame, responses: DataFrame) -> tuple[DataFrame, Dat
 
     Returns ``(accepted, rejected)``: ``accepted`` has one row per ``(prod_id, field)``
     with the converted value as text; ``rejected`` is the answer rows with ``reason``.
+    The matched answers are stored once, as both results read them.
     """
-    judged = answer_candidates(prod, responses)
+    shared_dir(prod.sparkSession)
+    judged = answer_candidates(prod, responses).checkpoint()
     candidates = judged.filter(F.col("reason").isNull())
     # A record and column answered with different converted values: every such answer is rejected.
     spread = candidates.groupBy("prod_id", "affected_field").agg(distinct_values(F.col("value")).alias("_values"))

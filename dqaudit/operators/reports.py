@@ -215,3 +215,23 @@ def validation_summary(raw: DataFrame, prod: DataFrame, log: DataFrame) -> DataF
             F.array(*[F.struct(F.lit(m).alias("metric"), values[m].alias("value")) for m in SUMMARY_METRICS])
         )
     )
+
+
+def remediation_report(prod: DataFrame, log: DataFrame, corrected: DataFrame, second: DataFrame) -> DataFrame:
+    """The audit metrics of the first validation beside those after remediation."""
+
+    def stage(records: DataFrame, flags: DataFrame, name: str) -> DataFrame:
+        found = flags.agg(F.count_distinct("prod_id").alias("flagged"), F.count("*").alias("flags"))
+        # Two tables of one row each.
+        one = records.agg(F.count("*").alias("records"), F.lit(1).alias("_one")).join(found.withColumn("_one", F.lit(1)), "_one")
+        passed = F.col("records") - F.col("flagged")
+        values = {
+            "total_clean_records": F.col("records").cast("string"),
+            "records_with_issues": F.col("flagged").cast("string"),
+            "records_passed_validation": passed.cast("string"),
+            "total_issue_flags": F.col("flags").cast("string"),
+            "validation_pass_rate": F.concat(percent(passed, F.col("records")).cast("string"), F.lit("%")),
+        }
+        return one.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), v.alias(name)) for m, v in values.items()])))
+
+    return stage(prod, log, "initial_value").join(stage(corrected, second, "final_value"), "metric")

@@ -71,6 +71,7 @@ def replay_rounds(prod: DataFrame, responses: DataFrame) -> DataFrame:
     tz = spark.conf.get("spark.sql.session.timeZone")
 
     # Baseline: every original record's flags, split into row-level and repeat flags.
+    # Stored, like the answers below, because several steps read it.
     features = rule_features(prod)
     dup = {k: (F.col(n) > 1).cast("int") for k, n in REPEAT_KEYS}
     base = features.select(
@@ -78,7 +79,7 @@ def replay_rounds(prod: DataFrame, responses: DataFrame) -> DataFrame:
         *_KEYS,
         row_rule_failures().alias("n_row"),
         *[dup[k].alias(f"d_{k}") for k in _KEYS],
-    ).withColumn("flags0", F.col("n_row") + sum(F.col(f"d_{k}") for k in _KEYS))
+    ).withColumn("flags0", F.col("n_row") + sum(F.col(f"d_{k}") for k in _KEYS)).checkpoint()
     totals = base.agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("flags0") > 0).alias("flagged"),
@@ -97,7 +98,7 @@ def replay_rounds(prod: DataFrame, responses: DataFrame) -> DataFrame:
         "affected_field",
         "value",
         F.explode(F.filter(rounds, lambda m: m >= F.col("_month"))).alias("round"),
-    )
+    ).checkpoint()
     state = cells.groupBy("round", "prod_id", "affected_field").agg(
         remediate.distinct_values(F.col("value")).alias("_n"), F.first("value").alias("value")
     )

@@ -155,19 +155,6 @@ RULE_IDS = [r.rule_id for r in RULES]
 SEVERITY_ORDER = ("HIGH", "MEDIUM", "LOW")
 
 
-def rule_catalog(spark) -> DataFrame:
-    """The rule catalog as a small table (16 rows; VR008's under-18 error type)."""
-    rows = [
-        (r.rule_id, r.issue_category, r.error_type, r.affected_field, r.severity, r.recommended_action)
-        for r in RULES
-    ]
-    return spark.createDataFrame(
-        rows,
-        "rule_id string, issue_category string, error_type string, affected_field string, "
-        "severity string, recommended_action string",
-    )
-
-
 # Largest repeated-key table broadcast to every task, in bytes of key text; above it
 # the keys are joined with a shuffle (sort-merge, split by adaptive execution when
 # one key holds a large share of the records).
@@ -246,12 +233,14 @@ def as_timestamp(run_time) -> Column:
     return F.lit(str(run_time)).cast("timestamp")
 
 
+def failures(rules: tuple[Rule, ...] = RULES) -> Column:
+    """The log fields of every rule a record fails, as rows."""
+    return F.inline(F.array_compact(F.array(*[F.when(rule.fails(), rule.entry()) for rule in rules])))
+
+
 def exception_log(features: DataFrame, run_time, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """One row per record and failed rule, all rules evaluated in one pass."""
-    entries = [F.when(rule.fails(), rule.entry()) for rule in rules]
-    return features.select(
-        "prod_id", F.inline(F.array_compact(F.array(*entries)))
-    ).select(*LOG_COLUMNS[:-1], as_timestamp(run_time).alias("logged_at"))
+    return features.select("prod_id", failures(rules)).select(*LOG_COLUMNS[:-1], as_timestamp(run_time).alias("logged_at"))
 
 
 def rule_log(features: DataFrame, rule_id: str, run_time) -> DataFrame:

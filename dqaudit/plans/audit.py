@@ -48,9 +48,7 @@ def build_exception_log(prod: DataFrame, run_time, out_dir: str | None = None) -
 
 
 # Names under which a full run publishes its summaries.
-VALIDATION_SUMMARY_VIEW = "validation_summary"
-ISSUE_SUMMARY_VIEW = "issue_summary"
-
+SUMMARIES = ["validation_summary", "issue_summary"]
 
 AUDIT_KEY = "audit"
 
@@ -63,20 +61,19 @@ def run_audit(spark: SparkSession, raw: DataFrame, output_dir: str, run_time) ->
     validation summary, issue summary and a balanced exception sample (with header)
     under ``reports/``, then commits it: a rerun into the same location replaces the
     result whole (:func:`latest_audit` names the committed run) while earlier runs stay
-    on disk as audit history. Both summaries are published as temporary views.
+    on disk as audit history. Both summaries are published under lasting names: a later
+    session reads them with ``published(spark, output_dir, "issue_summary")``.
     """
     run = new_attempt(output_dir, AUDIT_KEY)
     prod = build_production_table(raw, run)
     log = build_exception_log(prod, run_time, run)
     summary = store(reports.validation_summary(raw, prod, log), f"{run}/validation_summary")
     issues = store(reports.issue_summary(log), f"{run}/issue_summary")
-    summary.createOrReplaceTempView(VALIDATION_SUMMARY_VIEW)
-    issues.createOrReplaceTempView(ISSUE_SUMMARY_VIEW)
     export_csv(summary, f"{run}/reports/validation_summary", single_file=True)
     export_csv(issues.orderBy(F.desc("total_records"), "rule_id", "error_type"),
                f"{run}/reports/issue_count_by_error_type", single_file=True)
     export_csv(reports.balanced_sample(log), f"{run}/reports/exception_log_sample", single_file=True)
-    commit(spark, output_dir, AUDIT_KEY, run)
+    commit(spark, output_dir, [AUDIT_KEY, *SUMMARIES], run)
     return summary
 
 

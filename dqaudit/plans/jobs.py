@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dqaudit.operators import (
     approx,
+    cases,
     checks,
     clean,
     dedup,
@@ -27,14 +28,16 @@ from dqaudit.operators import (
     reconcile,
     remediate,
     reports,
+    requests,
     rounds,
     rules,
 )
 from dqaudit.operators.production import clean_records, production_order
 from dqaudit.plans import audit
 from dqaudit.schema import PRODUCTION_COLUMNS
-from dqaudit.sources.storage import new_run_dir, store
+from dqaudit.sources.storage import new_run_dir, shared_dir, store
 from dqaudit.sources.tables import (
+    CORRECTION_DISPATCH,
     CORRECTION_RESPONSE,
     EMPLOYEE_PROFILE,
     RULE_OWNER,
@@ -44,6 +47,7 @@ from dqaudit.sources.tables import (
     read_table,
     table_path,
 )
+from dqaudit.sources.versions import publish, published
 
 RUN_TIME = "2025-01-01 00:00:00"
 
@@ -497,3 +501,48 @@ def correct_and_revalidate_rounds(spark: SparkSession, data_dir: str) -> DataFra
 def merge_monthly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every monthly extract in month order into a fresh production store."""
     return extracts.merge_extracts(spark, read_extracts(spark, data_dir), new_run_dir(spark, "merged"))
+
+
+def merge_extracts_again(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every monthly extract, then deliver all of them a second time; the stored
+    production table stays as it was."""
+    store_dir, delivered = new_run_dir(spark, "merged-again"), read_extracts(spark, data_dir)
+    extracts.merge_extracts(spark, delivered, store_dir)
+    return extracts.merge_extracts(spark, delivered, store_dir)
+
+
+def duplicate_review_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that share identity numbers or employee IDs, gathered into cases for one reviewer each."""
+    return cases.duplicate_review_cases(_production(spark, data_dir, "review-cases", store_table=True)[2])
+
+
+def owner_response_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: correction requests answered on time, late or not at all."""
+    dispatches = read_table(spark, data_dir, CORRECTION_DISPATCH)
+    return requests.owner_response_deadlines(dispatches, _responses(spark, data_dir), _owners(spark, data_dir))
+
+
+def follow_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags that remain after remediation, with how their last answer stood."""
+    prod, _, _, second = _remediation(spark, data_dir, "follow-up")
+    first = audit.build_exception_log(prod, RUN_TIME)
+    return requests.follow_up_requests(prod, first, second, _responses(spark, data_dir), _owners(spark, data_dir))
+
+
+def publish_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the first validation result beside the one after remediation.
+
+    The report and each stage's issue summary get lasting names in the shared folder, where
+    a later session finds them with ``published``; a rerun replaces all three together.
+    """
+    run_dir, _, prod = _production(spark, data_dir, "audit-report", store_table=True)
+    log = audit.build_exception_log(prod, RUN_TIME, run_dir)
+    corrected, _, second = audit.remediation_run(prod, _responses(spark, data_dir), RUN_TIME, run_dir)
+    base = f"{shared_dir(spark)}/dqaudit-published"
+    tables = {
+        "audit_report": reports.remediation_report(prod, log, corrected, second),
+        "initial_issue_summary": reports.issue_summary(log),
+        "final_issue_summary": reports.issue_summary(second),
+    }
+    publish(spark, base, tables)
+    return published(spark, base, "audit_report")

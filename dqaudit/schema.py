@@ -94,6 +94,16 @@ CORRECTION_RESPONSE_SCHEMA = T.StructType(
     ]
 )
 
+CORRECTION_DISPATCH_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType(), True),
+        T.StructField("employee_id", T.StringType(), True),
+        T.StructField("id_num", T.StringType(), True),
+        T.StructField("rule_id", T.StringType(), True),
+        T.StructField("sent_at", T.TimestampType(), True),
+    ]
+)
+
 RULE_OWNER_SCHEMA = T.StructType(
     [
         T.StructField("rule_id", T.StringType(), True),

@@ -2,25 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dqaudit.schema import (
+    CORRECTION_DISPATCH_SCHEMA,
     CORRECTION_RESPONSE_SCHEMA,
     EXTRACT_SCHEMA,
+    INTEGER_COLUMNS,
     PROFILE_COLUMNS,
     RULE_OWNER_SCHEMA,
     STAGING_SCHEMA,
 )
+from dqaudit.sources.storage import store
 
 EMPLOYEE_PROFILE = "employee_profile"
 CORRECTION_RESPONSE = "correction_response"
+CORRECTION_DISPATCH = "correction_dispatch"
 RULE_OWNER = "rule_owner"
 
 _SCHEMAS = {
     EMPLOYEE_PROFILE: EXTRACT_SCHEMA,
     CORRECTION_RESPONSE: CORRECTION_RESPONSE_SCHEMA,
+    CORRECTION_DISPATCH: CORRECTION_DISPATCH_SCHEMA,
     RULE_OWNER: RULE_OWNER_SCHEMA,
 }
 
@@ -94,8 +101,29 @@ def export_csv(
     )
 
 
-def stage_table(raw: DataFrame) -> DataFrame:
-    """Conform any input to the 13 staging columns and types, by name."""
-    return raw.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STAGING_SCHEMA.fields]
-    )
+#: How a text column of numbers spells a missing value.
+MISSING_NUMBER = "N/A"
+
+
+def stage_table(delivery: DataFrame) -> DataFrame:
+    """Conform a delivery to the 13 staging columns and types.
+
+    Columns are matched by name, ignoring case; their order and further columns don't
+    matter. Text stays as it is. Numbers may come as text, with ``N/A`` for a missing one;
+    any other text that is no number is an error.
+    """
+    names = {c.lower(): F.col(f"`{c}`") for c in delivery.columns}
+
+    def conform(field: T.StructField) -> Column:
+        value = names[field.name]
+        if field.name in INTEGER_COLUMNS:
+            value = F.nullif(value.cast("string"), F.lit(MISSING_NUMBER))
+        return value.cast(field.dataType).alias(field.name)
+
+    return delivery.select(*[conform(f) for f in STAGING_SCHEMA.fields])
+
+
+def stage_deliveries(deliveries: list[DataFrame], path: str) -> DataFrame:
+    """Store deliveries of differing layouts as one staging table at the new path ``path``;
+    every delivered row stays, repeated ones too."""
+    return store(reduce(DataFrame.unionByName, map(stage_table, deliveries)), path)

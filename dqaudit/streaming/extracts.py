@@ -5,27 +5,15 @@ over time. Progress lives in a checkpoint folder, so a stopped stream restarts
 where it stopped: the file source records which files each micro-batch read, and
 the file sink commits each batch's output once, so no row is lost or written twice.
 
-* :func:`load_extracts` appends every landed row to a staging table, late rows
-  included (there is no watermark: a row is never too late to be loaded).
-* :func:`maintain_issue_summary` keeps the issue summary current: each micro-batch
-  is committed to the staging table under its batch id (a replayed batch is not
-  added twice) and the summary is rebuilt from the whole staging table, so copies
-  that arrive in later extracts are removed exactly as in a batch run and never add
-  flags.
+:func:`load_extracts` appends every landed row to a staging table, late rows included
+(there is no watermark: a row is never too late to be loaded).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dqaudit.operators import reports
-from dqaudit.operators.production import clean_records
-from dqaudit.operators.rules import exception_log, rule_features
-from dqaudit.plans import audit
-from dqaudit.schema import EXTRACT_SCHEMA, PRODUCTION_COLUMNS, PROFILE_COLUMNS
-from dqaudit.sources.storage import store
-from dqaudit.sources.versions import commit, committed, new_attempt, write_committed
+from dqaudit.schema import EXTRACT_SCHEMA
 
 
 def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -57,86 +45,3 @@ def load_extracts(
     )
     writer.trigger(availableNow=True).start().awaitTermination()
     return spark.read.schema(EXTRACT_SCHEMA).parquet(staging_dir)
-
-
-def _rebuild(batch: DataFrame, batch_id: int, work_dir: str, run_time, keep_log: bool) -> None:
-    """Add a micro-batch to the staging table and rebuild the issue summary (and, with
-    ``keep_log``, production and the log) from the whole table.
-
-    The batch is written to a fresh attempt folder and committed under its batch id;
-    a replayed batch that was already committed is not added again. The rebuilt
-    results go to a new attempt folder committed as ``latest``, so readers always see
-    a complete result and earlier results stay intact.
-
-    The summary alone needs no record numbers, so without ``keep_log`` the flags are
-    counted on the deduplicated, typed records directly: no sort and no stored
-    production table per batch; the records are stored unsorted for the two passes
-    that read them.
-    """
-    spark = batch.sparkSession
-    staging = f"{work_dir}/staging"
-    key = f"batch={batch_id:012d}"
-    if key not in committed(spark, staging, latest=False):
-        write_committed(batch, staging, key)
-    paths = sorted(set(committed(spark, staging, latest=False).values()))
-    rows = spark.read.schema(EXTRACT_SCHEMA).parquet(*paths).select(*PROFILE_COLUMNS)
-    run = new_attempt(work_dir, "results")
-    if keep_log:
-        prod = audit.build_production_table(rows, run)
-        log = audit.build_exception_log(prod, run_time, run)
-    else:
-        # Stored once: the repeated-key pass and the rule pass both read the records.
-        records = store(clean_records(rows), f"{run}/records").withColumn("prod_id", F.monotonically_increasing_id())
-        log = exception_log(rule_features(records.select(*PRODUCTION_COLUMNS)), run_time)
-    reports.issue_summary(log).write.mode("errorifexists").parquet(f"{run}/issue_summary")
-    commit(spark, work_dir, "latest", run)
-
-
-def _latest_run(spark: SparkSession, work_dir: str) -> str:
-    return committed(spark, work_dir)["latest"]
-
-
-def maintain_issue_summary(
-    spark: SparkSession,
-    landing_dir: str,
-    work_dir: str,
-    checkpoint_dir: str,
-    run_time,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Keep the issue summary current with everything landed; return the latest one."""
-    (
-        read_landing(spark, landing_dir, files_per_batch)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: _rebuild(batch, batch_id, work_dir, run_time, keep_log=False))
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return spark.read.parquet(f"{_latest_run(spark, work_dir)}/issue_summary").select(
-        "rule_id", "error_type", "issue_category", "severity", "total_records"
-    ).orderBy(F.desc("total_records"), "rule_id", "error_type")
-
-
-def maintain_exception_log(
-    spark: SparkSession,
-    landing_dir: str,
-    work_dir: str,
-    checkpoint_dir: str,
-    run_time,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Keep the exception log current with everything landed; return the latest log.
-
-    Each micro-batch rebuilds production and the log from the whole staging table
-    into a folder named by its batch id, so readers always see a complete log.
-    """
-    (
-        read_landing(spark, landing_dir, files_per_batch)
-        .writeStream.option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: _rebuild(batch, batch_id, work_dir, run_time, keep_log=True))
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    return spark.read.parquet(f"{_latest_run(spark, work_dir)}/exception_log")
