@@ -2,8 +2,15 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from dqaudit.functions.collation import ci
+from dqaudit.operators import reports
+from dqaudit.operators.extracts import merged_production
+from dqaudit.operators.production import clean_records
+from dqaudit.operators.rules import exception_log, rule_features
 from dqaudit.schema import EXTRACT_SCHEMA
-from dqaudit.streaming.extracts import load_extracts, maintain_issue_summary
+from dqaudit.streaming import summary
+from dqaudit.streaming.extracts import load_extracts
+from dqaudit.streaming.log import maintain_exception_log
 from tests.helpers import VALID
 
 RUN = "2025-01-01 00:00:00"
@@ -38,13 +45,61 @@ def test_restart_resumes_without_loss_or_repeat(spark, scratch):
     assert out.filter(F.col("name") == "P0").count() == 2
 
 
-def test_issue_summary_counts_late_copies_once(spark, scratch):
-    landing = f"{scratch}/landing"
-    first = rows_for("2024-01", 3)
-    extract_rows(spark, first).write.mode("append").parquet(landing)
-    s1 = maintain_issue_summary(spark, landing, f"{scratch}/work", f"{scratch}/ckpt", RUN)
-    # The same records delivered again next month: copies, so no new flags.
-    again = [dict(r, extract_month="2024-02", loaded_at=dt.datetime(2024, 2, 3)) for r in first]
-    extract_rows(spark, again).write.mode("append").parquet(landing)
-    s2 = maintain_issue_summary(spark, landing, f"{scratch}/work", f"{scratch}/ckpt", RUN)
-    assert sorted(map(tuple, s1.collect())) == sorted(map(tuple, s2.collect()))
+def summary_of(spark, rows):
+    """The issue summary of rows taken in as one batch."""
+    records = clean_records(extract_rows(spark, rows)).withColumn("prod_id", F.monotonically_increasing_id())
+    return sorted(map(tuple, reports.issue_summary(exception_log(rule_features(records), RUN)).collect()))
+
+
+def landed(rows, month):
+    return [dict(r, extract_month=month, loaded_at=dt.datetime(int(month[:4]), int(month[5:]), 3)) for r in rows]
+
+
+def deliveries():
+    """Three months (made up): copies, another spelling of a record, and keys repeated later."""
+    first = rows_for("2024-01", 3) + [dict(rows_for("2024-01", 1, start=50)[0], id_num="32011990042Ü0050", email=None)]
+    second = landed(first[:2], "2024-02") + landed([dict(first[3], id_num="32011990042U0050")], "2024-02")
+    second += landed([dict(VALID, name="Other", email="P0@EXAMPLE.ORG", employee_id="x")], "2024-02")
+    third = landed([dict(VALID, name="Third", email="p0@example.org", employee_id="y", thp=None)], "2024-03")
+    return [first, second, third]
+
+
+def test_summary_after_each_month_equals_a_full_count(spark, scratch):
+    waves = deliveries()
+    # The first wave holds one month, the second two; the stream is stopped in between.
+    for wave in (waves[0], waves[1] + waves[2]):
+        extract_rows(spark, wave).write.mode("append").parquet(f"{scratch}/landing")
+        summary.follow_extracts(spark, f"{scratch}/landing", f"{scratch}/work", f"{scratch}/ckpt")
+    summary.follow_extracts(spark, f"{scratch}/landing", f"{scratch}/work", f"{scratch}/ckpt")
+    found = {}
+    for row in summary.summary_by_month(spark, f"{scratch}/work").collect():
+        found.setdefault(row[0], []).append(tuple(row)[1:])
+    want, so_far = {}, []
+    for month, wave in zip(("2024-01", "2024-02", "2024-03"), waves):
+        so_far += wave
+        want[month] = summary_of(spark, so_far)
+    assert {m: sorted(rows) for m, rows in found.items()} == want
+    assert sorted(map(tuple, summary.current_summary(spark, f"{scratch}/work").collect())) == want["2024-03"]
+
+
+def test_log_keeps_record_numbers_and_flags_earlier_holders(spark, scratch):
+    logs, ids = [], []
+    for wave in deliveries():
+        extract_rows(spark, wave).write.mode("append").parquet(f"{scratch}/landing")
+        log = maintain_exception_log(spark, f"{scratch}/landing", f"{scratch}/work", f"{scratch}/ckpt", RUN)
+        logs.append({(r.prod_id, r.rule_id) for r in log.collect()})
+        ids.append({r.name: r.prod_id for r in merged_production(spark, f"{scratch}/work/production").collect()})
+    assert logs[0] < logs[1] < logs[2] and ids[0].items() <= ids[1].items() <= ids[2].items()
+    assert sorted(ids[2].values()) == list(range(1, 7))
+    # The second month repeats an address of the first: both records are flagged from then on.
+    holders = {(ids[2][name], "VR013") for name in ("P0", "Other")}
+    assert not holders & logs[0] and holders <= logs[1]
+    full = exception_log(rule_features(merged_production(spark, f"{scratch}/work/production")), RUN)
+    assert logs[2] == {(r.prod_id, r.rule_id) for r in full.collect()} and len(logs[2]) == log.count()
+
+
+def test_letter_case_is_all_that_plain_text_ignores(spark):
+    """Look-ups by hash rest on this for every pair of printable ASCII characters."""
+    letters = spark.range(32, 127).select(F.char("id").alias("a"))
+    pairs = letters.join(letters.withColumnRenamed("a", "b"), F.lit(True))
+    assert pairs.filter((ci("a") == ci("b")) != (F.lower("a") == F.lower("b"))).count() == 0
