@@ -9,12 +9,14 @@ threshold; a group is everything connected by links.
    Each part is therefore looked up ``WIDTH`` times, with each of its values left out, and
    every pair within that signature distance meets under some key. At a similarity of
    0.85 a pair is missed with a chance of about 6 in a million.
-3. Texts that meet, directly or through others, form a candidate cluster. Within clusters
-   all pairs are confirmed on full sets, a block of texts against another at a time, and
-   only a spanning forest of the links leaves a block.
-
-A key shared by very many texts reaches its bucket once per batch; a large cluster is
-spread over its pairs of blocks.
+3. Texts that meet, directly or through others, form a candidate cluster. Clusters are
+   confirmed on full sets, a block of texts against another at a time, and only a spanning
+   forest of the links leaves a pair of blocks. First one block meets all others. What that
+   leaves unconnected then meets the whole cluster; texts of one group needn't meet again.
+
+A key shared by very many texts reaches its bucket once per batch. A large cluster is spread
+over its pairs of blocks, whose number grows in step with it as long as most of its texts
+are near copies of each other.
 """
 
 from __future__ import annotations
@@ -30,8 +32,8 @@ from pyspark.sql import functions as F
 
 from dqaudit.llm.bytescan import mix, text_bytes
 from dqaudit.llm.exchange import bucket_count, by_bucket, join_small, unpack
-from dqaudit.llm.graph import components
 from dqaudit.llm.shingles import shingle_sets, signature
+from dqaudit.operators.components import components
 from dqaudit.sources.storage import new_run_dir, store
 
 PARTS, WIDTH = 8, 6
@@ -105,7 +107,8 @@ def _meet_in_bucket(group: pa.Table) -> pa.Table:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = [own.tobytes() for own in shingle_sets(*text_bytes(batch.column(1)))]
-        yield pa.record_batch([batch.column(0), batch.column(2), batch.column(3), pa.array(sets, pa.binary())], names=["doc_id", "cluster", "blocks", "hashes"])
+        columns = [batch.column(0), *(batch.column(i) for i in range(2, batch.num_columns)), pa.array(sets, pa.binary())]
+        yield pa.record_batch(columns, names=["doc_id", "cluster", "block", "open", "blocks", "hashes"])
 
 
 def _confirm(percent: int):
@@ -141,6 +144,29 @@ def _confirm(percent: int):
     return links
 
 
+def _compare(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links within each ``cluster`` of ``members``: its first ``open`` blocks meet all its ``blocks``."""
+    sets = join_small(docs, members, "doc_id", "inner").select("doc_id", "text", "cluster", "block", "open", "blocks")
+    sets = sets.mapInArrow(_sets, "doc_id long, cluster long, block int, open int, blocks int, hashes binary")
+    met = F.when(F.col("block") < F.col("open"), F.col("blocks")).otherwise(F.col("open"))
+    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+    pairs = pairs.select("doc_id", "hashes", "cluster", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return pairs.groupBy("cluster", "i", "j").applyInArrow(_confirm(percent), "a long, b long")
+
+
+def _unconnected(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Clusters that fall into several ``groups``, with the texts outside the largest one in open blocks."""
+    grouped = members.select("doc_id", "cluster").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    grouped = grouped.withColumn("group", F.coalesce("component", "doc_id"))
+    sizes = grouped.groupBy("cluster", "group").agg(F.count("*").alias("n")).groupBy("cluster")
+    sizes = sizes.agg(F.max(F.struct("n", "group")).alias("main"), F.sum("n").alias("n")).filter("n > main.n")
+    open_, closed = (F.ceil(n / BLOCK).cast("int") for n in (F.col("n") - F.col("main.n"), F.col("main.n")))
+    spread = grouped.join(sizes.select("cluster", F.col("main.group").alias("main"), open_.alias("open"), closed.alias("closed")), "cluster")
+    place = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+    block = F.when(F.col("group") == F.col("main"), F.col("open") + place("closed")).otherwise(place("open"))
+    return spread.select("doc_id", "cluster", block.alias("block"), "open", (F.col("open") + F.col("closed")).alias("blocks"))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Link documents whose shingle sets are at least ``percent`` per cent similar.
 
@@ -161,14 +187,13 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     clusters = components(met.union(keyed.filter("a IS NOT NULL").select("a", "b")))
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = clusters.join(sizes, "component").select(F.col("id").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
-    members = store(members, f"{folder}/clusters")
-    sets = join_small(docs, members, "doc_id", "inner").select("doc_id", "text", "cluster", "blocks")
-    sets = sets.mapInArrow(_sets, "doc_id long, cluster long, blocks int, hashes binary")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    pairs = sets.withColumn("own", own).withColumn("other", other)
-    pairs = pairs.select("doc_id", "hashes", "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    linked = store(pairs.groupBy("cluster", "i", "j").applyInArrow(_confirm(percent), "a long, b long"), f"{folder}/links")
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")
+    members = store(members.select("doc_id", "cluster", block, F.lit(1).alias("open"), "blocks"), f"{folder}/clusters")
+    linked = store(_compare(docs, members, percent), f"{folder}/links")
+    large = members.filter("blocks > 1")
+    if not large.isEmpty():
+        rest = store(_unconnected(large, components(linked)), f"{folder}/rest")
+        linked = linked.union(store(_compare(docs, rest, percent), f"{folder}/more-links"))
     groups = components(linked).withColumnRenamed("id", "doc_id")
     named = store(texts.select("set_digest", "doc_id").join(groups, "doc_id", "left").select("set_digest", F.coalesce("component", "doc_id").alias("component")), f"{folder}/groups")
     found = join_small(sketches.select("doc_id", "n_shingles", "set_digest"), named, "set_digest", "left", "set_digest")
