@@ -503,7 +503,7 @@ def merge_monthly_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.merge_extracts(spark, read_extracts(spark, data_dir), new_run_dir(spark, "merged"))
 
 
-def merge_extracts_again(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_extract_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every monthly extract, then deliver all of them a second time; the stored
     production table stays as it was."""
     store_dir, delivered = new_run_dir(spark, "merged-again"), read_extracts(spark, data_dir)
