@@ -26,7 +26,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: A credential word, perhaps a linking word, a separator, and the value.
 _CONTEXT = re.compile(
     r"""\b(?:password|passwd|passphrase|pwd|secret|token|api[ _-]?key|access[ _-]?key|private[ _-]?key|credentials?|bearer|auth)\b["']?"""
-    r"""(?:\s{0,3}[:=]\s{0,3}|\s+(?:is|was|ist|est|es)\s+|\s+(?=\S*\d))["'`]?([^\s"'`<>]{8,256})""",
+    r"""(?:\s{0,3}[:=]\s{0,3}|\s+(?:is|was|ist|est|es)\s+|\s+(?=\S*\d))["'`]?([^\s"'`<>]{8,})""",
     re.I | re.A,
 )
 #: Frequent parts of passwords and placeholders, commonest first.
@@ -34,35 +34,48 @@ COMMON = "password admin login welcome master secret token example changeme defa
 _RANK = {word: i + 2 for i, word in enumerate(COMMON)}
 _ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 _NEXT = {pair for row in _ROWS for line in (row, row[::-1]) for pair in zip(line, line[1:])}
+#: Repeats and keyboard walks: whether a character continues one, and what one costs besides its length.
+_RUNS = ((lambda a, b: a == b, 1.5), (lambda a, b: (a, b) in _NEXT, 2.0))
 _DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d")
 #: Decimal logarithm of the guesses from which a value counts as a secret.
 HARD = 10.0
 
 
 def guess_cost(value: str) -> float:
-    """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` takes."""
+    """Decimal logarithm of the guesses that the cheapest segmentation of ``value`` takes.
+
+    A long value is left as soon as no continuation can cost less than ``HARD``; the result
+    is then a lower bound that is at least ``HARD``.
+    """
+    value = value.replace("\u0130", "I")  # the only letter that gets longer in lower case
     lower = value.lower()
     letters = sum((any(c.islower() for c in value) * 26, any(c.isupper() for c in value) * 26, any(c.isdigit() for c in value) * 10, any(not c.isalnum() for c in value) * 33))
-    spans: dict[int, list[tuple[int, float]]] = {}
+    brute = math.log10(max(10, letters))
+    best = [0.0] + [math.inf] * len(value)
+    look = 64
+
+    def reach(end: int, cost: float) -> None:
+        best[end] = min(best[end], cost)
+
     for i in range(len(value)):
-        for length in range(3, 12):
-            if rank := _RANK.get(lower[i : i + length]):
-                capitals = value[i : i + length] != lower[i : i + length]
-                spans.setdefault(i + length, []).append((i, math.log10(rank * (1 + capitals))))
+        so_far = best[i]
+        reach(i + 1, so_far + brute)
+        for end in range(i + 3, min(i + 11, len(value)) + 1):
+            if rank := _RANK.get(lower[i:end]):
+                reach(end, so_far + math.log10(rank * (1 + (value[i:end] != lower[i:end]))))
         if date := _DATE.match(value, i):
-            spans.setdefault(date.end(), []).append((i, math.log10(36_500 if date.end() - i > 4 else 120)))
-    for same, cost in ((lambda a, b: a == b, 1.5), (lambda a, b: (a, b) in _NEXT, 2.0)):
-        first = 0
-        for i in range(1, len(lower) + 1):
-            if i == len(lower) or not same(lower[i - 1], lower[i]):
-                if i - first >= 3:
-                    for end in range(first + 3, i + 1):
-                        spans.setdefault(end, []).append((first, cost + math.log10(end - first)))
-                first = i
-    brute = math.log10(max(10, letters))
-    best = [0.0]
-    for end in range(1, len(value) + 1):
-        best.append(min([best[end - 1] + brute, *(best[start] + cost for start, cost in spans.get(end, ()))]))
+            reach(date.end(), so_far + math.log10(36_500 if date.end() - i > 4 else 120))
+        for same, cost in _RUNS:
+            if i == 0 or not same(lower[i - 1], lower[i]):
+                end = i + 1
+                while end < len(lower) and same(lower[end - 1], lower[end]):
+                    end += 1
+                    if end - i >= 3:
+                        reach(end, so_far + cost + math.log10(end - i))
+        if i == look:
+            if min(best[i + 1 :]) >= HARD:
+                return min(best[i + 1 :])
+            look *= 2
     return best[-1]
 
 
