@@ -4,7 +4,8 @@ Email and IP addresses, card and phone numbers are found by shape. They seed a b
 a word that often stands right before a seed becomes a lexical pattern, and identifiers of
 no known shape that follow a trusted pattern are personal data as well. Patterns and
 instances are scored in turn over their shared graph for a few rounds. A pattern's score
-counts every occurrence of its word in the corpus, so everyday words never qualify.
+sets its trusted uses against all uses of its word in the corpus, so everyday words never
+qualify. Uses with the same words on both sides count once, so copies don't change a score.
 
 Everything is expressed in built-in functions. Where a match lies follows from the lengths
 of the matches and of the text between them, which takes two passes that only texts with a
@@ -32,7 +33,7 @@ SHAPES = {
 _IDENTIFIER = r"(?<!\S)(?:[^\s0-9]++\s)?+[^\s0-9]*+[0-9]\S*+"
 
 ROUNDS = 3
-#: Distinct seeds that a pattern needs, and the share of its word's occurrences they must make up.
+#: Distinct seeds that a pattern needs, and the share of its word's uses that must be trusted.
 LEAST_SEEDS, LEAST_SHARE = 3, 0.3
 _LEAST_DIGITS = 5
 
@@ -86,19 +87,30 @@ def _spell(kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
 
+def _uses(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """How often each of the words is used before each identifier, and before anything else (NULL)."""
+    words = F.split("text", r"\s+")
+    # The word before and the word after each word; none at the ends of a text.
+    sides = F.arrays_zip(F.concat(F.array(F.lit("")), words).alias("before"), F.concat(words, F.array(F.lit(""))).alias("context"), F.slice(F.concat(words, F.array(F.lit(""), F.lit(""))), 2, F.size(words) + 1).alias("after"))
+    around = docs.select(F.inline(sides)).select(F.lower("context").alias("context"), "before", "after")
+    around = join_small(around, contexts, "context", "inner", "context")
+    apart = around.select("context", F.when(F.col("after").rlike("[0-9]"), F.col("after")).alias("instance"), F.xxhash64("before", "after").alias("sides")).distinct()
+    return apart.groupBy("context", "instance").agg(F.count("*").alias("uses"))
+
+
 def _trusted_patterns(seen: DataFrame, docs: DataFrame, folder: str) -> DataFrame:
     """The words whose followers are personal data, from ``seen`` (context, instance, seed)."""
     graph = store(seen.groupBy("context", "instance").agg(F.max("seed").alias("seed")), f"{folder}/graph")
     able = graph.filter("seed").groupBy("context").agg(F.count("*").alias("seeds")).filter(F.col("seeds") >= LEAST_SEEDS)
     able = store(able, f"{folder}/contexts")
-    words = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("context"))
-    uses = store(join_small(words, able.select("context"), "context", "inner", "context").groupBy("context").agg(F.count("*").alias("uses")), f"{folder}/uses")
-    edges = graph.join(uses, "context")
+    uses = store(_uses(docs, able.select("context")), f"{folder}/uses")
+    totals = uses.groupBy("context").agg(F.sum("uses").alias("total"))
+    edges = store(graph.join(uses, ["context", "instance"]).join(totals, "context"), f"{folder}/edges")
     known = edges.filter("seed").select("instance").distinct()
     for step in range(ROUNDS):
-        # Trusted instances of each pattern against all uses of its word.
-        scores = edges.join(known, "instance", "left_semi").groupBy("context").agg(F.count("*").alias("held"), F.first("uses").alias("uses"))
-        patterns = store(scores.filter((F.col("held") >= LEAST_SEEDS) & (F.col("held") >= LEAST_SHARE * F.col("uses"))).select("context"), f"{folder}/patterns-{step}")
+        # Uses of each pattern with a trusted instance against all uses of its word.
+        scores = edges.join(known, "instance", "left_semi").groupBy("context").agg(F.count("*").alias("held"), F.sum("uses").alias("uses"), F.first("total").alias("total"))
+        patterns = store(scores.filter((F.col("held") >= LEAST_SEEDS) & (F.col("uses") >= LEAST_SHARE * F.col("total"))).select("context"), f"{folder}/patterns-{step}")
         known = store(edges.filter("seed").select("instance").union(edges.join(patterns, "context", "left_semi").select("instance")).distinct(), f"{folder}/instances-{step}")
     return patterns
 
