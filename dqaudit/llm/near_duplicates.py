@@ -4,11 +4,12 @@ Two documents are linked when the Jaccard similarity of their word-shingle sets
 threshold; a group is everything connected by links.
 
 1. Documents with equal sets are one *text* from here on, so copies cost one comparison.
-2. A signature holds ``PARTS`` x ``WIDTH`` MinHash values. Two signatures that differ in
-   at most ``2 * PARTS - 1`` values differ in at most one value of some part (pigeonhole).
+2. A signature holds some parts of ``WIDTH`` MinHash values. Two signatures that differ in
+   at most one value less than twice the parts differ in at most one value of some part
+   (pigeonhole).
    Each part is therefore looked up ``WIDTH`` times, with each of its values left out, and
-   every pair within that signature distance meets under some key. At a similarity of
-   0.85 a pair is missed with a chance of about 6 in a million.
+   every pair within that signature distance meets under some key. The number of parts
+   follows from the threshold: a pair right at it is missed with a chance of at most ``MISSED``.
 3. Texts that meet, directly or through others, form a candidate cluster. Clusters are
    confirmed on full sets, a block of texts against another at a time, and only a spanning
    forest of the links leaves a pair of blocks. First one block meets all others. What that
@@ -24,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import hashlib
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -36,29 +38,38 @@ from dqaudit.llm.shingles import shingle_sets, signature
 from dqaudit.operators.components import components
 from dqaudit.sources.storage import new_run_dir, store
 
-PARTS, WIDTH = 8, 6
+#: Values in a part of a signature, and the largest chance to miss a pair.
+WIDTH, MISSED = 6, 1e-5
 #: Texts in one block of a cluster.
 BLOCK = 384
 
-_random = np.random.default_rng(23)
-_VALUE = _random.integers(1, 1 << 63, (PARTS, WIDTH), dtype=np.uint64)
-_KEY = _random.integers(1, 1 << 63, (PARTS, WIDTH), dtype=np.uint64)
 _MEMBER = np.dtype([("key", "<u8"), ("doc", "<i8")])
 _COLUMNS = 4096
 
 
-def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parts_for(percent: int) -> int:
+    """Parts that a signature needs so that pairs of this similarity meet."""
+    same = percent / 100
+    meets = same**WIDTH + WIDTH * (1 - same) * same ** (WIDTH - 1)
+    return math.ceil(math.log(MISSED) / math.log1p(-meets)) if meets < 1 else 1
+
+
+def _sketch(parts: int):
     """Set size, a digest of the set and the signature of every text."""
-    for batch in batches:
-        sizes, digests, signatures = [], [], []
-        for own in shingle_sets(*text_bytes(batch.column(1))):
-            sizes.append(len(own))
-            digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
-            signatures.append(signature(own, PARTS * WIDTH).tobytes() if len(own) else None)
-        yield pa.record_batch(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
-            names=["doc_id", "n_shingles", "set_digest", "signature"],
-        )
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, digests, signatures = [], [], []
+            for own in shingle_sets(*text_bytes(batch.column(1))):
+                sizes.append(len(own))
+                digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
+                signatures.append(signature(own, parts * WIDTH).tobytes() if len(own) else None)
+            yield pa.record_batch(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
+                names=["doc_id", "n_shingles", "set_digest", "signature"],
+            )
+
+    return scan
 
 
 def _meet(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,18 +93,19 @@ def _meetings(links: np.ndarray, rows: list[tuple[int, bytes]] = ()) -> pa.Table
     )
 
 
-def _look_up(buckets: int):
-    """Every text under its PARTS x WIDTH keys; texts of one batch that share a key are linked at once."""
+def _look_up(buckets: int, parts: int):
+    """Every text under a key for each value of its signature; texts of one batch that share a key are linked at once."""
+    factors, salts = np.random.default_rng(23).integers(1, 1 << 63, (2, parts, WIDTH), dtype=np.uint64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, PARTS, WIDTH) * _VALUE
-            keys = mix(values.sum(2, dtype=np.uint64)[:, :, None] - values + _KEY)
+            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, parts, WIDTH) * factors
+            keys = mix(values.sum(2, dtype=np.uint64)[:, :, None] - values + salts)
             members = np.empty(keys.size, _MEMBER)
-            members["key"], members["doc"] = keys.ravel(), np.repeat(ids, PARTS * WIDTH)
+            members["key"], members["doc"] = keys.ravel(), np.repeat(ids, parts * WIDTH)
             first, links = _meet(members)
             yield from _meetings(links, list(by_bucket(first["key"] % np.uint64(buckets), first))).to_batches()
 
@@ -176,12 +188,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     stands alone. Rows without a ``doc_id`` are left out.
     """
     spark = docs.sparkSession
-    folder, buckets = new_run_dir(spark, "near-duplicates"), bucket_count(docs)
+    folder, buckets, parts = new_run_dir(spark, "near-duplicates"), bucket_count(docs), parts_for(percent)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
-    sketches = store(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_digest binary, signature binary"), f"{folder}/sketches")
+    sketches = store(docs.mapInArrow(_sketch(parts), "doc_id long, n_shingles long, set_digest binary, signature binary"), f"{folder}/sketches")
     texts = sketches.filter("n_shingles > 0").groupBy("set_digest").agg(F.min(F.struct("doc_id", "signature")).alias("t"))
     texts = store(texts.select("set_digest", "t.doc_id", "t.signature"), f"{folder}/texts")
-    keyed = texts.select("doc_id", "signature").mapInArrow(_look_up(buckets), "bucket int, packed binary, a long, b long")
+    keyed = texts.select("doc_id", "signature").mapInArrow(_look_up(buckets, parts), "bucket int, packed binary, a long, b long")
     keyed = store(keyed, f"{folder}/keys")
     met = keyed.filter("packed IS NOT NULL").groupBy("bucket").applyInArrow(_meet_in_bucket, "a long, b long")
     clusters = components(met.union(keyed.filter("a IS NOT NULL").select("a", "b")))

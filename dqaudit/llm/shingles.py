@@ -8,6 +8,7 @@ its words; a text without words has none.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -36,10 +37,15 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
                 yield mix(np.array([(word[a:b] * _ODD[8 * (b - a) : 8 * (b - a) + b - a]).sum()], np.uint64)) if b > a else runs[:0]
 
 
+@cache
+def _factors(size: int) -> np.ndarray:
+    return np.random.default_rng(29).integers(0, 1 << 63, (size, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def signature(hashes: np.ndarray, size: int) -> np.ndarray:
     """``size`` MinHash values of 16 bits each; two sets agree in a value with a chance equal to their Jaccard similarity."""
     least = np.full(size, np.iinfo(np.uint64).max, np.uint64)
-    factors = _ODD[-size:, None]
+    factors = _factors(size)
     for first in range(0, len(hashes), 4096):
         np.minimum(least, (factors * hashes[None, first : first + 4096]).min(1), out=least)
     return (mix(least) & np.uint64(0xFFFF)).astype(np.uint16)
