@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dqaudit.llm import bpe, main_text, near_duplicates, packing, pii, quality, repeats, secrets, top_k, toxicity
+from dqaudit.llm import bpe, hard_negatives, main_text, near_duplicates, packing, pii, quality, repeats, secrets, token_files, top_k, toxicity, whitening
+from dqaudit.llm.vectors import is_sound, scaled
+from dqaudit.sources.storage import new_run_dir
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +85,23 @@ def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     found = main_text.extract_main_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def write_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files and read them back."""
+    folder = f"{new_run_dir(spark, 'tokens')}/files"
+    token_files.write_tokens(_documents(spark, data_dir), folder)
+    return token_files.read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector, with one label in seven off by one as label noise."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their 32 strongest components, uncorrelated and of unit variance."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").filter(is_sound(F.col("embedding")))
+    return whitening.whiten(vectors, F.transform(scaled(F.col("embedding"), 64), lambda x: x + 1_000_000))
