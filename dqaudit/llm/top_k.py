@@ -17,44 +17,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqaudit.llm.exchange import BROADCAST_BYTES
+from dqaudit.llm.vectors import QUERIES, VECTORS, is_sound, meet, one_per_id, pack_blocks, scaled
 from dqaudit.sources.storage import new_run_dir, store
 
-#: Queries and vectors in a block.
-QUERIES, VECTORS = 512, 8192
 _SCALE = 1024
 
 
-def _blocks(size: int):
-    """Vectors of one length side by side: ids, components and cutoffs as packed arrays."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dims = batch.column(1).value_lengths().to_numpy(zero_copy_only=False)
-            for width in np.unique(dims).tolist():
-                rows = np.flatnonzero(dims == width)
-                for first in range(0, len(rows), size):
-                    part = batch.take(pa.array(rows[first : first + size]))
-                    packed = [part.column(0).to_numpy(), part.column(1).flatten().to_numpy(), part.column(2).to_numpy()]
-                    yield pa.record_batch([pa.array([width], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in packed)], names=["dims", "ids", "components", "cutoffs"])
-
-    return run
-
-
-def _block_table(rows: DataFrame, size: int, prefix: str) -> DataFrame:
-    packed = rows.mapInArrow(_blocks(size), "dims int, ids binary, components binary, cutoffs binary")
-    return packed.select(*(F.col(c).alias(prefix + c) for c in packed.columns))
-
-
 def _search(k: int, resolve: bool):
     """Phase 1 (score lists) or, with cutoffs known, phases 2 and 3 (exact entries)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                query_ids, ids = np.frombuffer(row["q_ids"], np.int64), np.frombuffer(row["ids"], np.int64)
-                queries = np.frombuffer(row["q_components"], np.int64).reshape(len(query_ids), -1)
-                vectors = np.frombuffer(row["components"], np.int64).reshape(len(ids), -1)
+                query_ids, ids = np.frombuffer(row["q_vec_id"], np.int64), np.frombuffer(row["vec_id"], np.int64)
+                queries = np.frombuffer(row["q_v"], np.int64).reshape(len(query_ids), -1)
+                vectors = np.frombuffer(row["v"], np.int64).reshape(len(ids), -1)
                 a, b = queries.astype(np.float32), vectors.astype(np.float32)
                 scores = a @ b.T
                 # Rounding of a sum of products in single precision, at most.
@@ -65,7 +42,7 @@ def _search(k: int, resolve: bool):
                     q, i = np.nonzero(np.isfinite(best))
                     found = [query_ids[q], np.zeros(len(q), np.int64), np.floor(best[q, i] - slack[q]).astype(np.int64)]
                 else:
-                    cutoff = np.frombuffer(row["q_cutoffs"], np.int64)
+                    cutoff = np.frombuffer(row["q_cutoff"], np.int64)
                     q, i = np.nonzero((scores >= (cutoff - slack - 1)[:, None]) & np.isfinite(scores))
                     exact = np.concatenate([np.einsum("ij,ij->i", queries[q[n : n + 65536]], vectors[i[n : n + 65536]]) for n in range(0, len(q), 65536)] or [np.zeros(0, np.int64)])
                     order = np.lexsort((ids[i], -exact, q))
@@ -83,24 +60,21 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     Components count as floor(1024 x). All vectors but the query's own are candidates;
     ties go to the smaller ``vec_id``. Vectors that are NULL or empty, or hold a NULL or
     non-finite component, take no part; vectors of another length than the query's are not
-    compared with it. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
+    compared with it. Of several rows with one ``vec_id``, the one whose components sort
+    first counts. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     folder = new_run_dir(vectors.sparkSession, "top-k")
-    value = F.col("embedding").cast("array<double>")
-    sound = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    scaled = F.transform(value, lambda x: F.floor(x * _SCALE))
-    found = vectors.filter(sound & (F.size("embedding") > 0)).select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("v"))
+    found = vectors.filter(is_sound(F.col("embedding")) & F.col("vec_id").isNotNull())
+    found = found.select(F.col("vec_id").cast("long").alias("vec_id"), scaled(F.col("embedding"), _SCALE).alias("v"))
+    found = store(one_per_id(found, ["v"]), f"{folder}/vectors")
     queries = store(found.filter(is_query), f"{folder}/queries")
     count = queries.count()
-    blocks = _block_table(found.withColumn("cutoff", F.lit(0).cast("long")), VECTORS, "")
+    blocks = pack_blocks(found, VECTORS)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     def best(cutoffs: DataFrame, resolve: bool) -> DataFrame:
-        own = _block_table(cutoffs.repartition(max(1, -(-count // QUERIES))), QUERIES, "q_")
-        width = F.octet_length("q_components") + F.octet_length("q_ids")
-        own = store(own, f"{folder}/blocks-{int(resolve)}")
-        small = (own.agg(F.sum(width.cast("long"))).first()[0] or 0) <= BROADCAST_BYTES
-        met = blocks.join(F.broadcast(own) if small else own, F.col("dims") == F.col("q_dims"))
+        own = pack_blocks(cutoffs.repartition(max(1, -(-count // QUERIES))), QUERIES, "q_")
+        met = meet(blocks, store(own, f"{folder}/blocks-{int(resolve)}"))
         lists = met.mapInArrow(_search(k, resolve), "query_id long, vec_id long, score long")
         return lists.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
