@@ -11,6 +11,7 @@ Decoding joins the bytes of the halves in the same tree.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ LEAF, REACH = 16_384, 64
 _SETTLED = regex.compile(r"(?<=\S)(?=\s)")
 
 
-def _joined(encoding, text: str, first: int, cut: int, last: int, left: list[int], right: list[int]) -> list[int]:
+def _joined(encoding, text: str, first: int, cut: int, last: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The ids of text[first:last] from those of its parts before and after ``cut``."""
     reach = REACH
     while True:
@@ -42,30 +43,30 @@ def _joined(encoding, text: str, first: int, cut: int, last: int, left: list[int
     spare, size = len(left), len(text[start:cut].encode())
     while size > 0:
         spare -= 1
-        size -= len(encoding.decode_single_token_bytes(left[spare]))
+        size -= len(encoding.decode_single_token_bytes(int(left[spare])))
     skip, size = 0, len(text[cut:end].encode())
     while size > 0:
-        size -= len(encoding.decode_single_token_bytes(right[skip]))
+        size -= len(encoding.decode_single_token_bytes(int(right[skip])))
         skip += 1
-    return left[:spare] + encoding.encode_ordinary(text[start:end]) + right[skip:]
+    return np.concatenate([left[:spare], np.array(encoding.encode_ordinary(text[start:end]), np.uint32), right[skip:]])
 
 
-def encode(encoding, text: str, leaf: int = LEAF) -> list[int]:
+def encode(encoding, text: str, leaf: int = LEAF) -> np.ndarray:
     """The ids of a text, equal to those of encoding it in one go."""
 
-    def part(first: int, last: int) -> list[int]:
+    def part(first: int, last: int) -> np.ndarray:
         if last - first <= leaf:
-            return encoding.encode_ordinary(text[first:last])
+            return np.array(encoding.encode_ordinary(text[first:last]), np.uint32)
         cut = (first + last) // 2
         return _joined(encoding, text, first, cut, last, part(first, cut), part(cut, last))
 
     return part(0, len(text))
 
 
-def decode(encoding, ids: list[int], leaf: int = LEAF) -> bytes:
-    """The bytes of a list of ids."""
+def decode(encoding, ids: np.ndarray, leaf: int = LEAF) -> bytes:
+    """The bytes that ids stand for."""
     if len(ids) <= leaf:
-        return encoding.decode_bytes(ids)
+        return encoding.decode_bytes(ids.tolist())
     half = len(ids) // 2
     return decode(encoding, ids[:half], leaf) + decode(encoding, ids[half:], leaf)
 
@@ -74,7 +75,7 @@ def _encode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_encoding(path)
         for batch in batches:
-            ids = [np.array(encode(encoding, t or ""), "<u4").tobytes() for t in batch.column(1).to_pylist()]
+            ids = [encode(encoding, t or "").astype("<u4").tobytes() for t in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
     return run
@@ -84,7 +85,7 @@ def _decode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = byte_encoding(path)
         for batch in batches:
-            texts = [decode(encoding, np.frombuffer(x or b"", "<u4").tolist()) for x in batch.column(1).to_pylist()]
+            texts = [decode(encoding, np.frombuffer(x or b"", "<u4")) for x in batch.column(1).to_pylist()]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
     return run
@@ -109,21 +110,28 @@ def decode_documents(encoded: DataFrame, rank_file: str | None = None) -> DataFr
     return encoded.select("doc_id", "ids").mapInArrow(_decode(_rank_file(rank_file)), "doc_id long, ids binary, decoded binary")
 
 
-def id_digests(decoded: DataFrame) -> DataFrame:
-    """``n_tokens`` and SHA-256 digests of the ids in decimal, joined by spaces, and of the decoded bytes."""
+def digest_documents(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Encode every text, decode it again and keep only digests, to compare or audit encodings.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import hashlib
+    Takes and treats ``docs`` as :func:`encode_documents` does. Returns ``n_tokens`` and the
+    SHA-256 of the ids in decimal, joined by spaces, and of the decoded bytes. A task holds the
+    ids of one text at a time.
+    """
+    path = _rank_file(rank_file)
 
-        spelled = [f"{i} " for i in range(1 << 16)]
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding, spelled = byte_encoding(path), [f" {i}" for i in range(1 << 16)]
         for batch in batches:
-            counts, ids_sha, text_sha = [], [], []
-            for ids, text in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                ids = np.frombuffer(ids, "<u4").tolist()
-                line = "".join([spelled[i] if i < 1 << 16 else f"{i} " for i in ids])[:-1]
-                counts.append(len(ids))
-                ids_sha.append(hashlib.sha256(line.encode()).hexdigest())
-                text_sha.append(hashlib.sha256(text).hexdigest())
-            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_sha), pa.array(text_sha)], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return decoded.select("doc_id", "ids", "decoded").mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+            rows = []
+            for text in batch.column(1):
+                ids = encode(encoding, text.as_py() or "")
+                line = hashlib.sha256()
+                for first in range(0, len(ids), LEAF):
+                    part = "".join([spelled[i] if i < 1 << 16 else f" {i}" for i in ids[first : first + LEAF].tolist()])
+                    line.update((part if first else part[1:]).encode())
+                rows.append((len(ids), line.hexdigest(), hashlib.sha256(decode(encoding, ids)).hexdigest()))
+            columns = list(zip(*rows)) or [()] * 3
+            yield pa.record_batch([batch.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.string(), pa.string())))], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return docs.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

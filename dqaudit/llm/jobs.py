@@ -58,7 +58,7 @@ def score_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with a byte-level vocabulary, decode it again and give digests of both."""
-    return bpe.id_digests(bpe.decode_documents(bpe.encode_documents(_documents(spark, data_dir))))
+    return bpe.digest_documents(_documents(spark, data_dir))
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

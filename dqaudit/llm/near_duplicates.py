@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from dqaudit.llm.bytescan import mix, text_bytes
 from dqaudit.llm.exchange import bucket_count, by_bucket, join_small, unpack
+from dqaudit.llm.identity import compared, repeated_ids
 from dqaudit.llm.shingles import shingle_sets, signature
 from dqaudit.operators.components import components
 from dqaudit.sources.storage import new_run_dir, store
@@ -185,12 +186,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     Takes ``doc_id`` and ``text``; further columns are not looked at. Returns per document
     ``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` it is connected
     to, itself included. A text that is NULL, empty or without words has no shingles and
-    stands alone. Rows without a ``doc_id`` are left out.
+    stands alone. Rows without a ``doc_id`` are left out. Rows with the same ``doc_id`` and
+    text get the same answer; of different texts under one ``doc_id`` only one is compared,
+    and the others stand alone.
     """
     spark = docs.sparkSession
     folder, buckets, parts = new_run_dir(spark, "near-duplicates"), bucket_count(docs), parts_for(percent)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id IS NOT NULL")
-    sketches = store(docs.mapInArrow(_sketch(parts), "doc_id long, n_shingles long, set_digest binary, signature binary"), f"{folder}/sketches")
+    docs, others = compared(docs, repeated_ids(docs, folder))
+    sketch = "doc_id long, n_shingles long, set_digest binary, signature binary"
+    sketches = store(docs.mapInArrow(_sketch(parts), sketch), f"{folder}/sketches")
     texts = sketches.filter("n_shingles > 0").groupBy("set_digest").agg(F.min(F.struct("doc_id", "signature")).alias("t"))
     texts = store(texts.select("set_digest", "t.doc_id", "t.signature"), f"{folder}/texts")
     keyed = texts.select("doc_id", "signature").mapInArrow(_look_up(buckets, parts), "bucket int, packed binary, a long, b long")
@@ -209,11 +214,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     groups = components(linked).withColumnRenamed("id", "doc_id")
     named = store(texts.select("set_digest", "doc_id").join(groups, "doc_id", "left").select("set_digest", F.coalesce("component", "doc_id").alias("component")), f"{folder}/groups")
     found = join_small(sketches.select("doc_id", "n_shingles", "set_digest"), named, "set_digest", "left", "set_digest")
-    return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    found = found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return found.unionByName(others.mapInArrow(_sketch(parts), sketch).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def keep_one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The rows without those that are near duplicates of a smaller ``doc_id``; all columns stay."""
-    groups = near_duplicate_groups(docs, percent)
-    surplus = store(groups.filter("doc_id <> component_id").select("doc_id"), new_run_dir(docs.sparkSession, "surplus"))
-    return join_small(docs, surplus, "doc_id", "left_anti").select(*docs.columns)
+    """The rows without those that are near duplicates of a smaller ``doc_id``; all columns stay.
+
+    Of rows with the same ``doc_id`` and text, one stays. Different texts under one
+    ``doc_id`` are no copies: one of them is compared, and the others stay.
+    """
+    folder = new_run_dir(docs.sparkSession, "surplus")
+    repeated = repeated_ids(docs, folder)
+    rows, others = compared(docs, repeated)
+    groups = near_duplicate_groups(rows, percent)
+    surplus = store(groups.filter("doc_id <> component_id").select("doc_id").distinct(), f"{folder}/surplus")
+    kept = join_small(rows, surplus, "doc_id", "left_anti").select(*docs.columns)
+    if repeated is None:
+        return kept
+    kept = kept.unionByName(others).withColumn("__text", F.xxhash64("text"))
+    once = join_small(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "__text"])
+    return join_small(kept, repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)

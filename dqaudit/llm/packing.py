@@ -100,7 +100,8 @@ def _pack(path: str, capacity: int, end_token: int):
         encoder = word_encoder(path)
         # As in Spark's own row ids, the partition makes a task's numbers its own.
         sequence = TaskContext.get().partitionId() << 33
-        docs: list[tuple[int, bytes]] = []
+        # Document, its ids from some place on, that place, and how many it has in all.
+        docs: list[tuple[int, bytes, int, int]] = []
         left: list[tuple[int, int, int]] = []
         waiting = 0
 
@@ -110,20 +111,23 @@ def _pack(path: str, capacity: int, end_token: int):
             for window in windows:
                 offset = 0
                 for doc, start, length in window:
-                    doc_id, ids = docs[doc]
-                    rows.append((doc_id, start, length, ids[4 * start : 4 * (start + length)], len(ids) // 4, sequence, offset))
+                    doc_id, ids, first, total = docs[doc]
+                    rows.append((doc_id, start, length, ids[4 * (start - first) : 4 * (start - first + length)], total, sequence, offset))
                     offset += length
                 sequence += 1
             return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                docs.append((doc_id, encoder.encode(text or "") + end))
-                total = len(docs[-1][1]) // 4
+                ids = encoder.encode(text or "") + end
+                total = len(ids) // 4
                 full = total - total % capacity
+                docs.append((doc_id, ids, 0, total))
                 for first in range(0, full, GROUP * capacity):
                     last = min(full, first + GROUP * capacity)
                     yield emit([[(len(docs) - 1, start, capacity)] for start in range(first, last, capacity)])
+                # Only what is left of a document waits for its window.
+                docs[-1] = (doc_id, ids[4 * full :], full, total)
                 if total > full:
                     left.append((len(docs) - 1, full, total - full))
                     waiting += total - full

@@ -31,6 +31,7 @@ from pyspark.sql.types import StringType
 
 from dqaudit.llm.bytescan import SubstringHash, text_bytes
 from dqaudit.llm.exchange import bucket_count, by_bucket, join_small, unpack
+from dqaudit.llm.identity import compared, repeated_ids
 from dqaudit.sources.storage import new_run_dir, store
 
 LENGTH = 100
@@ -79,7 +80,7 @@ def _runs(doc_ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> Iterato
 def _settle(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sort runs by sample and text: later copies of a text; the first of each text whose
     sample has several texts; the first of each text whose sample has no other."""
-    runs = runs[np.lexsort((runs["start"], runs["doc"], runs["text"], runs["sample"]))]
+    runs = _places(runs[np.lexsort((runs["start"], runs["doc"], runs["text"], runs["sample"]))])
     new_sample = np.ones(len(runs), bool)
     new_sample[1:] = runs["sample"][1:] != runs["sample"][:-1]
     first = new_sample.copy()
@@ -89,6 +90,11 @@ def _settle(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return runs[~first], runs[first & several], runs[first & ~several]
 
 
+def _places(found: np.ndarray) -> np.ndarray:
+    """Sorted runs or strings without repeated ones: a document delivered twice is one place."""
+    return found[np.concatenate([[True], found[1:] != found[:-1]])] if len(found) else found
+
+
 def _spots(runs: np.ndarray) -> np.ndarray:
     out = np.empty(len(runs), _SPOT)
     for name in _SPOT.names:
@@ -202,7 +208,7 @@ def _strings(buckets: int):
 
 def _first_strings(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first occurrence of each string, and the places of all others."""
-    strings = strings[np.lexsort((strings["start"], strings["doc"], strings["check"], strings["text"]))]
+    strings = _places(strings[np.lexsort((strings["start"], strings["doc"], strings["check"], strings["text"]))])
     first = np.ones(len(strings), bool)
     first[1:] = (strings["text"][1:] != strings["text"][:-1]) | (strings["check"][1:] != strings["check"][:-1])
     again = np.empty(int((~first).sum()), _SPOT)
@@ -226,7 +232,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     Takes ``doc_id`` and ``text``; NULL and texts under ``LENGTH`` bytes have no repeats.
     Returns ``doc_id`` and ``spans``, pairs of little-endian 64-bit start and end offsets,
     for the documents that have any. Further columns of ``docs`` are not looked at. Rows
-    without a ``doc_id`` have no place in the order and take no part.
+    without a ``doc_id`` have no place in the order and take no part; rows that share one
+    must hold the same text.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter((F.octet_length("text") >= LENGTH) & F.col("doc_id").isNotNull())
@@ -273,9 +280,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``kept`` (the remaining bytes; a cut can fall within a character),
     ``n_removed`` and ``n_spans``. A NULL or empty text keeps nothing and loses nothing.
+    Rows with the same ``doc_id`` and text are one document and lose the same bytes. Of
+    different texts under one ``doc_id`` only one is compared; the others stay whole.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    joined = join_small(texts, repeated_spans(docs), "doc_id", "left", "spans")
+    texts, others = compared(texts, repeated_ids(texts, new_run_dir(docs.sparkSession, "repeats")))
+    joined = join_small(texts, repeated_spans(texts), "doc_id", "left", "spans").select("doc_id", "text", "spans")
+    joined = joined.unionByName(others.withColumn("spans", F.lit(None).cast("binary")))
     cut = joined.filter("spans IS NOT NULL").select("doc_id", "text", "spans")
     whole = joined.filter("spans IS NULL").select(
         "doc_id", F.encode("text", "UTF-8").alias("kept"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans")
@@ -296,8 +307,11 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     """The rows with repeated bytes cut out of ``text``; all other columns stay as they are.
 
     A character that a cut leaves incomplete goes with it. NULL and unique texts don't change.
+    Rows that share a ``doc_id`` are treated as by :func:`remove_repeats`.
     """
-    spans = repeated_spans(docs).withColumnRenamed("spans", "__spans")
-    joined = join_small(docs, spans, "doc_id", "left", "__spans").select(*docs.columns, "__spans")
+    rows, others = compared(docs, repeated_ids(docs, new_run_dir(docs.sparkSession, "repeats")))
+    spans = repeated_spans(rows).withColumnRenamed("spans", "__spans")
+    joined = join_small(rows, spans, "doc_id", "left", "__spans").select(*docs.columns, "__spans")
+    joined = joined.unionByName(others.withColumn("__spans", F.lit(None).cast("binary")))
     cut = joined.filter("__spans IS NOT NULL").withColumn("text", _keep_text("text", "__spans"))
     return joined.filter("__spans IS NULL").unionByName(cut).drop("__spans")

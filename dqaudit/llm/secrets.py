@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Container, Iterator
 from itertools import accumulate
 
@@ -47,8 +48,10 @@ _RUNS = ((lambda a, b: a == b, 1.5), (lambda a, b: (a, b) in _NEXT, 2.0))
 _DATE = re.compile(r"(?:19|20)\d\d[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:0[1-9]|[12]\d|3[01])|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d|(?:19|20)\d\d")
 #: Decimal logarithm of the guesses from which a value counts as a secret.
 HARD = 10.0
-#: Documents that a word must occur in to be ordinary, and letters in the longest word.
-LEAST_DOCS, LONGEST = 2, 64
+#: An ordinary word occurs in one in so many documents, and in two at least.
+ONE_IN = 100_000
+#: Letters in the longest word.
+LONGEST = 64
 
 
 def guess_cost(value: str, rank_of: Callable[[str], int | None] = _RANK.get) -> float:
@@ -102,11 +105,12 @@ def find_secrets(text: str, ordinary: Container[str] = ()) -> tuple[list[tuple[s
     base += [("access", *m.span()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
     base += [("hex", *m.span()) for m in _HEX.finditer(text)]
     base.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-    further = []
+    further, taken = [], _merged(base)
     for m in _CONTEXT.finditer(text):
         start, end = m.span(1)
         end = start + len(m[1].rstrip(".,;:!?)"))
-        if not any(a < end and start < b for _, a, b in base) and text[start:end] not in ordinary and guess_cost(text[start:end]) >= HARD:
+        before = bisect_left(taken, (end,)) - 1  # the last known span that begins before the value ends
+        if (before < 0 or taken[before][1] <= start) and text[start:end] not in ordinary and guess_cost(text[start:end]) >= HARD:
             further.append(("guess", start, end))
     return base, further
 
@@ -176,7 +180,8 @@ def _with_ordinary(docs: DataFrame) -> DataFrame:
         return rows.select("row", F.lit("").alias("ordinary"))
     prose = F.regexp_replace("text", f"(?i){_CONTEXT.pattern}", " ")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower(prose), r"[^\p{L}]+"))).alias("word")).filter(F.length("word").between(3, LONGEST))
-    words = store(words.groupBy("word").agg(F.count("*").alias("docs")).filter(F.col("docs") >= LEAST_DOCS), f"{folder}/words")
+    least = max(2, docs.count() / ONE_IN)
+    words = store(words.groupBy("word").agg(F.count("*").alias("docs")).filter(F.col("docs") >= least), f"{folder}/words")
     # A word's rank follows from its number of documents, which takes few different values.
     sizes = words.groupBy("docs").agg(F.count("*").alias("n")).orderBy(F.desc("docs")).collect()
     ranks = docs.sparkSession.createDataFrame([(r.docs, 1 + n) for r, n in zip(sizes, accumulate(r.n for r in sizes))], "docs long, rank long")
