@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dqaudit.functions.cleaners import clean_phone
 from dqaudit.functions.collation import ci
 from dqaudit.functions.measures import PAY_CEILING, PAY_FLOOR, byte_length
+from dqaudit.schema import INTEGER_COLUMNS, PROFILE_COLUMNS
 
 
 def profile_key_counts(raw: DataFrame, keys: tuple[str, str] = ("id_num", "employee_id")) -> DataFrame:
@@ -154,3 +155,27 @@ def profile_out_of_range(stg: DataFrame, column: str = "thp", lo: int = PAY_FLOO
 
 def profile_row_count(prod: DataFrame) -> DataFrame:
     return prod.agg(F.count(F.lit(1)).alias("production_total_rows"))
+
+
+def layout_of(value: Column) -> Column:
+    """How a text is written: ``a`` for a run of letters, ``9`` for one or two digits, ``999``
+    for more, and one space for a run of spaces; other characters stay."""
+    letters = F.regexp_replace(value, r"[\p{L}\p{M}]+", "a")
+    longer = F.regexp_replace(letters, "[0-9]{3,}", "999")
+    return F.regexp_replace(F.regexp_replace(longer, "(?<![0-9])[0-9]{1,2}(?![0-9])", "9"), " +", " ")
+
+
+def value_formats(raw: DataFrame) -> DataFrame:
+    """The layouts in which each text column is written, rare ones last.
+
+    Per column and layout: rows written so, fewest and most characters and the binary-smallest
+    value. NULL is left out; the empty string has the empty layout."""
+    texts = [c for c in PROFILE_COLUMNS if c not in INTEGER_COLUMNS]
+    stacked = raw.select(F.inline(F.array(*[F.struct(F.lit(i).alias("_place"), F.lit(c).alias("column_name"), F.col(c).alias("_value")) for i, c in enumerate(texts)])))
+    return (
+        stacked.filter(F.col("_value").isNotNull())
+        .groupBy("_place", "column_name", layout_of(F.col("_value")).alias("layout"))
+        .agg(F.count("*").alias("total_rows"), F.min(F.length("_value")).alias("shortest"), F.max(F.length("_value")).alias("longest"), F.min("_value").alias("example"))
+        .orderBy("_place", F.desc("total_rows"), "layout")
+        .drop("_place")
+    )

@@ -235,3 +235,21 @@ def remediation_report(prod: DataFrame, log: DataFrame, corrected: DataFrame, se
         return one.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), v.alias(name)) for m, v in values.items()])))
 
     return stage(prod, log, "initial_value").join(stage(corrected, second, "final_value"), "metric")
+
+
+def audit_proof_sample(prod: DataFrame, log: DataFrame, size: int = 1000, seed: int = 1) -> DataFrame:
+    """Records to prove by hand, a quarter of ``size`` from each class: worst severity, or PASSED.
+
+    ``weight`` is how many records of its class a drawn one stands for, so a share of errors
+    found in the sample, weighted, estimates that of the whole table. Each record draws a random
+    number from ``seed`` and its ``prod_id`` and the smallest are taken: the same records and
+    seed give the same sample in whatever order they come.
+    """
+    rank = F.min(F.array_position(F.array(*map(F.lit, SEVERITY_ORDER)), F.col("severity"))).alias("rank")
+    worst = log.groupBy("prod_id").agg(rank)
+    label = F.coalesce(F.get(F.array(*map(F.lit, SEVERITY_ORDER)), (F.col("rank") - 1).cast("int")), F.lit("PASSED"))
+    classes = prod.select("prod_id").join(worst, "prod_id", "left").select("prod_id", label.alias("class"), F.xxhash64(F.lit(seed).cast("long"), "prod_id").alias("draw"))
+    drawn = classes.withColumn("place", F.row_number().over(Window.partitionBy("class").orderBy("draw", "prod_id"))).filter(F.col("place") <= size // 4)
+    sizes = classes.groupBy("class").agg(F.count("*").alias("class_records"))
+    taken = F.least("class_records", F.lit(size // 4).cast("long"))
+    return drawn.join(F.broadcast(sizes), "class").select("prod_id", "class", "class_records", taken.alias("class_drawn"), (F.col("class_records") / taken).alias("weight"))

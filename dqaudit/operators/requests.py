@@ -25,7 +25,8 @@ def owner_response_deadlines(dispatches: DataFrame, responses: DataFrame, rule_o
 
     A request is answered by the first settling answer for its record and rule at or after
     the time it was sent. Requests and answers are reduced to distinct times first and meet
-    in one window per record and rule, so they are never paired with each other.
+    in one window per record and rule, so they are never paired with each other. A request
+    without a time it was sent has no answer.
     """
     record = ["employee_id", "id_num"]
     requests = dispatches.select(*record, _rule(), F.col("sent_at").alias("at")).groupBy(*RECORD_AND_RULE, "at").agg(F.count("*").alias("n"))
@@ -34,7 +35,8 @@ def owner_response_deadlines(dispatches: DataFrame, responses: DataFrame, rule_o
         answers.withColumns({"n": F.lit(0).cast("long"), "answered": F.col("at")})
     )
     onwards = Window.partitionBy(*RECORD_AND_RULE).orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    sent = times.withColumn("answer", F.min("answered").over(onwards)).filter("n > 0")
+    answer = F.when(F.col("at").isNotNull(), F.min("answered").over(onwards))
+    sent = times.withColumn("answer", answer).filter("n > 0")
     due = F.col("at") + F.make_dt_interval(F.col("due_days"))
     outcome = (
         F.when(F.col("answer").isNull(), "unanswered")

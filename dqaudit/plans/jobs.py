@@ -23,10 +23,14 @@ from dqaudit.operators import (
     checks,
     clean,
     dedup,
+    dependencies,
+    drift,
     extracts,
+    history,
     profile,
     reconcile,
     remediate,
+    repairs,
     reports,
     requests,
     rounds,
@@ -233,6 +237,22 @@ def profile_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_row_count(clean_records(read_raw(spark, data_dir)))
 
 
+def value_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layouts in which each raw text column is written, rare ones last."""
+    return profile.value_formats(read_raw(spark, data_dir))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which production columns determine others, with their exceptions."""
+    return dependencies.column_dependencies(_records(spark, data_dir, "dependencies"))
+
+
+def extract_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each monthly extract's pay and dates moved from those of the months before."""
+    shared_dir(spark)
+    return drift.extract_drift(read_extracts(spark, data_dir))
+
+
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The first ``n`` production records in ``prod_id`` order (a top-n report)."""
     first = clean_records(read_raw(spark, data_dir)).orderBy(*production_order()).limit(n)
@@ -357,6 +377,11 @@ def record_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.record_status(*_prod_and_log(spark, data_dir, "record-status"))
 
 
+def audit_proof_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random sample of flagged and passed records, weighted to estimate the table's error rate."""
+    return reports.audit_proof_sample(*_prod_and_log(spark, data_dir, "proof-sample"))
+
+
 def record_issue_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flagged record: failed rules, flag count and worst severity."""
     return reports.record_issue_profile(_prod_and_log(spark, data_dir, "issue-profile")[1])
@@ -439,6 +464,11 @@ def correction_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests
 
 
+def smallest_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record with contradictory or invalid fields: the fewest fields that must be wrong."""
+    return repairs.smallest_correction(_prod(spark, data_dir, "smallest-correction"))
+
+
 def _remediation(spark: SparkSession, data_dir: str, label: str):
     run_dir, _, prod = _production(spark, data_dir, label, store_table=True)
     corrected, rejected, second = audit.remediation_run(prod, _responses(spark, data_dir), RUN_TIME, run_dir)
@@ -511,6 +541,21 @@ def merge_extract_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.merge_extracts(spark, delivered, store_dir)
 
 
+def merge_redelivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge extracts in the order they landed: a month delivered again adds its late records
+    and changes nothing else."""
+    return extracts.merge_landed_months(spark, read_extracts(spark, data_dir), new_run_dir(spark, "redelivered"))
+
+
+def records_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of every production record, corrections included: what it held from
+    which month to which."""
+    base = new_run_dir(spark, "history")
+    extracts.merge_delivery(read_extracts(spark, data_dir), f"{base}/merged")
+    merged = extracts.merged_records(spark, f"{base}/merged")
+    return store(history.record_history(merged, _responses(spark, data_dir)), f"{base}/history")
+
+
 def duplicate_review_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that share identity numbers or employee IDs, gathered into cases for one reviewer each."""
     return cases.duplicate_review_cases(_production(spark, data_dir, "review-cases", store_table=True)[2])

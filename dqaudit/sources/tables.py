@@ -123,7 +123,8 @@ def stage_table(delivery: DataFrame) -> DataFrame:
     return delivery.select(*[conform(f) for f in STAGING_SCHEMA.fields])
 
 
-def stage_deliveries(deliveries: list[DataFrame], path: str) -> DataFrame:
+def stage_deliveries(spark: SparkSession, deliveries: list[DataFrame], path: str) -> DataFrame:
     """Store deliveries of differing layouts as one staging table at the new path ``path``;
-    every delivered row stays, repeated ones too."""
-    return store(reduce(DataFrame.unionByName, map(stage_table, deliveries)), path)
+    every delivered row stays, repeated ones too. Without any delivery the table is empty."""
+    nothing = spark.createDataFrame([], STAGING_SCHEMA)
+    return store(reduce(DataFrame.unionByName, map(stage_table, deliveries), nothing), path)

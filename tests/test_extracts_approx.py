@@ -25,7 +25,7 @@ def test_backfill_equals_month_by_month_merge(spark, tiny_dir, scratch):
     assert ids == list(range(1, len(ids) + 1))
     # Merging a month already in the store changes nothing.
     before = rows(incremental)
-    assert extracts.merge_extract(spark, some, months[1], f"{scratch}/incremental") is False
+    assert extracts.merge_extract(spark, some, months[1], f"{scratch}/incremental") == 0
     assert rows(extracts.merged_production(spark, f"{scratch}/incremental")) == before
 
 
@@ -73,12 +73,36 @@ def test_a_month_of_known_records_is_merged_and_changes_nothing(spark, scratch):
     assert rows(extracts.merge_extracts(spark, both, scratch)) == first
     # The same one month at a time, and then a month with a new record.
     known = delivery(spark, "2025-03", [{"name": "Budi"}])
-    assert extracts.merge_extract(spark, known, "2025-03", scratch)
+    assert extracts.merge_extract(spark, known, "2025-03", scratch) == 0
+    assert extracts.merged_months(spark, scratch)[-1] == "2025-03"
     assert rows(extracts.merged_production(spark, scratch)) == first
     later = extracts.merge_extracts(spark, delivery(spark, "2025-04", [{"name": "Citra"}]), scratch)
     assert sorted(r.prod_id for r in later.collect()) == [1, 2, 3]
 
 
+def test_late_rows_of_a_merged_month_become_records(spark, scratch):
+    january = delivery(spark, "2025-01", [{"name": "Budi"}, {"name": "Dewi"}])
+    february = delivery(spark, "2025-02", [{"name": "Citra"}])
+    first = rows(extracts.merge_extracts(spark, january.unionByName(february), scratch))
+    again = january.unionByName(delivery(spark, "2025-01", [{"name": "Ana"}, {"name": "BUDI"}]))
+    second = rows(extracts.merge_extracts(spark, again, scratch))
+    assert len(second) == 4 and set(first) < set(second)
+    assert [(r[0], r[3]) for r in second if r not in first] == [(4, "Ana")]
+    assert rows(extracts.merge_extracts(spark, again, scratch)) == second
+
+
+def test_months_landed_at_once_equal_one_delivery_after_the_other(spark, tiny_dir, scratch):
+    extract = read_extracts(spark, tiny_dir).filter("extract_month < '2024-05' AND loaded_at < '2024-07-01'")
+    found = extracts.merge_landed_months(spark, extract, f"{scratch}/landed")
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    landed = extract.withColumn("landed", extracts.utc_month(F.col("loaded_at"), tz)).cache()
+    for month in sorted(r[0] for r in landed.select("landed").distinct().collect()):
+        so_far = landed.filter(F.col("landed") <= month)
+        for delivered in sorted(r[0] for r in so_far.filter(F.col("landed") == month).select("extract_month").distinct().collect()):
+            extracts.merge_extract(spark, so_far, delivered, f"{scratch}/each")
+    assert rows(found) == rows(extracts.merged_production(spark, f"{scratch}/each"))
+
+
 def test_an_empty_extract_merges_to_an_empty_table(spark, scratch):
     empty = delivery(spark, "2025-01", [{}]).limit(0)
     merged = extracts.merge_extracts(spark, empty, scratch)

@@ -39,13 +39,13 @@ def test_deadlines(spark):
     ask = lambda n, rule, at, who="e": dict(request_id=n, employee_id=who, id_num="i", rule_id=rule, sent_at=at)
     reply = lambda rule, at, status="Corrected", who="e": dict(employee_id=who, id_num="i", rule_id=rule, responded_at=at, review_status=status)
     sent = [ask(1, " vr001", day(1)), ask(2, "VR001", day(4)), ask(3, "VR001", day(9)), ask(4, "VR002", day(1)), ask(4, "VR002", day(1)),
-            ask(5, "VR009", day(1)), ask(6, "VR001", day(1), None)]
+            ask(5, "VR009", day(1)), ask(6, "VR001", day(1), None), ask(7, "VR001", None)]
     replies = [reply("VR001", day(3)), reply("vr001 ", day(4), "pending"), reply("VR001", day(8), " REJECTED"), reply("VR002", day(2, 1)),
                reply("VR009", day(1)), reply("VR001", day(1), who=None)]
     found = requests.owner_response_deadlines(
         table(spark, CORRECTION_DISPATCH_SCHEMA, sent), table(spark, CORRECTION_RESPONSE_SCHEMA, replies), table(spark, RULE_OWNER_SCHEMA, OWNERS)
     )
-    assert [tuple(r) for r in found.collect()] == [("Desk", 4, 1, 1, 0, 2), ("Office", 2, 0, 2, 0, 0), ("Unassigned", 1, 0, 0, 1, 0)]
+    assert [tuple(r) for r in found.collect()] == [("Desk", 5, 1, 1, 0, 3), ("Office", 2, 0, 2, 0, 0), ("Unassigned", 1, 0, 0, 1, 0)]
 
 
 def test_follow_ups_leave_out_confirmed_values(spark):
@@ -75,7 +75,8 @@ def test_deliveries_of_differing_layouts(spark, scratch):
     rows = [record(), record(), record(name="N/A", age=None, branch_id=" 07", email="")]
     plain = raw_rows(spark, rows)
     turned = plain.select(*[F.coalesce(F.col(c).cast("string"), F.lit("N/A")).alias(c.upper()) if c in ("age", "thp") else F.col(c).alias(c.upper()) for c in reversed(plain.columns)])
-    staged = stage_deliveries([plain, turned.withColumn("EXTRA", F.lit(1))], f"{scratch}/staging")
+    assert stage_deliveries(spark, [], f"{scratch}/nothing").schema == STAGING_SCHEMA
+    staged = stage_deliveries(spark, [plain, turned.withColumn("EXTRA", F.lit(1))], f"{scratch}/staging")
     assert staged.dtypes == [(f.name, f.dataType.simpleString()) for f in STAGING_SCHEMA]
     assert sorted(map(repr, staged.collect())) == sorted(map(repr, plain.collect() * 2))
 
