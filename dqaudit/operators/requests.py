@@ -20,23 +20,38 @@ def _status() -> Column:
     return F.lower(F.trim("review_status"))
 
 
-def owner_response_deadlines(dispatches: DataFrame, responses: DataFrame, rule_owner: DataFrame) -> DataFrame:
-    """Per team: requests answered on time, late, without a deadline or not at all.
+def settling_answers(responses: DataFrame) -> DataFrame:
+    """The times (``at``) at which each record and rule got an answer that settles a request."""
+    answers = responses.filter(_status().isin(*SETTLED))
+    return answers.select("employee_id", "id_num", _rule(), F.col("responded_at").alias("at")).dropna().distinct()
+
+
+def first_answers(requests: DataFrame, answers: DataFrame) -> DataFrame:
+    """Requests, counted as ``n`` for each record, rule and time (``at``), with their first ``answer``.
 
     A request is answered by the first settling answer for its record and rule at or after
-    the time it was sent. Requests and answers are reduced to distinct times first and meet
-    in one window per record and rule, so they are never paired with each other. A request
-    without a time it was sent has no answer.
+    the time it was sent. Distinct times of requests and answers meet in one window per
+    record and rule, so they are never paired with each other. A request without a time it
+    was sent has no answer.
     """
-    record = ["employee_id", "id_num"]
-    requests = dispatches.select(*record, _rule(), F.col("sent_at").alias("at")).groupBy(*RECORD_AND_RULE, "at").agg(F.count("*").alias("n"))
-    answers = responses.filter(_status().isin(*SETTLED)).select(*record, _rule(), F.col("responded_at").alias("at")).dropna().distinct()
     times = requests.withColumn("answered", F.lit(None).cast("timestamp")).unionByName(
         answers.withColumns({"n": F.lit(0).cast("long"), "answered": F.col("at")})
     )
     onwards = Window.partitionBy(*RECORD_AND_RULE).orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
     answer = F.when(F.col("at").isNotNull(), F.min("answered").over(onwards))
-    sent = times.withColumn("answer", answer).filter("n > 0")
+    return times.withColumn("answer", answer).filter("n > 0").drop("answered")
+
+
+def requests_with_deadline(dispatches: DataFrame, rule_owner: DataFrame) -> DataFrame:
+    """Every request with its owner and its ``deadline``, NULL if nobody owns its rule."""
+    owned = with_owner(dispatches.withColumn("rule_id", _rule()), rule_owner)
+    return owned.withColumn("deadline", F.col("sent_at") + F.make_dt_interval(F.col("due_days"))).drop("due_days")
+
+
+def owner_response_deadlines(dispatches: DataFrame, responses: DataFrame, rule_owner: DataFrame) -> DataFrame:
+    """Per team: requests answered on time, late, without a deadline or not at all."""
+    requests = dispatches.select("employee_id", "id_num", _rule(), F.col("sent_at").alias("at")).groupBy(*RECORD_AND_RULE, "at").agg(F.count("*").alias("n"))
+    sent = first_answers(requests, settling_answers(responses))
     due = F.col("at") + F.make_dt_interval(F.col("due_days"))
     outcome = (
         F.when(F.col("answer").isNull(), "unanswered")

@@ -12,13 +12,14 @@ the file sink commits each batch's output once, so no row is lost or written twi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dqaudit.schema import EXTRACT_SCHEMA
 
 
-def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """The landing folder as a stream of extract rows, under the declared schema."""
-    reader = spark.readStream.schema(EXTRACT_SCHEMA)
+def read_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, schema: StructType = EXTRACT_SCHEMA) -> DataFrame:
+    """The landing folder as a stream of rows, of extracts by default, under the declared schema."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)

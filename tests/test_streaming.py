@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -7,8 +8,8 @@ from dqaudit.operators import reports
 from dqaudit.operators.extracts import merged_production
 from dqaudit.operators.production import clean_records
 from dqaudit.operators.rules import exception_log, rule_features
-from dqaudit.schema import EXTRACT_SCHEMA
-from dqaudit.streaming import summary
+from dqaudit.schema import CORRECTION_DISPATCH_SCHEMA, CORRECTION_RESPONSE_SCHEMA, EXTRACT_SCHEMA
+from dqaudit.streaming import deadlines, summary
 from dqaudit.streaming.extracts import load_extracts
 from dqaudit.streaming.log import maintain_exception_log
 from tests.helpers import VALID
@@ -103,3 +104,47 @@ def test_letter_case_is_all_that_plain_text_ignores(spark):
     letters = spark.range(32, 127).select(F.char("id").alias("a"))
     pairs = letters.join(letters.withColumnRenamed("a", "b"), F.lit(True))
     assert pairs.filter((ci("a") == ci("b")) != (F.lower("a") == F.lower("b"))).count() == 0
+
+
+DUE_DAYS = {"VR001": 2, "VR002": 5}
+
+
+def overdue(asked, replies):
+    """Every request compared with every answer."""
+    now = max([r[4] for r in asked if r[4]] + [r[3] for r in replies])
+    for n, who, number, rule, at in set(asked):
+        days = DUE_DAYS.get((rule or "").strip().upper())
+        if days is None or at is None:
+            continue
+        due = at + dt.timedelta(days=days)
+        same = [a for w, i, r, a, status in replies if (w, i, r.strip().upper()) == (who, number, rule.strip().upper()) and None not in (w, i) and a >= at and status == "Corrected"]
+        if due < now and not any(a <= due for a in same):
+            yield n, f"Desk {days}", due, min(same, default=None)
+
+
+def test_overdue_requests_after_each_wave(spark, scratch):
+    """Requests and answers made up for the test; in the second wave answers lag behind, in the third requests do."""
+    rng, start = random.Random(5), dt.datetime(2025, 3, 1)
+    hour = lambda: start + dt.timedelta(hours=rng.randrange(40 * 24))
+    who = lambda: rng.choice(["a", "b", "", None])
+    asked = sorted(((n, who(), "i", rng.choice(["VR001", " vr002", "VR009"]), hour()) for n in range(150)), key=lambda r: r[4])
+    replies = sorted(((who(), "i", rng.choice(["VR001 ", "vr002"]), hour(), rng.choice(["Corrected", "Corrected", "Pending"])) for _ in range(40)), key=lambda r: r[3])
+    asked = [asked[0], *asked, (999, "a", "i", "VR001", None)]
+    owners = spark.createDataFrame([(rule, f"Desk {days} ", days) for rule, days in DUE_DAYS.items()], "rule_id string, responsible_owner string, due_days int")
+    folders = [f"{scratch}/{name}" for name in ("requests", "answers")]
+    take_in = lambda: deadlines.follow_requests(spark, *folders, owners, f"{scratch}/work", f"{scratch}/ckpt")
+    found = lambda: sorted(map(tuple, deadlines.overdue_requests(spark, f"{scratch}/work").collect()), key=repr)
+    assert found() == []
+    last = (0, 0)
+    for cut in ((60, 15), (110, 16), (111, 38), (len(asked), len(replies))):
+        new = [asked[last[0] : cut[0]], replies[last[1] : cut[1]]]
+        rows = [dict(zip(("request_id", "employee_id", "id_num", "rule_id", "sent_at"), r)) for r in new[0]]
+        answers = [dict(zip(("employee_id", "id_num", "rule_id", "responded_at", "review_status"), r)) for r in new[1]]
+        for schema, table, folder in ((CORRECTION_DISPATCH_SCHEMA, rows, folders[0]), (CORRECTION_RESPONSE_SCHEMA, answers, folders[1])):
+            spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in table], schema).write.mode("append").parquet(folder)
+        take_in()
+        want = sorted(overdue(asked[: cut[0]], replies[: cut[1]]), key=repr)
+        assert found() == want and want
+        last = cut
+    take_in()
+    assert found() == want and {r[3] is None for r in want} == {True, False}
