@@ -26,6 +26,7 @@ from dqaudit.operators import (
     dependencies,
     drift,
     extracts,
+    flag_months,
     history,
     profile,
     reconcile,
@@ -556,6 +557,19 @@ def records_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(history.record_history(merged, _responses(spark, data_dir)), f"{base}/history")
 
 
+def run_monthly_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit every month on what had been delivered and corrected by then: from which month to
+    which each flag stands.
+
+    Publishes ``exception_log``, these flags, and ``validated``, the records without one, each
+    with its months, so that storage doesn't grow with months in which nothing changes.
+    """
+    base, versions = new_run_dir(spark, "monthly-audits"), records_as_of(spark, data_dir)
+    flags = store(flag_months.flag_months(versions), f"{base}/flags")
+    publish(spark, base, {"exception_log": flags, "validated": flag_months.flawless_months(versions, flags)})
+    return published(spark, base, "exception_log")
+
+
 def duplicate_review_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that share identity numbers or employee IDs, gathered into cases for one reviewer each."""
     return cases.duplicate_review_cases(_production(spark, data_dir, "review-cases", store_table=True)[2])

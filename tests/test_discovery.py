@@ -10,7 +10,8 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from dqaudit.operators import dependencies, drift, history, persons, profile, remediate, repairs, reports
+from dqaudit.operators import dependencies, drift, flag_months, history, persons, profile, remediate, repairs, reports
+from dqaudit.operators.rules import exception_log, rule_features
 from dqaudit.schema import CORRECTION_RESPONSE_SCHEMA, PRODUCTION_COLUMNS, PROFILE_COLUMNS
 from tests.helpers import VALID, production_rows, raw_rows
 
@@ -180,3 +181,30 @@ def test_history_equals_applying_answers_up_to_each_month(spark):
         state = merged.filter(F.col("extract_month") <= month).select(*PRODUCTION_COLUMNS)
         want = remediate.apply_corrections(state, responses.filter(F.date_format("responded_at", "yyyy-MM") <= month))[0]
         assert sorted(map(repr, history.as_of(found, month).collect())) == sorted(map(repr, want.select(*PRODUCTION_COLUMNS).collect()))
+
+
+def test_flags_by_month_equal_an_audit_of_each_month(spark):
+    """Versions made up for the test: each record changes a few times, and mailboxes are shared for a while."""
+    rng, months = random.Random(8), [f"2025-{m:02d}" for m in range(1, 8)]
+    rows = []
+    for prod_id in range(1, 40):
+        cuts = sorted(rng.sample(months, rng.randint(1, 4)))
+        for since, until in zip(cuts, [*cuts[1:], None]):
+            changes = dict(email=rng.choice(["a@x.org", "A@x.org", "é@x.org", "E@x.org", None, f"{prod_id}@x.org"]), thp=rng.choice([9_500_000, 1, None]),
+                           id_num=f"320119900425{prod_id % 30:04d}", employee_id=f"19900425201503{prod_id:04d}", start_date=dt.date(rng.choice([2015, 1999]), 3, 1))
+            rows.append((dict(TYPED, prod_id=prod_id, **changes), since, until))
+    versions = production_rows(spark, [r[0] for r in rows]).collect()
+    schema = production_rows(spark, []).schema.add("valid_from", "string").add("valid_to", "string")
+    versions = spark.createDataFrame([(*v, *r[1:]) for v, r in zip(versions, rows)], schema)
+    flags = flag_months.flag_months(versions).cache()
+    clean = flag_months.flawless_months(versions, flags).cache()
+    runs = flags.collect()
+    for month in months:
+        state = history.as_of(versions, month)
+        want = {(r.prod_id, r.rule_id) for r in exception_log(rule_features(state), "2025-01-01 00:00:00").collect()}
+        assert {(r.prod_id, r.rule_id) for r in runs if r.opened_month <= month and (r.resolved_month or "9") > month} == want
+        flawless = [r for r in state.collect() if r.prod_id not in {p for p, _ in want}]
+        assert sorted(map(repr, history.as_of(clean, month).collect())) == sorted(map(repr, flawless))
+    # Runs are unbroken: none begins where another of its flag ends.
+    assert not {(r.prod_id, r.rule_id, r.opened_month) for r in runs} & {(r.prod_id, r.rule_id, r.resolved_month) for r in runs}
+    assert any(r.resolved_month for r in runs) and clean.count() and flag_months.flag_months(versions.limit(0)).count() == 0
