@@ -1,42 +1,26 @@
 """Replaying the monthly correct-and-revalidate loop for every month at once.
 
-Round ``r`` applies every answer given up to the end of month ``r`` to the original
-production table and revalidates the whole table. Re-running all sixteen rules over
-all records once per month would cost ``months x records``; instead the replay
-evaluates the original table once and, per round, only what can differ from it:
-
-* *versions*: records that some answer up to round ``r`` targets, with their
-  accepted cells for that round (a record and column answered with two different
-  values in the answers up to ``r`` keeps its value, as a conflict);
-* *flipped keys*: ``id_num``, ``employee_id`` and ``email`` values whose repeat status
-  (held by two or more records) changes because versions gained or lost them.
-
-A key whose status flips has at most one untouched holder on one side of the
-change, so the untouched records re-evaluated per round are bounded by the keys
-the answers touch, not by the size of a shared key. All work is joins and
-aggregates keyed by ``(round, prod_id)`` or ``(round, key)``; the only list held by
-the driver is the months themselves.
+Each round applies every answer given up to the end of its month to the original production
+table and validates the whole table again. Instead of doing that once a month, the replay
+derives the record history that the answers make: a record gets a new version only in a month
+that changes it, each version is validated once, and every round's totals are those of the
+flags that stand in its month.
 """
 
 from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dqaudit.functions.collation import ci
-from dqaudit.operators import remediate
 from dqaudit.operators.extracts import utc_month
-from dqaudit.operators.rules import (
-    BROADCAST_KEY_BYTES,
-    REPEAT_KEYS,
-    row_rule_failures,
-    rule_features,
-    with_row_features,
-)
+from dqaudit.operators.flag_months import flag_months, flagged_months
+from dqaudit.operators.history import record_history
 
-_KEYS = [k for k, _ in REPEAT_KEYS]
+#: Comes before every month: all records are there when the first answers arrive.
+_START = "0000-00"
 
 
 def answer_months(responses: DataFrame) -> list[str]:
@@ -46,14 +30,6 @@ def answer_months(responses: DataFrame) -> list[str]:
     return sorted(r[0] for r in months.collect() if r[0] is not None)
 
 
-def _stack_keys(df: DataFrame, extra: list[str]) -> DataFrame:
-    """One row per record and non-NULL key: ``extra`` columns, ``kind``, ``value``."""
-    return df.select(
-        *extra,
-        F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in _KEYS])).alias("_k"),
-    ).select(*extra, "_k.kind", "_k.value").filter(F.col("value").isNotNull())
-
-
 def _percent(part: int, whole: int) -> Decimal | None:
     if whole == 0:
         return None
@@ -68,139 +44,14 @@ def replay_rounds(prod: DataFrame, responses: DataFrame) -> DataFrame:
     schema = "round_month string, records_with_issues bigint, total_issue_flags bigint, pass_rate decimal(5,2)"
     if not months:
         return spark.createDataFrame([], schema)
-    tz = spark.conf.get("spark.sql.session.timeZone")
-
-    # Baseline: every original record's flags, split into row-level and repeat flags.
-    # Stored, like the answers below, because several steps read it.
-    features = rule_features(prod)
-    dup = {k: (F.col(n) > 1).cast("int") for k, n in REPEAT_KEYS}
-    base = features.select(
-        "prod_id",
-        *_KEYS,
-        row_rule_failures().alias("n_row"),
-        *[dup[k].alias(f"d_{k}") for k in _KEYS],
-    ).withColumn("flags0", F.col("n_row") + sum(F.col(f"d_{k}") for k in _KEYS)).checkpoint()
-    totals = base.agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col("flags0") > 0).alias("flagged"),
-        F.coalesce(F.sum("flags0"), F.lit(0)).alias("flags"),
-    ).first()
-
-    # Answers that survive the static checks, spread over every round from their month on.
-    candidates = (
-        remediate.answer_candidates(prod, responses)
-        .filter(F.col("reason").isNull())
-        .withColumn("_month", utc_month(F.col("responded_at"), tz))
-    )
-    rounds = F.array(*[F.lit(m) for m in months])
-    cells = candidates.select(
-        "prod_id",
-        "affected_field",
-        "value",
-        F.explode(F.filter(rounds, lambda m: m >= F.col("_month"))).alias("round"),
-    ).checkpoint()
-    state = cells.groupBy("round", "prod_id", "affected_field").agg(
-        remediate.distinct_values(F.col("value")).alias("_n"), F.first("value").alias("value")
-    )
-    accepted = state.filter(F.col("_n") == 1).drop("_n")
-    touched = cells.select("round", "prod_id").distinct()
-
-    # Versions of touched records per round, and their row-level flags.
-    wide = remediate.corrected_cells(accepted, ["round", "prod_id"])
-    versions = (
-        touched.join(wide, ["round", "prod_id"], "left")
-        .join(prod, "prod_id")
-        .select("round", "prod_id", *remediate.replaced_columns())
-    )
-    versions = with_row_features(versions).select("round", "prod_id", *_KEYS, row_rule_failures().alias("n_row"))
-
-    # Repeat counts of the original table: records per exact spelling (a hash
-    # aggregate), then per kind and collated key over the distinct spellings.
-    spellings = _stack_keys(prod, []).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_n"))
-    counts = spellings.groupBy("kind", ci("value").alias("k")).agg(F.sum("_n").alias("n0"))
-    # Per round, how versions change each key's holders (+1 gained, -1 lost).
-    gained = _stack_keys(versions, ["round", "prod_id"]).withColumn("w", F.lit(1))
-    lost = _stack_keys(touched.join(prod.select("prod_id", *_KEYS), "prod_id"), ["round", "prod_id"]).withColumn(
-        "w", F.lit(-1)
-    )
-    delta = (
-        gained.unionByName(lost)
-        .groupBy("round", "kind", ci("value").alias("k"))
-        .agg(F.sum("w").alias("delta"))
-        .filter(F.col("delta") != 0)
-    )
-    changed = delta.join(counts, ["kind", "k"], "left").select(
-        "round",
-        "kind",
-        "k",
-        (F.coalesce("n0", F.lit(0)) + F.col("delta")).alias("n_r"),
-        F.coalesce("n0", F.lit(0)).alias("n0"),
-    )
-    flipped = changed.filter((F.col("n0") > 1) != (F.col("n_r") > 1)).select(
-        "round", "kind", "k", (F.col("n_r") > 1).cast("int").alias("dup_r")
-    )
-
-    # Versions: repeat flags from the round's counts.
-    version_keys = _stack_keys(versions, ["round", "prod_id"]).withColumn("k", ci("value"))
-    version_dups = (
-        version_keys.join(counts, ["kind", "k"], "left")
-        .join(changed.select("round", "kind", "k", "n_r"), ["round", "kind", "k"], "left")
-        .withColumn("n", F.coalesce("n_r", "n0", F.lit(0)))
-        .groupBy("round", "prod_id")
-        .agg(F.sum((F.col("n") > 1).cast("int")).alias("dups"))
-    )
-    version_flags = versions.join(version_dups, ["round", "prod_id"], "left").select(
-        "round", "prod_id", (F.col("n_row") + F.coalesce("dups", F.lit(0))).alias("flags_r")
-    )
-
-    # Untouched records holding a flipped key: their repeat flags for that round. The
-    # flipped classes are resolved to the exact spellings present in production (a
-    # join of two aggregated tables), so records are probed on binary equality, which
-    # broadcasts once measured: no record-level shuffle on a collated key, where a
-    # shared mailbox would land in one task.
-    flipped_spellings = (
-        spellings.withColumn("k", ci("value"))
-        .join(flipped, ["kind", "k"])
-        .select("round", "kind", "value", "dup_r")
-        .checkpoint(eager=True)
-    )
-    size = flipped_spellings.agg(F.coalesce(F.sum(F.octet_length("value") + 48), F.lit(0))).first()[0]
-    probe = F.broadcast(flipped_spellings) if size <= BROADCAST_KEY_BYTES else flipped_spellings
-    base_keys = _stack_keys(base, ["prod_id"])
-    dirty = (
-        base_keys.join(probe, ["kind", "value"])
-        .join(touched, ["round", "prod_id"], "left_anti")
-        .groupBy("round", "prod_id")
-        .agg(*[F.max(F.when(F.col("kind") == k, F.col("dup_r"))).alias(f"f_{k}") for k in _KEYS])
-        .join(base, "prod_id")
-        .select(
-            "round",
-            "flags0",
-            (F.col("n_row") + sum(F.coalesce(F.col(f"f_{k}"), F.col(f"d_{k}")) for k in _KEYS)).alias("flags_r"),
-        )
-    )
-
-    # Per round, the change from the baseline: replaced records out, their new state in.
-    def change(flags0: Column, flags_r: Column) -> list[Column]:
-        return [
-            ((flags_r > 0).cast("int") - (flags0 > 0).cast("int")).alias("d_flagged"),
-            (flags_r - flags0).alias("d_flags"),
-        ]
-
-    touched_change = version_flags.join(base.select("prod_id", "flags0"), "prod_id").select(
-        "round", *change(F.col("flags0"), F.col("flags_r"))
-    )
-    dirty_change = dirty.select("round", *change(F.col("flags0"), F.col("flags_r")))
-    per_round = {
-        r["round"]: (r["d_flagged"], r["d_flags"])
-        for r in touched_change.unionByName(dirty_change)
-        .groupBy("round")
-        .agg(F.sum("d_flagged").alias("d_flagged"), F.sum("d_flags").alias("d_flags"))
-        .collect()
-    }
-    rows = []
-    for month in months:
-        d_flagged, d_flags = per_round.get(month, (0, 0))
-        flagged = totals["flagged"] + d_flagged
-        rows.append((month, flagged, totals["flags"] + d_flags, _percent(totals["records"] - flagged, totals["records"])))
-    return spark.createDataFrame(rows, schema)
+    versions = record_history(prod.withColumn("extract_month", F.lit(_START)), responses)
+    flags = flag_months(versions).checkpoint()
+
+    # How the totals change in each month: at most one row for each.
+    ends = lambda records, n: F.inline(F.array(*[F.struct(F.col(m).alias("month"), F.lit(r).alias("records"), F.lit(f).alias("flags")) for m, r, f in (("opened_month", records, n), ("resolved_month", -records, -n))]))
+    changes = flags.select(ends(0, 1)).unionByName(flagged_months(flags).select(ends(1, 0))).filter("month IS NOT NULL")
+    by_month = {r["month"]: (r["records"], r["flags"]) for r in changes.groupBy("month").agg(F.sum("records").alias("records"), F.sum("flags").alias("flags")).collect()}
+    steps = [by_month.get(m, (0, 0)) for m in (_START, *months)]
+    totals = list(accumulate(steps, lambda a, b: (a[0] + b[0], a[1] + b[1])))[1:]
+    records = prod.count()
+    return spark.createDataFrame([(m, flagged, n, _percent(records - flagged, records)) for m, (flagged, n) in zip(months, totals)], schema)

@@ -276,11 +276,3 @@ def features_of(prod: DataFrame, rule_id: str) -> DataFrame:
     if key is None:
         return with_row_features(prod)
     return join_repeat_count(prod, *stored_repeated_keys(prod, [key]), key, dict(REPEAT_KEYS)[key])
-
-
-def row_rule_failures() -> Column:
-    """How many row-level rules a record fails (over :func:`with_row_features` columns)."""
-    total = F.lit(0)
-    for rule in ROW_RULES:
-        total = total + F.when(rule.fails(), 1).otherwise(0)
-    return total
