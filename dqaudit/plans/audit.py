@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dqaudit.functions.collation import plain_columns
 from dqaudit.operators import remediate, reports
 from dqaudit.operators.numbering import number_rows
-from dqaudit.operators.production import clean_records, production_order
+from dqaudit.operators.production import clean_records, leading_order, production_order
 from dqaudit.operators.rules import exception_log, rule_features
 from dqaudit.schema import EXTRACT_SCHEMA, PROFILE_COLUMNS
 from dqaudit.sources.storage import store
@@ -33,7 +34,10 @@ def build_production_table(raw: DataFrame, out_dir: str, store_table: bool = Tru
     their per-partition offsets (already materialized, so ids are fixed), which saves
     rewriting the table when a job only reads it.
     """
-    numbered = number_rows(clean_records(raw), production_order(), f"{out_dir}/_production_sorted")
+    plain = plain_columns(raw, PROFILE_COLUMNS)
+    # Stored first, since sorting reads its input twice: for the range bounds and to deal it out.
+    records = store(clean_records(raw, plain), f"{out_dir}/_records")
+    numbered = number_rows(records, production_order(), f"{out_dir}/_production_sorted", leading=leading_order(plain))
     if not store_table:
         return numbered
     return store(numbered, f"{out_dir}/production")

@@ -1,7 +1,9 @@
+import random
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from dqaudit.functions.collation import compare_keys
+from dqaudit.functions.collation import ci, compare_keys, plain_columns, plain_rank
 from dqaudit.operators import dedup
 from dqaudit.operators.dedup import mark_duplicates, profile_duplicate_rows, remove_duplicates, surplus_rows
 from dqaudit.operators.numbering import number_rows
@@ -92,3 +94,24 @@ def test_numbering_plan_has_no_single_partition_exchange(spark, tiny_dir, scratc
     # The offsets, one row per partition, are the only thing ordered in one task.
     assert plan.count("Exchange SinglePartition") <= 1
     assert "PythonUDF" not in plan
+
+
+def test_plain_values_sort_byte_by_byte_as_the_collation_sorts_them(spark):
+    letters = random.Random(5)
+    texts = [("".join(chr(letters.randrange(32, 127)) for _ in range(letters.randrange(5))),) for _ in range(3000)]
+    df = spark.createDataFrame([*texts, ("ab",), ("AB",), ("a",), (None,)], "v string")
+    assert plain_columns(df, ["v"]) == {"v"}
+    by_collation = Window.orderBy(ci("v").asc_nulls_first())
+    by_bytes = Window.orderBy(plain_rank("v").asc_nulls_first())
+    ranked = df.select(F.rank().over(by_collation).alias("a"), F.rank().over(by_bytes).alias("b"))
+    assert ranked.filter("a <> b").count() == 0
+
+
+def test_copies_are_compared_by_collation_only_where_a_column_needs_it(spark):
+    rows = [("A1", "Jose"), ("a1", "JOS\u00c9"), ("A1", "Jos"), ("a2", None), ("A2", None), (None, "Jose")]
+    df = spark.createDataFrame(rows, "id_num string, name string")
+    assert plain_columns(df, ["id_num", "name"]) == {"id_num"}
+    kept = remove_duplicates(df, ["id_num", "name"])
+    assert {tuple(r) for r in kept.collect()} == {("A1", "Jose"), ("A1", "Jos"), ("A2", None), (None, "Jose")}
+    plain = remove_duplicates(df.select("id_num"), ["id_num"])
+    assert "collate" not in plain._jdf.queryExecution().toString().lower()
