@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dqaudit.functions.collation import ci
+from dqaudit.functions.collation import plain_columns, same_value
 from dqaudit.functions.measures import byte_length, completed_years, embedded, pay_band
 from dqaudit.operators.dedup import group_count
 from dqaudit.operators.rules import (
@@ -61,15 +61,19 @@ def _repeated_values(prod: DataFrame) -> tuple[DataFrame, bool]:
     shared_dir(prod.sparkSession)
     keys = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("_key")) for k, _ in DUPLICATE_KEY_RULES])
     held = prod.select(F.inline(keys)).filter("_key IS NOT NULL")
-    shared = held.groupBy("kind", ci("_key").alias("_same")).agg(F.count("*").alias("_n")).filter("_n > 1")
-    spellings = held.distinct().withColumn("_same", ci("_key")).join(shared, ["kind", "_same"], "left_semi")
-    spellings = spellings.select("kind", "_key").checkpoint()
+    columns = [k for k, _ in DUPLICATE_KEY_RULES]
+    held = held.select("kind", "_key", *same_value(columns, plain_columns(prod, columns), value="_key"))
+    same = held.columns[2:]
+    shared = held.groupBy(*same).agg(F.count("*").alias("_n")).filter("_n > 1")
+    spellings = held.join(shared, same, "left_semi").select("kind", "_key").distinct().checkpoint()
     size = spellings.agg(F.sum(F.octet_length("_key") + 24)).first()[0] or 0
     return spellings, size <= BROADCAST_KEY_BYTES
 
 
-def reconcile_duplicates(prod: DataFrame, log: DataFrame) -> DataFrame:
-    """For each key: records sharing a non-NULL value, and how many of them lack the rule's flag."""
+def reconcile_duplicates(prod: DataFrame, log: DataFrame, repeated: tuple[DataFrame, bool] | None = None) -> DataFrame:
+    """For each key: records sharing a non-NULL value, and how many of them lack the rule's flag.
+
+    ``repeated`` takes the result of :func:`_repeated_values` when it is at hand."""
     stacked = prod.select(
         "prod_id",
         F.explode(
@@ -81,7 +85,7 @@ def reconcile_duplicates(prod: DataFrame, log: DataFrame) -> DataFrame:
             )
         ).alias("_s"),
     ).select("prod_id", "_s.*").filter(F.col("value").isNotNull())
-    dups, small = _repeated_values(prod)
+    dups, small = repeated or _repeated_values(prod)
     repeated = dups.select(F.col("kind").alias("key"), "_key")
     if small:
         repeated = F.broadcast(repeated)
@@ -146,11 +150,11 @@ def _both(a: str, b: str) -> Column:
     return F.col(a).isNotNull() & F.col(b).isNotNull()
 
 
-def _standalone_conditions(prod: DataFrame) -> DataFrame:
+def _standalone_conditions(prod: DataFrame, repeated: tuple[DataFrame, bool] | None = None) -> DataFrame:
     """``(prod_id, rule_id)`` for every record meeting each rule's definition,
     derived from production alone (repeats counted by :func:`_repeated_values`)."""
     flags: list[DataFrame] = []
-    dups, small = _repeated_values(prod)
+    dups, small = repeated or _repeated_values(prod)
     for key, rule_id in DUPLICATE_KEY_RULES:
         part = dups.filter(F.col("kind") == key).select("_key")
         if small:
@@ -193,13 +197,13 @@ def _standalone_conditions(prod: DataFrame) -> DataFrame:
     return out
 
 
-def reconcile_rules(prod: DataFrame, log: DataFrame) -> DataFrame:
+def reconcile_rules(prod: DataFrame, log: DataFrame, repeated: tuple[DataFrame, bool] | None = None) -> DataFrame:
     """Rule by rule: records meeting the rule's definition versus its log rows.
 
     Expected and logged flags meet in one full outer join on ``(prod_id, rule_id)``
     and one aggregate per rule counts both sides and the differences.
     """
-    expected = _standalone_conditions(prod).distinct().withColumn("_e", F.lit(True))
+    expected = _standalone_conditions(prod, repeated).distinct().withColumn("_e", F.lit(True))
     logged = log.select("prod_id", "rule_id").withColumn("_l", F.lit(True))
     both = expected.join(logged, ["prod_id", "rule_id"], "full")
     counts = both.groupBy("rule_id").agg(
@@ -289,11 +293,12 @@ def reconcile_summary(log: DataFrame, report: DataFrame) -> DataFrame:
 
 def failed_controls(raw: DataFrame, prod: DataFrame, log: DataFrame, issue_summary: DataFrame) -> DataFrame:
     """All eight controls over one run: per ``control``, how many of its rows are not ok (``failed``)."""
+    repeated = _repeated_values(prod)
     controls = {
         "reconcile_row_counts": reconcile_row_counts(raw, prod),
-        "reconcile_duplicates": reconcile_duplicates(prod, log),
+        "reconcile_duplicates": reconcile_duplicates(prod, log, repeated),
         "verify_cleaning": verify_cleaning(prod),
-        "reconcile_rules": reconcile_rules(prod, log),
+        "reconcile_rules": reconcile_rules(prod, log, repeated),
         "verify_cross_field": verify_cross_field(prod, log),
         "verify_salary": verify_salary(prod, log),
         "verify_traceability": verify_traceability(prod, log),

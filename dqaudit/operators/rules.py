@@ -23,7 +23,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dqaudit.functions.collation import ci
+from dqaudit.functions.collation import plain_columns, same_value
 from dqaudit.functions.measures import byte_length, completed_years, embedded, pay_band
 from dqaudit.schema import LOG_COLUMNS, PRODUCTION_COLUMNS
 from dqaudit.sources.storage import shared_dir
@@ -177,7 +177,7 @@ def repeated_keys(prod: DataFrame, keys: list[str] | None = None) -> DataFrame:
         F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in keys])).alias("_s")
     ).select("_s.kind", "_s.value")
     spellings = stacked.filter(F.col("value").isNotNull()).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_n"))
-    per_class = Window.partitionBy("kind", ci("value"))
+    per_class = Window.partitionBy(*same_value(keys, plain_columns(prod, keys)))
     return (
         spellings.withColumn("_repeats", F.sum("_n").over(per_class))
         .filter(F.col("_repeats") > 1)
