@@ -7,6 +7,8 @@ is its binary-smallest member.
 A group of copies may hold a large share of all rows (a bulk re-delivery), so no
 step here sends a whole group to one task:
 
+* removal first counts the hashes of the rows, a number each, and compares only rows whose
+  hash is not their own; most rows are never sorted or moved;
 * removal and counting aggregate with a map-side partial aggregate, so a hot group
   leaves each input partition as a single row;
 * numbering every copy works on counts of identical rows and expands them in blocks.
@@ -21,6 +23,44 @@ from pyspark.sql import functions as F
 
 from dqaudit.functions.collation import compare_keys, is_plain, plain_columns
 from dqaudit.schema import INTEGER_COLUMNS, PROFILE_COLUMNS
+from dqaudit.sources.storage import shared_dir
+
+#: Largest table of hashes that is sent to every executor.
+MAX_BROADCAST_HASHES = 2_000_000
+
+
+def shared_hashes(hashes: DataFrame) -> DataFrame | None:
+    """The values of the only column, ``_hash``, that two or more rows hold, ready for a
+    broadcast join; None if they are too many for one."""
+    shared_dir(hashes.sparkSession)
+    shared = hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash").checkpoint()
+    return F.broadcast(shared) if shared.count() <= MAX_BROADCAST_HASHES else None
+
+
+def possible_repeats(rows: DataFrame, value: Column) -> DataFrame:
+    """The rows that can be equal to another one: those whose hash ``value`` another row has."""
+    hashed = rows.withColumn("_hash", value)
+    shared = shared_hashes(hashed.select("_hash"))
+    return rows if shared is None else hashed.join(shared, "_hash", "left_semi").select(*rows.columns)
+
+
+def first_copies(rows: DataFrame, columns: list[str], plain: Collection[str], order: list[str] | None = None) -> DataFrame:
+    """The smallest row of each group of copies by the columns ``order``, which are returned.
+
+    Rows are copies if they are equal in ``columns``. ``plain`` names those among them that
+    hold only printable ASCII."""
+    order = order or columns
+    keys = compare_keys(columns, plain=plain)
+    smallest = lambda some: some.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_row")).select(*[F.col(f"_row.{c}").alias(c) for c in order])
+    if not plain:
+        return smallest(rows)
+    # The first key is a hash that all copies of a row share.
+    hashed = rows.withColumn("_hash", keys[0])
+    shared = shared_hashes(hashed.select("_hash"))
+    if shared is None:
+        return smallest(rows)
+    alone = hashed.join(shared, "_hash", "left_anti").select(*order)
+    return alone.unionByName(smallest(hashed.join(shared, "_hash", "left_semi")))
 
 
 def remove_duplicates(raw: DataFrame, columns: list[str] = PROFILE_COLUMNS, plain: Collection[str] | None = None) -> DataFrame:
@@ -28,11 +68,7 @@ def remove_duplicates(raw: DataFrame, columns: list[str] = PROFILE_COLUMNS, plai
 
     ``plain`` names the columns known to be printable ASCII; without it they are looked for."""
     plain = plain_columns(raw, columns) if plain is None else plain
-    return (
-        raw.groupBy(*compare_keys(columns, plain=plain))
-        .agg(F.min(F.struct(*columns)).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in columns])
-    )
+    return first_copies(raw, columns, plain)
 
 
 #: Largest table of integer pairs that is sent to every executor.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dqaudit.functions.collation import plain_columns, same_value
 from dqaudit.functions.measures import byte_length, completed_years, embedded, pay_band
-from dqaudit.operators.dedup import group_count
+from dqaudit.operators.dedup import group_count, possible_repeats
 from dqaudit.operators.rules import (
     BROADCAST_KEY_BYTES,
     EMPLOYEE_ID_LENGTH,
@@ -62,7 +62,8 @@ def _repeated_values(prod: DataFrame) -> tuple[DataFrame, bool]:
     keys = F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("_key")) for k, _ in DUPLICATE_KEY_RULES])
     held = prod.select(F.inline(keys)).filter("_key IS NOT NULL")
     columns = [k for k, _ in DUPLICATE_KEY_RULES]
-    held = held.select("kind", "_key", *same_value(columns, plain_columns(prod, columns), value="_key"))
+    values = same_value(columns, plain_columns(prod, columns), value="_key")
+    held = possible_repeats(held, values[0]).select("kind", "_key", *values)
     same = held.columns[2:]
     shared = held.groupBy(*same).agg(F.count("*").alias("_n")).filter("_n > 1")
     spellings = held.join(shared, same, "left_semi").select("kind", "_key").distinct().checkpoint()
@@ -92,7 +93,8 @@ def reconcile_duplicates(prod: DataFrame, log: DataFrame, repeated: tuple[DataFr
     members = stacked.join(
         repeated, (stacked["key"] == repeated["key"]) & (stacked["value"] == repeated["_key"]), "left_semi"
     )
-    logged = log.select("prod_id", "rule_id").distinct().withColumn("_logged", F.lit(True))
+    paired = log.filter(F.col("rule_id").isin(*[r for _, r in DUPLICATE_KEY_RULES]))
+    logged = paired.select("prod_id", "rule_id").distinct().withColumn("_logged", F.lit(True))
     checked = members.join(logged, ["prod_id", "rule_id"], "left")
     counts = checked.groupBy("key").agg(
         F.count(F.lit(1)).alias("duplicated"),

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from dqaudit.functions.collation import plain_columns, same_value
 from dqaudit.functions.measures import byte_length, completed_years, embedded, pay_band
+from dqaudit.operators.dedup import possible_repeats
 from dqaudit.schema import LOG_COLUMNS, PRODUCTION_COLUMNS
 from dqaudit.sources.storage import shared_dir
 
@@ -166,9 +167,10 @@ def repeated_keys(prod: DataFrame, keys: list[str] | None = None) -> DataFrame:
     pass: ``kind`` (the key column), ``_key`` (an exact spelling) and ``_repeats`` (records
     whose value equals it ignoring case and accents).
 
-    Records are first counted per exact spelling with a hash aggregate (partial
-    counts map-side, so a shared mailbox collapses before the shuffle); the class
-    total is then a window over the distinct spellings of each class. Keeping exact
+    Values whose hash no other has drop out first, which are most. The others are counted
+    per exact spelling with a hash aggregate (partial counts map-side, so a shared mailbox
+    collapses before the shuffle); the class total is then a window over the distinct
+    spellings of each class. Keeping exact
     spellings lets production join this table on plain binary equality, which Spark
     can broadcast; collated keys would force a sort-merge join.
     """
@@ -176,8 +178,10 @@ def repeated_keys(prod: DataFrame, keys: list[str] | None = None) -> DataFrame:
     stacked = prod.select(
         F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(k).alias("value")) for k in keys])).alias("_s")
     ).select("_s.kind", "_s.value")
-    spellings = stacked.filter(F.col("value").isNotNull()).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_n"))
-    per_class = Window.partitionBy(*same_value(keys, plain_columns(prod, keys)))
+    same = same_value(keys, plain_columns(prod, keys))
+    held = possible_repeats(stacked.filter(F.col("value").isNotNull()), same[0])
+    spellings = held.groupBy("kind", "value").agg(F.count(F.lit(1)).alias("_n"))
+    per_class = Window.partitionBy(*same)
     return (
         spellings.withColumn("_repeats", F.sum("_n").over(per_class))
         .filter(F.col("_repeats") > 1)

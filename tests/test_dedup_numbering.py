@@ -115,3 +115,15 @@ def test_copies_are_compared_by_collation_only_where_a_column_needs_it(spark):
     assert {tuple(r) for r in kept.collect()} == {("A1", "Jose"), ("A1", "Jos"), ("A2", None), (None, "Jose")}
     plain = remove_duplicates(df.select("id_num"), ["id_num"])
     assert "collate" not in plain._jdf.queryExecution().toString().lower()
+
+
+def test_rows_without_a_copy_are_not_compared(spark, monkeypatch):
+    rows = [(f"A{i}", "Jose") for i in range(50)] + [("a1", "JOS\u00c9"), ("A2", "Jos"), ("a3", None), ("A3", None)]
+    df = spark.createDataFrame(rows, "id_num string, name string")
+    compared = dedup.possible_repeats(df, compare_keys(df.columns, plain={"id_num"})[0])
+    assert {r.id_num for r in compared.collect()} == {"A1", "a1", "A2", "A3", "a3"}
+    kept = sorted(map(str, remove_duplicates(df, df.columns).collect()))
+    assert len(kept) == 52
+    # Too many hashes for a broadcast: all rows are compared.
+    monkeypatch.setattr(dedup, "MAX_BROADCAST_HASHES", 1)
+    assert sorted(map(str, remove_duplicates(df, df.columns).collect())) == kept
