@@ -72,6 +72,16 @@ def test_dependencies_equal_a_test_of_every_set(spark):
     assert dependencies.column_dependencies(production(spark, [])).count() == 0
 
 
+def test_dependencies_count_in_full_only_what_may_hold(spark, monkeypatch):
+    counted, count = [], dependencies._counts
+    monkeypatch.setattr(dependencies, "_counts", lambda combined, pairs: counted.extend(pairs) or count(combined, pairs))
+    other = dict.fromkeys(["employee_id", "email", "phone_number", "dob", "start_date", "thp", "age", "group_sal", "last_update", "name"])
+    rows = [dict(other, id_num=str(i), branch_id=str(i % 20), gender="FM"[i % 2]) for i in range(400)]
+    found = dependencies.column_dependencies(production(spark, rows)).collect()
+    # Two genders can't stand for twenty branches.
+    assert [tuple(r) for r in found] == [("gender", "branch_id", 400, 0)] and counted == [(("branch_id",), "gender")]
+
+
 def passes(r):
     """The rules on formats, dates and pay, written plainly."""
     i, e, dob, start, band, pay = (r[c] for c in repairs.FIELDS)
