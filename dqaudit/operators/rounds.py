@@ -10,13 +10,12 @@ flags that stand in its month.
 from __future__ import annotations
 
 from decimal import ROUND_HALF_UP, Decimal
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqaudit.operators.extracts import utc_month
-from dqaudit.operators.flag_months import flag_months, flagged_months
+from dqaudit.operators.flag_months import flags_by_month
 from dqaudit.operators.history import record_history
 
 #: Comes before every month: all records are there when the first answers arrive.
@@ -45,13 +44,7 @@ def replay_rounds(prod: DataFrame, responses: DataFrame) -> DataFrame:
     if not months:
         return spark.createDataFrame([], schema)
     versions = record_history(prod.withColumn("extract_month", F.lit(_START)), responses)
-    flags = flag_months(versions).checkpoint()
-
-    # How the totals change in each month: at most one row for each.
-    ends = lambda records, n: F.inline(F.array(*[F.struct(F.col(m).alias("month"), F.lit(r).alias("records"), F.lit(f).alias("flags")) for m, r, f in (("opened_month", records, n), ("resolved_month", -records, -n))]))
-    changes = flags.select(ends(0, 1)).unionByName(flagged_months(flags).select(ends(1, 0))).filter("month IS NOT NULL")
-    by_month = {r["month"]: (r["records"], r["flags"]) for r in changes.groupBy("month").agg(F.sum("records").alias("records"), F.sum("flags").alias("flags")).collect()}
-    steps = [by_month.get(m, (0, 0)) for m in (_START, *months)]
-    totals = list(accumulate(steps, lambda a, b: (a[0] + b[0], a[1] + b[1])))[1:]
+    found = {r["month"]: (r["records"], r["flags"]) for r in flags_by_month(versions, months).collect()}
+    totals = [found.get(m, (0, 0)) for m in months]
     records = prod.count()
     return spark.createDataFrame([(m, flagged, n, _percent(records - flagged, records)) for m, (flagged, n) in zip(months, totals)], schema)

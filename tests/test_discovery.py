@@ -209,10 +209,12 @@ def test_flags_by_month_equal_an_audit_of_each_month(spark):
     flags = flag_months.flag_months(versions).cache()
     clean = flag_months.flawless_months(versions, flags).cache()
     runs = flags.collect()
+    totals = {r.month: (r.records, r.flags) for r in flag_months.flags_by_month(versions, months).collect()}
     for month in months:
         state = history.as_of(versions, month)
         want = {(r.prod_id, r.rule_id) for r in exception_log(rule_features(state), "2025-01-01 00:00:00").collect()}
         assert {(r.prod_id, r.rule_id) for r in runs if r.opened_month <= month and (r.resolved_month or "9") > month} == want
+        assert totals.get(month, (0, 0)) == (len({p for p, _ in want}), len(want))
         flawless = [r for r in state.collect() if r.prod_id not in {p for p, _ in want}]
         assert sorted(map(repr, history.as_of(clean, month).collect())) == sorted(map(repr, flawless))
     # Runs are unbroken: none begins where another of its flag ends.
