@@ -44,6 +44,12 @@ def plain_columns(df: DataFrame, columns: Collection[str]) -> set[str]:
     return {c for c in texts if found[c]}
 
 
+def plain_kinds(values: DataFrame) -> list[str]:
+    """The kinds of stacked values (``kind``, ``value``) that hold nothing but printable ASCII and NULL."""
+    found = values.groupBy("kind").agg(F.coalesce(F.bool_and(is_plain("value")), F.lit(True)).alias("plain"))
+    return sorted(r["kind"] for r in found.filter("plain").collect())
+
+
 def plain_rank(column: str) -> Column:
     """Text that sorts byte by byte as the values of a plain column sort ignoring case."""
     return F.translate(F.lower(column), _PUNCTUATION, "".join(map(chr, range(1, len(_PUNCTUATION) + 1))))

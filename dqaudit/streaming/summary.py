@@ -21,13 +21,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dqaudit.functions.collation import ci, compare_keys
+from dqaudit.functions.collation import compare_keys, plain_columns, plain_kinds, same_value
 from dqaudit.operators.clean import finalize_types, standardize
-from dqaudit.operators.dedup import possible_copies, possible_equals
+from dqaudit.operators.dedup import first_copies, possible_copies, possible_equals, shared_hashes
 from dqaudit.operators.extracts import utc_month
 from dqaudit.operators.rules import DUPLICATE_RULE_KEYS, ROW_RULES, RULES_BY_ID, failures, with_row_features
 from dqaudit.schema import PROFILE_COLUMNS
-from dqaudit.sources.storage import store
+from dqaudit.sources.storage import shared_dir, store
 from dqaudit.sources.versions import commit, committed, new_attempt
 from dqaudit.streaming.extracts import read_landing
 
@@ -49,9 +49,23 @@ def _record_changes(arrivals: DataFrame, earlier: DataFrame | None) -> DataFrame
         copies = possible_copies(earlier.filter("sign = 1").select(*PROFILE_COLUMNS), arrivals.select("row.*"))
         rows = rows.unionByName(copies.select(F.lit(_EARLIER).alias("landed_month"), F.struct(*PROFILE_COLUMNS).alias("row")))
     row = [F.col(f"row.{c}").alias(c) for c in PROFILE_COLUMNS]
-    keyed = rows.select("landed_month", "row", *row).select("landed_month", "row", *compare_keys(PROFILE_COLUMNS))
-    before = Window.partitionBy(*[f"_k{i}" for i in range(len(PROFILE_COLUMNS))]).orderBy("landed_month").rowsBetween(Window.unboundedPreceding, -1)
-    found = keyed.withColumn("before", F.min("row").over(before))
+    whole = rows.select("landed_month", "row", *row)
+    plain = plain_columns(whole, PROFILE_COLUMNS)
+    keys = compare_keys(PROFILE_COLUMNS, plain=plain)
+    alone = None
+    # A row whose hash no other has is a record of its own, which most are.
+    if plain:
+        hashed = whole.withColumn("_hash", keys[0])
+        if (shared := shared_hashes(hashed.select("_hash"))) is not None:
+            alone = hashed.join(shared, "_hash", "left_anti").select("landed_month", "row", F.lit(None).cast(rows.schema["row"].dataType).alias("before"))
+            whole = hashed.join(shared, "_hash", "left_semi")
+    # Stored, since Spark takes very long to plan a filter above so many keys and a hash of them.
+    shared_dir(whole.sparkSession)
+    keyed = whole.select("landed_month", "row", *keys).checkpoint()
+    keys = [c for c in keyed.columns if c.startswith("_k")]
+    before = Window.partitionBy(*keys).orderBy("landed_month").rowsBetween(Window.unboundedPreceding, -1)
+    found = keyed.select("landed_month", "row", F.min("row").over(before).alias("before"))
+    found = found if alone is None else found.unionByName(alone)
     found = found.filter((F.col("landed_month") != _EARLIER) & (F.col("before").isNull() | (F.col("row") < F.col("before"))))
     signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("row").alias("r")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("r")))
     return found.select("landed_month", F.inline(F.filter(signed, lambda x: x["r"].isNotNull()))).select("landed_month", "sign", "r.*")
@@ -62,8 +76,15 @@ def _duplicate_changes(touched: DataFrame, earlier: DataFrame | None) -> DataFra
     counts = touched
     if earlier is not None:
         counts = counts.unionByName(possible_equals(earlier, touched).withColumn("landed_month", F.lit(_EARLIER)))
-    months = counts.groupBy("kind", ci("value").alias("_same"), "landed_month").agg(F.sum("n").alias("n"))
-    after = F.sum("n").over(Window.partitionBy("kind", "_same").orderBy("landed_month"))
+    plain = plain_kinds(counts)
+    counts = counts.select("landed_month", "kind", "n", *same_value(DUPLICATE_RULE_KEYS.values(), plain))
+    # A value that one record holds is never flagged, so it stays out unless its hash occurs again.
+    if (shared := shared_hashes(counts.select(F.col("_same0").alias("_hash")))) is not None:
+        again = F.col("_same0") == F.col("_hash")
+        counts = counts.filter("n > 1").join(shared, again, "left_anti").unionByName(counts.join(shared, again, "left_semi"))
+    keys = [c for c in counts.columns if c.startswith("_same")]
+    months = counts.groupBy("kind", *keys, "landed_month").agg(F.sum("n").alias("n"))
+    after = F.sum("n").over(Window.partitionBy(*keys).orderBy("landed_month"))
     flagged = lambda n: F.when(n > 1, n).otherwise(0)
     moved = months.withColumn("after", after).filter(F.col("landed_month") != _EARLIER)
     moved = moved.select("landed_month", "kind", (flagged(F.col("after")) - flagged(F.col("after") - F.col("n"))).alias("change"))
@@ -82,8 +103,9 @@ def _add_batch(batch: DataFrame, batch_id: int, work_dir: str) -> None:
     latest = months.agg(F.max("landed_month")).first()[0] if months is not None else None
     # A row read after a later month was counted belongs to that month: totals never change in hindsight.
     landed = F.greatest(utc_month(F.col("loaded_at"), spark.conf.get("spark.sql.session.timeZone")), F.lit(latest))
-    arrivals = batch.groupBy(landed.alias("landed_month"), *compare_keys(PROFILE_COLUMNS)).agg(F.min(F.struct(*PROFILE_COLUMNS)).alias("row"))
-    arrivals = store(arrivals.select("landed_month", "row"), f"{run}/arrivals")
+    columns = ["landed_month", *PROFILE_COLUMNS]
+    arrivals = first_copies(batch.select(landed.alias("landed_month"), *PROFILE_COLUMNS), columns, plain_columns(batch, PROFILE_COLUMNS) | {"landed_month"})
+    arrivals = store(arrivals.select("landed_month", F.struct(*PROFILE_COLUMNS).alias("row")), f"{run}/arrivals")
     store(arrivals.select("landed_month").distinct(), f"{run}/months")
     records = store(_record_changes(arrivals, _stored(spark, work_dir, "records")), f"{run}/records")
 

@@ -148,3 +148,16 @@ def test_overdue_requests_after_each_wave(spark, scratch):
         last = cut
     take_in()
     assert found() == want and {r[3] is None for r in want} == {True, False}
+
+
+def test_plain_keys_are_counted_without_collation(spark):
+    """Keys made up for the test: only a kind that holds other text than ASCII is compared by collation."""
+    rows = [("2025-01", "email", "a@x.org", 1), ("2025-02", "email", "A@x.org", 1), ("2025-01", "id_num", "1", 1), ("2025-02", "id_num", "2", 3), ("2025-01", "employee_id", "3", 1)]
+    schema = "landed_month string, kind string, value string, n long"
+    counted = lambda extra: summary._duplicate_changes(spark.createDataFrame([*rows, *extra], schema), None)
+    totals = lambda df: sorted((r.landed_month, r.rule_id, r.change) for r in df.collect() if r.change)
+    plain, mixed = counted([]), counted([("2025-03", "email", "á@x.org", 1), ("2025-03", "employee_id", "é", 1)])
+    assert totals(plain) == [("2025-02", "VR001", 3), ("2025-02", "VR013", 2)]
+    assert totals(mixed) == [*totals(plain), ("2025-03", "VR013", 1)]
+    planned = lambda df: df._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "collate" not in planned(plain) and "collate" in planned(mixed)
