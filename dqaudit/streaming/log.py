@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dqaudit.functions.collation import ci
+from dqaudit.functions.collation import plain_kinds, same_value
 from dqaudit.operators.dedup import possible_equals
 from dqaudit.operators.extracts import merge_extract, read_merged
 from dqaudit.operators.rules import DUPLICATE_RULE_KEYS, ROW_RULES, RULES_BY_ID, as_timestamp, failures, with_row_features
 from dqaudit.schema import LOG_COLUMNS
+from dqaudit.sources.storage import shared_dir
 from dqaudit.sources.versions import committed, write_committed
 from dqaudit.streaming.extracts import read_landing
 
@@ -31,7 +32,9 @@ def _repeat_flags(new: DataFrame, earlier: DataFrame) -> DataFrame:
         .groupBy("kind", "value")
         .agg(F.count("*").alias("n"), F.count("old").alias("n_old"), F.min("old").alias("old"))
     )
-    same = Window.partitionBy("kind", ci("value"))
+    shared_dir(new.sparkSession)
+    counts = counts.checkpoint()
+    same = Window.partitionBy(*same_value(DUPLICATE_RULE_KEYS.values(), plain_kinds(counts)))
     repeated = counts.select(
         "kind", "value", *[F.sum(c).over(same).alias(c) for c in ("n", "n_old")], F.min("old").over(same).alias("old")
     ).filter("n > 1 AND n > n_old")
