@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Largest table that is sent to every executor; a larger one is joined by a shuffle.
@@ -39,9 +39,9 @@ def bucket_count(df: DataFrame) -> int:
     return max(64, 2 * df.rdd.getNumPartitions(), 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def join_small(big: DataFrame, small: DataFrame, key: str, how: str, payload: str | None = None) -> DataFrame:
+def join_small(big: DataFrame, small: DataFrame, key: str | list[str], how: str, payload: str | Column | None = None) -> DataFrame:
     """Join a stored table that is usually small: broadcast if it measures under
     ``BROADCAST_BYTES``, otherwise by a shuffle. The result is the same."""
-    size = F.lit(24) + (F.coalesce(F.octet_length(payload), F.lit(0)) if payload else F.lit(0))
+    size = F.lit(24) + (F.coalesce(F.octet_length(payload), F.lit(0)) if payload is not None else F.lit(0))
     measured = small.agg(F.sum(size.cast("long"))).first()[0] or 0
     return big.join(F.broadcast(small) if measured <= BROADCAST_BYTES else small, key, how)
