@@ -1,8 +1,10 @@
 """Records that probably describe one person entered twice under different ids.
 
 Two names within two edits of each other share a part: cut the shorter name into three, and
-at least one third stands unchanged in the longer one, at most two places away. So names meet
-on birth date and a third of a name instead of each name meeting all others of its birth date.
+at least one third stands unchanged in the longer one. For some such third, no more edits lie
+before it than there are thirds before it, and the rest lie behind it, which leaves few places
+to look at. So names meet on birth date and a third of a name instead of each name meeting all
+others of its birth date.
 Distinct names are compared first; records join only where their names match.
 """
 
@@ -42,23 +44,31 @@ def _thirds(length: Column) -> list[tuple[Column, Column]]:
     return [(start, size(i)) for i, start in enumerate(starts)]
 
 
+def _moves(part: int, fewer: int) -> range:
+    """How far a part of a name ``fewer`` characters shorter can have moved, with ``part`` edits at
+    most before it and the others behind it."""
+    behind = MAX_EDITS - part
+    return range(max(-part, fewer - behind), min(part, fewer + behind) + 1)
+
+
 def similar_names(names: DataFrame) -> DataFrame:
     """Pairs of different names with the same ``dob`` and at most two edits between them.
 
     Takes distinct (``dob``, ``name``); returns ``dob``, ``a``, ``b`` and ``edits``."""
     length = F.length("name")
-    entry = lambda length, i, text: F.struct(length.cast("int").alias("length"), F.lit(i).alias("part"), text.alias("text"))
-    own = [entry(length, i, F.substring("name", start + 1, size)) for i, (start, size) in enumerate(_thirds(length))]
-    kept = names.select("dob", F.col("name").alias("a"), F.inline(F.array(*own)))
+    # A hash is enough to meet by: the birth date and the edits are compared afterwards.
+    entry = lambda length, i, start, size: F.xxhash64("dob", length, F.lit(i), F.substring("name", start + 1, size))
+    own = [entry(length, i, start, size) for i, (start, size) in enumerate(_thirds(length))]
+    kept = names.select(F.col("dob").alias("_dob"), F.col("name").alias("a"), F.explode(F.array(*own)).alias("_third"))
     # What a shorter name (or one as long) could share: every third of its length, moved a little.
     sought = []
     for fewer in range(MAX_EDITS + 1):
         for i, (start, size) in enumerate(_thirds(length - fewer)):
-            for move in range(-MAX_EDITS, MAX_EDITS + 1):
+            for move in _moves(i, fewer):
                 fits = (length > fewer) & (start + move >= 0) & (start + move + size <= length)
-                sought.append(F.when(fits, entry(length - fewer, i, F.substring("name", start + 1 + move, size))))
-    probes = names.select("dob", F.col("name").alias("b"), F.inline(F.array_distinct(F.array_compact(F.array(*sought)))))
-    met = kept.join(probes, ["dob", "length", "part", "text"]).filter((F.length("a") < F.length("b")) | (F.col("a") < F.col("b")))
+                sought.append(F.when(fits, entry(length - fewer, i, start + move, size)))
+    probes = names.select("dob", F.col("name").alias("b"), F.explode(F.array_distinct(F.array_compact(F.array(*sought)))).alias("_third"))
+    met = kept.join(probes, "_third").filter((F.col("dob") == F.col("_dob")) & ((F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))))
     edits = met.select("dob", "a", "b", F.levenshtein("a", "b", MAX_EDITS).alias("edits"))
     return edits.filter("edits >= 0").distinct()
 

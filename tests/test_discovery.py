@@ -220,3 +220,8 @@ def test_flags_by_month_equal_an_audit_of_each_month(spark):
     # Runs are unbroken: none begins where another of its flag ends.
     assert not {(r.prod_id, r.rule_id, r.opened_month) for r in runs} & {(r.prod_id, r.rule_id, r.resolved_month) for r in runs}
     assert any(r.resolved_month for r in runs) and clean.count() and flag_months.flag_months(versions.limit(0)).count() == 0
+
+
+def test_a_name_is_looked_up_at_twelve_places():
+    looked_up = [(fewer, part, move) for fewer in range(persons.MAX_EDITS + 1) for part in range(3) for move in persons._moves(part, fewer)]
+    assert len(looked_up) == 12
