@@ -7,6 +7,10 @@ the collated value and report the class by its binary-smallest spelling.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -165,17 +169,32 @@ def layout_of(value: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(longer, "(?<![0-9])[0-9]{1,2}(?![0-9])", "9"), " +", " ")
 
 
+def _count_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The layouts in each batch of (value, layout) column pairs, by the place of the pair."""
+    names = ["place", "layout", "total_rows", "shortest", "longest", "example"]
+    for batch in batches:
+        for place in range(batch.num_columns // 2):
+            value, layout = batch.column(2 * place), batch.column(2 * place + 1)
+            rows = pa.table({"layout": layout, "value": value, "length": pc.utf8_length(value)}).filter(pc.is_valid(value))
+            found = rows.group_by("layout", use_threads=False).aggregate([("length", "count"), ("length", "min"), ("length", "max"), ("value", "min")])
+            columns = [found[c] for c in ("layout", "length_count", "length_min", "length_max", "value_min")]
+            yield from pa.table([pa.array([place] * len(found), pa.int32()), *columns], names=names).to_batches()
+
+
 def value_formats(raw: DataFrame) -> DataFrame:
     """The layouts in which each text column is written, rare ones last.
 
     Per column and layout: rows written so, fewest and most characters and the binary-smallest
-    value. NULL is left out; the empty string has the empty layout."""
+    value. NULL is left out; the empty string has the empty layout.
+
+    Spark sorts all rows to find a smallest text per group. Batches are therefore summed up
+    first, and only one row for each layout in a batch is left to sort."""
     texts = [c for c in PROFILE_COLUMNS if c not in INTEGER_COLUMNS]
-    stacked = raw.select(F.inline(F.array(*[F.struct(F.lit(i).alias("_place"), F.lit(c).alias("column_name"), F.col(c).alias("_value")) for i, c in enumerate(texts)])))
+    pairs = raw.select(*[x for c in texts for x in (F.col(c), layout_of(F.col(c)).alias(f"{c}_layout"))])
+    counted = pairs.mapInArrow(_count_layouts, "place int, layout string, total_rows long, shortest int, longest int, example string")
     return (
-        stacked.filter(F.col("_value").isNotNull())
-        .groupBy("_place", "column_name", layout_of(F.col("_value")).alias("layout"))
-        .agg(F.count("*").alias("total_rows"), F.min(F.length("_value")).alias("shortest"), F.max(F.length("_value")).alias("longest"), F.min("_value").alias("example"))
-        .orderBy("_place", F.desc("total_rows"), "layout")
-        .drop("_place")
+        counted.groupBy("place", "layout")
+        .agg(F.sum("total_rows").alias("total_rows"), F.min("shortest").alias("shortest"), F.max("longest").alias("longest"), F.min("example").alias("example"))
+        .orderBy("place", F.desc("total_rows"), "layout")
+        .select(F.get(F.array(*map(F.lit, texts)), "place").alias("column_name"), "layout", "total_rows", "shortest", "longest", "example")
     )

@@ -7,6 +7,7 @@ import unicodedata
 from collections import Counter
 from itertools import combinations, product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -225,3 +226,10 @@ def test_flags_by_month_equal_an_audit_of_each_month(spark):
 def test_a_name_is_looked_up_at_twelve_places():
     looked_up = [(fewer, part, move) for fewer in range(persons.MAX_EDITS + 1) for part in range(3) for move in persons._moves(part, fewer)]
     assert len(looked_up) == 12
+
+
+def test_layouts_are_summed_up_before_rows_are_sorted():
+    values, layouts = ["BR-7", None, "BR-07", "ä-1"], ["a-9", None, "a-9", "a-9"]
+    batch = pa.record_batch([pa.array(values), pa.array(layouts)], names=["branch_id", "branch_id_layout"])
+    found = [row for b in profile._count_layouts(iter([batch])) for row in b.to_pylist()]
+    assert found == [{"place": 0, "layout": "a-9", "total_rows": 3, "shortest": 3, "longest": 5, "example": "BR-07"}]
