@@ -6,7 +6,8 @@ A cleaner is applied once: several of them are not idempotent (``BR 7`` becomes
 ``7`` and a second pass would make it ``07``), so callers never re-run them.
 
 All expressions are built from Spark built-ins, so they compile into the same
-whole-stage-codegen projection as the rest of a plan.
+whole-stage-codegen projection as the rest of a plan. They are kept short, since Java never
+compiles a very long method to machine code and the whole projection is one.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ FEMALE_SPELLINGS = ("female", "f", "woman")
 MALE_SPELLINGS = ("male", "m", "man")
 
 # English three-letter month abbreviations, January to December.
-MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+MONTH_ABBREVIATIONS = "jan feb mar apr may jun jul aug sep oct nov dec"
 
 
 def clean_branch(c: str | Column) -> Column:
@@ -93,7 +94,7 @@ def _iso(text: Column) -> Column:
 
 def _parts(t: Column, pattern: str, year: int, month: int, day: int) -> Column:
     # Text of another layout stays as it is, which is no date either.
-    return _iso(F.regexp_replace(t, pattern, f"${year}-${month}-${day}"))
+    return F.regexp_replace(t, pattern, f"${year}-${month}-${day}")
 
 
 # Layout guards, tested in this order on the trimmed value. A guard decides the
@@ -111,27 +112,22 @@ _MONTH_NAME_GUARD = "^[a-zA-Z]{3} [0-9]{2}, [0-9]{4}"
 
 
 def _month_number(abbreviation: Column) -> Column:
-    lowered = F.lower(abbreviation)
-    expr = F.lit(None).cast("string")
-    for number, name in reversed(list(enumerate(MONTH_ABBREVIATIONS, start=1))):
-        expr = F.when(lowered == name, F.lit(str(number))).otherwise(expr)
-    return expr
+    """1 to 12, or 0 for three letters that name no month."""
+    return F.floor((F.instr(F.lit(MONTH_ABBREVIATIONS), F.lower(abbreviation)) + 3) / 4).cast("string")
 
 
 def _clean_date(c: str | Column, with_month_name: bool) -> Column:
     t = F.trim(_col(c))
-    chain = (
-        F.when(t.rlike(_MONTH_FIRST_GUARD), F.coalesce(_parts(t, _MONTH_FIRST, 3, 1, 2), t))
-        .when(t.rlike(_DAY_FIRST_DASH_GUARD), F.coalesce(_parts(t, _DAY_FIRST_DASH, 3, 2, 1), t))
-        .when(t.rlike(_DAY_FIRST_SLASH_GUARD), F.coalesce(_parts(t, _DAY_FIRST_SLASH, 3, 2, 1), t))
-        .when(t.rlike(_YEAR_FIRST_SLASH_GUARD), F.coalesce(_parts(t, _YEAR_FIRST_SLASH, 1, 2, 3), t))
+    read = (
+        F.when(t.rlike(_MONTH_FIRST_GUARD), _parts(t, _MONTH_FIRST, 3, 1, 2))
+        .when(t.rlike(_DAY_FIRST_DASH_GUARD), _parts(t, _DAY_FIRST_DASH, 3, 2, 1))
+        .when(t.rlike(_DAY_FIRST_SLASH_GUARD), _parts(t, _DAY_FIRST_SLASH, 3, 2, 1))
+        .when(t.rlike(_YEAR_FIRST_SLASH_GUARD), _parts(t, _YEAR_FIRST_SLASH, 1, 2, 3))
     )
     if with_month_name:
-        number = _month_number(F.substring(t, 1, 3))
-        whole = F.length(t) == len("Jan 01, 2000")
-        month_name = F.when(whole, _iso(F.concat(F.substring(t, 9, 4), F.lit("-"), number, F.lit("-"), F.substring(t, 5, 2))))
-        chain = chain.when(t.rlike(_MONTH_NAME_GUARD), F.coalesce(month_name, t))
-    return chain.otherwise(t)
+        whole = t.rlike(_MONTH_NAME_GUARD) & (F.length(t) == len("Jan 01, 2000"))
+        read = read.when(whole, F.concat_ws("-", F.substring(t, 9, 4), _month_number(F.substring(t, 1, 3)), F.substring(t, 5, 2)))
+    return F.coalesce(_iso(read), t)
 
 
 def clean_dob(c: str | Column) -> Column:

@@ -1,7 +1,11 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from dqaudit.functions import cleaners
+from dqaudit.operators.clean import finalize_types, standardize
+from tests.helpers import raw_rows
 
 
 def clean_values(spark, fn, values):
@@ -97,3 +101,15 @@ def test_a_line_break_is_part_of_the_value(spark):
     assert clean_values(spark, cleaners.clean_branch, ["7\n"]) == ["7\n"]
     for clean in (cleaners.clean_dob, cleaners.clean_start_date):
         assert clean_values(spark, clean, ["12-05-1990\n", "12/05/1990\n", "1990/5/12\n"]) == ["12-05-1990\n", "12/05/1990\n", "1990/5/12\n"]
+
+
+def test_all_cleaners_fit_in_a_method_that_java_compiles(spark, capsys):
+    """Java runs methods of more than 8,000 bytes of code only by interpreting them."""
+    rows = raw_rows(spark, [{}]).repartition(1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        finalize_types(standardize(rows)).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
